@@ -1,0 +1,41 @@
+"""Numbering the rows of text files as they lie in the files, without reading a file in one task."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_SPLIT = ["_path", "_split_start"]
+
+
+def scanned_file_name() -> Column:
+    """The name of the file that a row was read from, without Spark's percent-encoding."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def number_in_file_order(scan: DataFrame, name: str, across_files: bool = False) -> DataFrame:
+    """Add ``file_name`` and the column ``name``: the position of each row in its file, from 1.
+
+    ``scan`` must come straight from a file reader. With ``across_files`` the numbers run on
+    through the files of a folder in name order. Rows are numbered within the split that one task
+    reads, and shifted by the row counts of the splits before it.
+    """
+    rows = scan.withColumns(
+        {
+            "file_name": scanned_file_name(),
+            "_path": F.col("_metadata.file_path"),
+            "_split_start": F.col("_metadata.file_block_start"),
+            "_read_order": F.monotonically_increasing_id(),
+        }
+    )
+    scope = F.regexp_replace("_path", "[^/]+$", "") if across_files else F.col("_path")
+    up_to_split = Window.partitionBy(scope).orderBy(*_SPLIT)
+    offsets = (
+        rows.groupBy(*_SPLIT)
+        .count()
+        .select(*_SPLIT, (F.sum("count").over(up_to_split) - F.col("count")).alias("_offset"))
+    )
+    within_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("_read_order"))
+    return (
+        rows.withColumn(name, within_split)
+        .join(offsets, _SPLIT)
+        .select("file_name", (F.col("_offset") + F.col(name)).alias(name), *scan.columns)
+    )
