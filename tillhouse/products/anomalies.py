@@ -1,0 +1,103 @@
+"""Lines and codes that distort the product ranks."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.labels import first_label
+from tillhouse.functions.money import money_as_double, ratio, sum_or_zero
+from tillhouse.operators.running import exact_medians
+from tillhouse.products.catalogue import most_used_name
+from tillhouse.products.silver import is_sale, units
+from tillhouse.sources.scratch import materialize
+
+# Words that give a booking away when they stand in its code or its usual name, by kind.
+BOOKING_WORDS = {
+    "voucher": "voucher|coupon|gift ?card|prepaid|discount",
+    "adjustment": "adjust(?:ment)?|debt|writ(?:e|ten)[ -]off|correction|manual|refund|samples?",
+    "fee": "fees?|charges?|commission|postage|carriage|delivery|shipping|freight",
+}
+
+# A code's behaviour counts as a sign only when it has this many lines to show it.
+MIN_LINES_FOR_BEHAVIOUR = 10
+
+
+def price_outliers(goods: DataFrame, factor: int = 10) -> DataFrame:
+    """The paid sale lines priced ``factor`` times above or below their code's median, or more."""
+    sales = goods.where(is_sale() & (F.col("price") > 0))
+    medians = materialize(exact_medians(sales, ["stock_code"], "price"), "median-prices")
+    price, median = F.col("price"), F.col("median")
+    return (
+        sales.join(medians, "stock_code")
+        .where((price >= median * factor) | (price * factor <= median))
+        .withColumn("median_price", median.cast("double"))
+        .select("invoice", "stock_code", "invoice_date", "quantity", "price", "median_price")
+    )
+
+
+def unlisted_fee_codes(goods: DataFrame, min_signs: int = 2) -> DataFrame:
+    """Codes that pass as goods but show several signs of being a fee, voucher or adjustment.
+
+    No one sign is enough, since real products also sell singly or have "delivery" in their name.
+    Each row has the likely ``kind``, the ``signs`` found and the net amount at stake, so that a
+    person can decide whether to add the code to the fee list.
+    """
+    code = F.col("stock_code")
+    wording = F.lower(F.concat_ws(" ", code, "description"))
+    worded_kind = first_label(
+        (kind, wording.rlike(f"(?<![a-z])(?:{words})(?![a-z])"))
+        for kind, words in BOOKING_WORDS.items()
+    )
+    is_established = F.col("line_count") >= MIN_LINES_FOR_BEHAVIOUR
+    signs = {
+        "no_article_number": ~code.rlike(r"^\s*[0-9]{4}"),
+        "booking_words": worded_kind.isNotNull(),
+        "single_units": is_established & (F.col("single_unit_share") >= 0.95),
+        "no_list_price": is_established & (F.col("price_variation") >= 0.4),
+        "negative_prices": F.col("negative_price_share") > 0.5,
+    }
+    found = F.array_compact(F.array(*(F.when(sign, name) for name, sign in signs.items())))
+    kind = F.coalesce(worded_kind, first_label([("adjustment", signs["negative_prices"])], "fee"))
+    return (
+        _code_profiles(goods)
+        .where(F.size(found) >= min_signs)
+        .select(
+            code,
+            "description",
+            kind.alias("kind"),
+            F.array_join(found, ",").alias("signs"),
+            "line_count",
+            "single_unit_share",
+            "total_amount",
+        )
+    )
+
+
+def _code_profiles(goods: DataFrame) -> DataFrame:
+    """Per code: its most used name, and how its quantities and prices behave."""
+    name = F.col("written_name")
+    log_price = F.log(F.when(F.col("price") != 0, F.abs(F.col("price").cast("double"))))
+    partial_sums = {
+        "lines": F.count("*"),
+        "counted": F.count("quantity"),
+        "singles": F.count_if(units() == 1),
+        "priced": F.count(log_price),
+        "negatives": F.count_if(F.col("price") < 0),
+        "logs": F.sum(log_price),
+        "squared_logs": F.sum(log_price * log_price),
+        "amount": F.sum("total_amount"),
+    }
+    mean_log = ratio(F.sum("logs"), F.sum("priced"))
+    log_variance = ratio(F.sum("squared_logs"), F.sum("priced")) - mean_log * mean_log
+    return money_as_double(
+        goods.groupBy("stock_code", name)
+        .agg(*(total.alias(label) for label, total in partial_sums.items()))
+        .groupBy("stock_code")
+        .agg(
+            most_used_name(F.col("lines")).alias("description"),
+            F.sum("lines").alias("line_count"),
+            ratio(F.sum("singles"), F.sum("counted")).alias("single_unit_share"),
+            ratio(F.sum("negatives"), F.sum("priced")).alias("negative_price_share"),
+            F.sqrt(F.abs(log_variance)).alias("price_variation"),
+            sum_or_zero("amount").alias("total_amount"),
+        )
+    )
