@@ -47,11 +47,12 @@ def totals_by_snapshot(purchases: DataFrame, first_snapshot: Column) -> DataFram
         ),
         "customer-steps",
     )
-    snapshot, valid_until = F.col("snapshot"), F.col("valid_until")
+    snapshot = F.col("snapshot")
+    superseded = F.coalesce(snapshot >= F.col("valid_until"), F.lit(False))
     return (
         steps.withColumn("snapshots", steps.agg(F.collect_set("valid_from")).scalar())
         .withColumn("snapshot", F.explode("snapshots"))
-        .where((snapshot >= F.col("valid_from")) & (valid_until.isNull() | (snapshot < valid_until)))
+        .where((snapshot >= F.col("valid_from")) & ~superseded)
         .drop("snapshots", "valid_from", "valid_until")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.customers import dashboard, exports, history, retention, rfm, silver
 from tillhouse.customers.segments import segments_by_rule_table
+from tillhouse.functions.money import money_as_double
 from tillhouse.ingest.bronze import type_lines
 from tillhouse.sources import inputs, lakehouse
 from tillhouse.sources.lakehouse import Lakehouse
@@ -30,6 +31,11 @@ def silver_customer(spark: SparkSession, data_dir: str, root: str | None = None)
     return lake.read(lakehouse.SILVER_CUSTOMER)
 
 
+def customer_metrics(spark: SparkSession, data_dir: str, anchor: date | None = None) -> DataFrame:
+    """Each customer's unscored metrics, with recency as of ``anchor`` or the data's last day."""
+    return money_as_double(rfm.rfm_metrics(_purchases(spark, data_dir), anchor))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return the Gold table of customer metrics, scores and segments."""
     return Lakehouse.at(spark, root).write(lakehouse.CUSTOMER_RFM, _rfm(spark, data_dir)).read()

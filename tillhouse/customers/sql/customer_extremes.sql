@@ -1,6 +1,6 @@
 WITH lists AS (
     SELECT *, unnest(['frequency', 'recency']) AS ranked_by, unnest([frequency, recency]) AS reading
-    FROM ${customers/customer_metrics}
+    FROM ${customers/customer_totals}
 )
 SELECT ranked_by,
        row_number() OVER (

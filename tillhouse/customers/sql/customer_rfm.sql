@@ -1,2 +1,2 @@
-WITH metrics AS (SELECT *, 0 AS snapshot FROM ${customers/customer_metrics})
+WITH metrics AS (SELECT *, 0 AS snapshot FROM ${customers/customer_totals})
 SELECT * EXCLUDE (last_purchase, snapshot) FROM ${customers/scored_metrics}

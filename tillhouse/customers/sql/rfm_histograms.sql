@@ -1,7 +1,7 @@
 WITH readings AS (
     SELECT unnest(['recency', 'frequency', 'monetary']) AS metric,
            unnest([recency * 100, frequency * 100, round(monetary * 100)::HUGEINT]) AS cents
-    FROM ${customers/customer_metrics}
+    FROM ${customers/customer_totals}
 ), spans AS (
     SELECT metric,
            CASE WHEN min(cents) = max(cents) THEN min(cents) - 50 ELSE min(cents) END AS low,

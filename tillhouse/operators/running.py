@@ -62,8 +62,9 @@ def with_running(
 
     def completed(name: str) -> Column:
         own, earlier = F.col(name), F.col("_carried")[name]
-        whole = F.coalesce(own + earlier, own, earlier) if name in sums else F.greatest(own, earlier)
-        return whole.alias(name)
+        if name in maxima:
+            return F.greatest(own, earlier).alias(name)
+        return F.coalesce(own + earlier, own, earlier).alias(name)
 
     # One row per range, so the shuffle partition count bounds the broadcast.
     joined = pieces.join(F.broadcast(carried), _PIECE, "left")

@@ -46,5 +46,3 @@ GOLD_STAGES = {
     "gold_customer": _one_table(SILVER_CUSTOMER, CUSTOMER_RFM, customer_rfm),
 }
 STAGES = {**SILVER_STAGES, **GOLD_STAGES}
-
-BUILT_TABLES = tuple(output for stage in STAGES.values() for output in stage.outputs)

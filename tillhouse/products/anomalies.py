@@ -41,10 +41,9 @@ def unlisted_fee_codes(goods: DataFrame, min_signs: int = 2) -> DataFrame:
     Each row has the likely ``kind``, the ``signs`` found and the net amount at stake, so that a
     person can decide whether to add the code to the fee list.
     """
-    code = F.col("stock_code")
-    wording = F.lower(F.concat_ws(" ", code, "description"))
+    code, name = F.col("stock_code"), F.col("description")
     worded_kind = first_label(
-        (kind, wording.rlike(f"(?<![a-z])(?:{words})(?![a-z])"))
+        (kind, code.rlike(f"(?i){words}") | name.rlike(rf"(?i)\b(?:{words})\b"))
         for kind, words in BOOKING_WORDS.items()
     )
     is_established = F.col("line_count") >= MIN_LINES_FOR_BEHAVIOUR

@@ -35,8 +35,9 @@ def top_by_quantity(products: DataFrame, k: int = 10) -> DataFrame:
 
 def top_returned(rates: DataFrame, k: int = 10) -> DataFrame:
     """The highest cancellation rates among products with enough volume."""
-    measures = ["sold_quantity", "cancelled_quantity", "total_quantity_related", "cancellation_rate"]
-    return top(rates.where(has_volume()).select(*PRODUCT, *measures), k, most_returned_first())
+    volumes = ["sold_quantity", "cancelled_quantity", "total_quantity_related"]
+    listed = rates.where(has_volume()).select(*PRODUCT, *volumes, "cancellation_rate")
+    return top(listed, k, most_returned_first())
 
 
 def product_kpis(products: DataFrame) -> DataFrame:

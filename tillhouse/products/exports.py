@@ -21,6 +21,6 @@ def export_top_products(lake: Lakehouse, rank_limit: int = RANK_LIMIT) -> Extrac
 def export_cancellation_rates(
     lake: Lakehouse, min_sold: int = MIN_SOLD, min_related: int = MIN_RELATED
 ) -> Extract:
-    """The products with enough volume to judge as a sorted file, the most returned first."""
+    """The products with enough volume as a sorted file, the most returned first."""
     rates = lake.read(CANCELLATION_RATE).where(has_volume(min_sold, min_related))
     return write_extract(rates, lake.extract_path(CANCELLATION_RATE), most_returned_first())

@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.customers.silver import is_purchase, purchase_conditions
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.lines import FEE_CODES, clean_stock_code, is_cancellation, is_product_code
-from tillhouse.functions.money import line_amount, money_as_double, rounded_line_amount, sum_or_zero
-from tillhouse.functions.periods import year_and_month
+from tillhouse.functions.money import (
+    line_amount,
+    money_as_double,
+    ratio,
+    rounded_line_amount,
+    sum_or_zero,
+)
+from tillhouse.functions.periods import month_number, year_and_month
 from tillhouse.quality.profiles import distinct_values
 from tillhouse.schemas import LINE_COLUMNS
 
@@ -82,3 +88,61 @@ def repeated_lines_impact(lines: DataFrame) -> DataFrame:
             sum_or_zero(line_amount()).alias("distinct_net_sales"),
         )
     )
+
+
+def split_invoices(lines: DataFrame) -> DataFrame:
+    """The invoices whose lines disagree on month, country or customer, null being one value.
+
+    These are counted in more than one group, which is why invoice counts do not add up.
+    """
+    parts = (
+        lines.where(F.col("invoice").isNotNull())
+        .groupBy("invoice", month_number().alias("month"), "country", "customer_id")
+        .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
+    )
+    return money_as_double(
+        parts.groupBy("invoice")
+        .agg(
+            distinct_values("month").alias("months"),
+            distinct_values("country").alias("countries"),
+            distinct_values("customer_id").alias("customers"),
+            F.sum("lines").alias("line_count"),
+            sum_or_zero("amount").alias("net_sales"),
+        )
+        .where(F.greatest("months", "countries", "customers") > 1)
+    )
+
+
+def country_spellings(lines: DataFrame) -> DataFrame:
+    """Spellings that differ from a more common one only in case or outer white space.
+
+    Countries are used as written, so each of these takes sales away from its usual row.
+    """
+    plain = F.lower(F.regexp_replace("country", r"(?U)^\s+|\s+$", ""))
+    usual = F.first("country").over(
+        Window.partitionBy(plain).orderBy(F.desc("line_count"), "country")
+    )
+    return money_as_double(
+        lines.groupBy("country")
+        .agg(F.count("*").alias("line_count"), sum_or_zero(line_amount()).alias("net_sales"))
+        .select("country", usual.alias("usual_spelling"), "line_count", "net_sales")
+        .where(F.col("country") != F.col("usual_spelling"))
+    )
+
+
+def guest_sales(lines: DataFrame) -> DataFrame:
+    """Per month: the lines and net sales without a customer id, which no customer report sees."""
+    is_guest = F.col("customer_id").isNull()
+    net_sales = sum_or_zero(line_amount())
+    guest_net_sales = sum_or_zero(F.when(is_guest, line_amount()))
+    return money_as_double(
+        lines.withColumns(year_and_month())
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_guest).alias("guest_lines"),
+            net_sales.alias("net_sales"),
+            guest_net_sales.alias("guest_net_sales"),
+            ratio(guest_net_sales, net_sales).alias("guest_share"),
+        )
+    )

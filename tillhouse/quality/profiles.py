@@ -44,6 +44,6 @@ def numeric_summary(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def preview(rows: DataFrame, count: int, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Any ``count`` rows, numbered by ``row_no``. Every scan task stops as soon as it has enough."""
+    """Any ``count`` rows, numbered by ``row_no``. Every scan task stops once it has enough."""
     numbers = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.select(*columns).limit(count).coalesce(1).select(numbers.alias("row_no"), "*")

@@ -24,10 +24,19 @@ def customer_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customer_line_counts(inputs.invoice_lines(spark, data_dir))
 
 
+def cancelled_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per value of the cancellation flag."""
+    return profiles.value_counts(_purchases(spark, data_dir), "is_cancelled")
+
+
+def country_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines of every country."""
+    return profiles.value_counts(_purchases(spark, data_dir), "country")
+
+
 def top_countries_by_lines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The countries with the most purchase lines."""
-    line_counts = profiles.value_counts(_purchases(spark, data_dir), "country")
-    return top(line_counts, k, [F.desc("line_count"), "country"])
+    return top(country_line_counts(spark, data_dir), k, [F.desc("line_count"), "country"])
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +59,18 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exactly repeated lines, which no layer removes, add to each month's net sales."""
     return audits.repeated_lines_impact(inputs.invoice_lines(spark, data_dir))
+
+
+def split_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that span months, countries or customers, and so count in several groups."""
+    return audits.split_invoices(inputs.invoice_lines(spark, data_dir))
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of countries, which split their rows in the sales tables."""
+    return audits.country_spellings(inputs.invoice_lines(spark, data_dir))
+
+
+def guest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each month's sales that has no customer and is missing from customer reports."""
+    return audits.guest_sales(inputs.invoice_lines(spark, data_dir))

@@ -21,7 +21,7 @@ def _alert_table(lake: Lakehouse) -> KeyedTable:
 def stream_return_alerts(
     lake: Lakehouse, folder: str, pace: Pace = Pace(), window_days: int = 7, min_rate: float = 0.2
 ) -> list[StreamingQuery]:
-    """Raise an alert per code and window at ``min_rate``, and withdraw it if later sales undo it."""
+    """Raise an alert per code and window at ``min_rate``, and withdraw it if sales undo it."""
     cancelled = F.col("is_cancelled")
     movements = (
         silver_product(read_feed(lake.spark, folder, pace), keep=["line_id", "invoice_date"])

@@ -76,6 +76,16 @@ def append_to(rows: DataFrame, lake: Lakehouse, dataset: Dataset, pace: Pace) ->
     return start(writer, lake, dataset.name, pace)
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams of a job have ended. If one fails, stop the others and raise."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 @contextmanager
 def _settings_for_start(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back right after."""
