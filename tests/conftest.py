@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_data
-from tests.support import settings
+from tests.support import SPREAD_OUT, settings
 from tillhouse.session import start_session
 from tillhouse.sources.lakehouse import Lakehouse
 
@@ -56,10 +56,5 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny data spread over all partitions, and join it by shuffling."""
-    spread_out = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, spread_out):
+    with settings(spark, SPREAD_OUT):
         yield

@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 from tillhouse.definitions import expand_definitions
 from tillhouse.schemas import INVOICE_LINES
 
+# Keeps tiny data spread over all partitions, and joins it by shuffling.
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 PLAIN_LINE = {
     "invoice": "1001",
     "stock_code": "10001",
@@ -97,9 +103,8 @@ def _same_value(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def final_plan(result: DataFrame) -> str:
-    """Run the query, and return its plan as adaptive execution left it."""
-    result.collect()
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

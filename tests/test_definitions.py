@@ -1,12 +1,16 @@
-"""Every query with a fixed result returns what its plain SQL definition returns."""
+"""Every query with a fixed result returns what its plain SQL definition does, by a sound plan."""
 
+import re
+from functools import partial
 from importlib import resources
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same, run_sql
+from tests.support import SPREAD_OUT, assert_same, plan_of, run_sql
 from tillhouse.cli import QUERIES
 from tillhouse.definitions import sql_definition
+from tillhouse.session import run_together
 
 PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
 DEFINED = [
@@ -15,23 +19,56 @@ DEFINED = [
     if (resources.files(f"tillhouse.{package}") / "sql" / f"{name}.sql").is_file()
 ]
 
+NEVER_SCALES = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+SORTS_IN_ONE_TASK = re.compile(r"Sort \[.*\n.*Exchange SinglePartition.*ENSURE_REQUIREMENTS")
 
-def check(spark, name, data_dir):
-    expected = run_sql(sql_definition(f"{PACKAGES[name]}/{name}"), data_dir)
-    assert_same(QUERIES[name](spark, data_dir), expected)
-    return expected
+# The only sort in one task is that of the segments, of which there are at most 125.
+SORTS_FEW_ROWS = {"segment_share"}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir).num_rows > 0
+@pytest.fixture(scope="module")
+def spread_out(spark):
+    session = spark.newSession()
+    for key, value in SPREAD_OUT.items():
+        session.conf.set(key, value)
+    return session
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_data_spread_over_partitions(spark, as_on_a_cluster, odd_dir, name):
-    assert check(spark, name, odd_dir).num_rows > 0
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that the test writes, scratch tables included."""
+    frames, start_write = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        frames.append(frame)
+        start_write(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
+def check(name, session, data_dir, has_rows):
+    expected = run_sql(sql_definition(f"{PACKAGES[name]}/{name}"), data_dir)
+    assert expected.num_rows > 0 or not has_rows
+    result = QUERIES[name](session, data_dir)
+    assert_same(result, expected)
+    return result.select("*")
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_sample_odd_and_empty_data(
+    spark, spread_out, written, sample_dir, odd_dir, empty_dir, name
+):
+    cases = [(spread_out, odd_dir, True), (spark, sample_dir, True), (spark, empty_dir, False)]
+    results = run_together(spark, (partial(check, name, *case) for case in cases))
+
+    for frame in [*results, *written]:
+        if frame.sparkSession is spread_out:
+            plan = plan_of(frame)
+            assert not NEVER_SCALES.search(plan), plan
+            assert name in SORTS_FEW_ROWS or not SORTS_IN_ONE_TASK.search(plan), plan
+
+
+def test_the_plan_check_notices_a_window_without_partitions(spark):
+    ranked = spark.range(0, 9, 1, 2).selectExpr("rank() OVER (ORDER BY -id)")
+    assert SORTS_IN_ONE_TASK.search(plan_of(ranked))

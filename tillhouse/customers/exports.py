@@ -8,9 +8,10 @@ from tillhouse.sources.lakehouse import CUSTOMER_RFM, CUSTOMER_SEGMENTS, Lakehou
 log = logging.getLogger(__name__)
 
 
-def export_customer_rfm(lake: Lakehouse) -> Extract:
-    """The whole table as an unsorted extract, written by all tasks in parallel."""
-    extract = write_extract(lake.read(CUSTOMER_RFM), lake.extract_path(CUSTOMER_RFM))
+def export_customer_rfm(lake: Lakehouse, one_file: bool = False) -> Extract:
+    """The whole table, written unsorted by all tasks in parallel, or as one file sorted by id."""
+    order = ["customer_id"] if one_file else []
+    extract = write_extract(lake.read(CUSTOMER_RFM), lake.extract_path(CUSTOMER_RFM), order)
     log.info("Exported %d customers to %s", extract.row_count, extract.path)
     return extract
 

@@ -23,6 +23,12 @@ class SegmentRule(NamedTuple):
     f: tuple[int, int] = _ANY_SCORE
     m: tuple[int, int] = _ANY_SCORE
 
+    def matches(self) -> Column:
+        """Whether the row's scores lie within the bounds."""
+        bounds = zip(SCORES, (self.r, self.f, self.m), strict=True)
+        checks = (f"{score} BETWEEN {low:d} AND {high:d}" for score, (low, high) in bounds)
+        return F.expr(" AND ".join(checks))
+
 
 # The standard segments. The first rule that matches names the segment.
 STANDARD_RULES = (
@@ -43,12 +49,7 @@ def rfm_code() -> Column:
 
 def segment_name(rules: Sequence[SegmentRule] = STANDARD_RULES) -> Column:
     """The segment of the row's three scores."""
-    r, f, m = map(F.col, SCORES)
-    matches = (
-        (rule.segment, r.between(*rule.r) & f.between(*rule.f) & m.between(*rule.m))
-        for rule in rules
-    )
-    return first_label(matches, DEFAULT_SEGMENT)
+    return first_label(((rule.segment, rule.matches()) for rule in rules), DEFAULT_SEGMENT)
 
 
 def segments_by_rule_table(scored: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,9 +1,18 @@
-"""Telling the new lines of a delivery from its resends."""
+"""Finding what is new in a delivery, without shuffling all that was stored before it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from
+from tillhouse.sources.scratch import materialize
+
+# Invoice numbers that differ only in this many last characters form a block.
+_BLOCK_DIGITS = 4
+
+# The most hashed blocks that are broadcast: some tens of megabytes.
+_MOST_BLOCKS = 1_000_000
 
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
@@ -15,3 +24,18 @@ def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
     comparable = stored.where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
     return absent_from(delivery.dropDuplicates(["line_id"]), comparable, ["line_id"])
+
+
+def unseen_invoices(lines: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct pairs of ``keys`` and non-null invoice in ``lines`` that ``stored`` lacks.
+
+    Invoices are numbered in sequence, so even a delivery too large to broadcast falls into few
+    blocks of numbers. Stored rows of other blocks are then dropped before the exact comparison.
+    """
+    invoiced = lines.where(F.col("invoice").isNotNull())
+    block = F.xxhash64(F.left("invoice", F.length("invoice") - _BLOCK_DIGITS))
+    blocks = materialize(invoiced.select(block.alias("block")).distinct(), "invoice-blocks")
+    if blocks.count() <= _MOST_BLOCKS:
+        stored = stored.join(F.broadcast(blocks), block == F.col("block"), "left_semi")
+    identity = [*keys, "invoice"]
+    return absent_from(invoiced.select(*identity).distinct(), stored, identity)

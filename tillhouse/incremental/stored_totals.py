@@ -5,12 +5,14 @@ which line ids and which invoices of each key have been counted. A delivery only
 and invoices up there, and only the keys that it touches are written.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.incremental.deliveries import unseen_lines
-from tillhouse.operators.joins import absent_from, join_null_safe
+from tillhouse.incremental.deliveries import unseen_invoices, unseen_lines
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.totals import InvoiceTotals
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lakehouse import Lakehouse
@@ -37,7 +39,7 @@ class StoredTotals:
         no_id = F.lit(None).cast("bigint").alias("line_id")
         entries = self._record(invoices.agg(*totals.merged_measures(), no_id), batch=0)
         counted = entries.withColumn(totals.invoice_count, F.isnotnull("invoice").cast("bigint"))
-        self._store(counted, batch=0)
+        self._store([counted], batch=0)
 
     def refresh(self, delivery: DataFrame) -> bool:
         """Add a delivery of Silver rows with ``line_id``; False if it held nothing new."""
@@ -46,17 +48,13 @@ class StoredTotals:
         entries = self._record(unseen_lines(self._entries(totals.facts(delivery)), ledger), batch)
         if entries.isEmpty():
             return False
-        invoice_keys = [*totals.keys, "invoice"]
-        invoices = entries.where(F.isnotnull("invoice")).select(*invoice_keys).distinct()
-        new_invoices = absent_from(invoices, ledger, invoice_keys)
         touched = entries.select(*totals.keys).distinct()
-        parts = (
-            join_null_safe(current, touched, totals.keys, "left_semi")
-            .unionByName(entries, allowMissingColumns=True)
-            .unionByName(
-                new_invoices.withColumn(totals.invoice_count, F.lit(1)), allowMissingColumns=True
-            )
-        )
+        new_invoices = unseen_invoices(entries, ledger, totals.keys)
+        parts = [
+            join_null_safe(current, touched, totals.keys, "left_semi"),
+            entries,
+            new_invoices.withColumn(totals.invoice_count, F.lit(1)),
+        ]
         self._store(parts, batch)
         return True
 
@@ -71,8 +69,10 @@ class StoredTotals:
         entries.write.mode("overwrite").parquet(self._ledger_folder(batch))
         return self.table.spark.read.schema(entries.schema).parquet(self._ledger_folder(batch))
 
-    def _store(self, parts: DataFrame, batch: int) -> None:
+    def _store(self, parts: list[DataFrame], batch: int) -> None:
+        """Upsert the totals of all parts, each of which has some of the measures and counts."""
         totals = self._totals
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         invoices = sum_or_zero(totals.invoice_count).alias(totals.invoice_count)
-        merged = parts.groupBy(*totals.keys).agg(*totals.merged_measures(), invoices)
+        merged = rows.groupBy(*totals.keys).agg(*totals.merged_measures(), invoices)
         self.table.upsert(merged, batch)

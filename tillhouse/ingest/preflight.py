@@ -64,9 +64,11 @@ def _fitting_types(value: Column) -> Column:
     def bits(*kinds: str) -> int:
         return sum(_TYPE_BITS[kind] for kind in kinds)
 
+    # Ranges are compared because a failing try_cast to an integer costs a Java exception.
+    number = value.try_cast("decimal(20,0)")
     whole_number = (
-        F.when(value.try_cast("int").isNotNull(), bits("int", "bigint", "double"))
-        .when(value.try_cast("bigint").isNotNull(), bits("bigint", "double"))
+        F.when(number.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(number.between(-(2**63), 2**63 - 1), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
     return (

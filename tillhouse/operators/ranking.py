@@ -43,7 +43,7 @@ def with_dense_ranks(rows: DataFrame, orderings: Orderings) -> DataFrame:
         raise ValueError(f"Every ordering must use each of {measures} once")
     positions = _stacked_positions(rows.select(*measures).distinct(), orderings, F.lit(0))
     ranks = _unstack(positions, measures, orderings, F.col("_position") + 1)
-    return join_null_safe(rows, materialize(ranks, "ranks"), measures)
+    return join_null_safe(rows, ranks, measures)
 
 
 def with_tiles(

@@ -10,6 +10,9 @@ from tillhouse.functions.periods import year_and_month
 from tillhouse.operators.top import top, top_per_group
 from tillhouse.products.gold import PRODUCT, PRODUCT_TOTALS, SALES_MEASURES, has_volume
 
+BY_REVENUE = ("total_revenue", "total_quantity_sold")
+BY_QUANTITY = ("total_quantity_sold", "total_revenue")
+
 
 def highest_first(*measures: str) -> list[Column | str]:
     """An order by descending measures, in which the product breaks the remaining ties."""
@@ -21,16 +24,22 @@ def most_returned_first() -> list[Column | str]:
     return highest_first("cancellation_rate", "cancelled_quantity", "total_quantity_related")
 
 
-def top_by_revenue(products: DataFrame, k: int = 10) -> DataFrame:
-    """The rows of the best-seller table, or of its totals, with the highest gross revenue."""
-    order = highest_first("total_revenue", "total_quantity_sold")
-    return money_as_double(top(products.select(*PRODUCT, *SALES_MEASURES), k, order))
+def best_sellers(products: DataFrame, k: int = 10, by: Sequence[str] = BY_REVENUE) -> DataFrame:
+    """The first rows of the best-seller table, or of product totals, by the measures ``by``."""
+    return money_as_double(top(products.select(*PRODUCT, *SALES_MEASURES), k, highest_first(*by)))
+
 
+def best_sellers_from_lines(
+    silver: DataFrame, k: int = 10, by: Sequence[str] = BY_REVENUE
+) -> DataFrame:
+    """As :func:`best_sellers`, where no table has been stored.
 
-def top_by_quantity(products: DataFrame, k: int = 10) -> DataFrame:
-    """The rows of the best-seller table, or of its totals, with the most units sold."""
-    order = highest_first("total_quantity_sold", "total_revenue")
-    return money_as_double(top(products.select(*PRODUCT, *SALES_MEASURES), k, order))
+    Sums alone pick the ``k`` leaders, which are broadcast to a second scan that counts only their
+    invoices. That spares a shuffle of every product's invoices.
+    """
+    sums = PRODUCT_TOTALS.facts(silver).groupBy(*PRODUCT).agg(*PRODUCT_TOTALS.merged_measures())
+    leaders = F.broadcast(sums.orderBy(*highest_first(*by)).limit(k))
+    return best_sellers(PRODUCT_TOTALS.of(silver.join(leaders, list(PRODUCT), "left_semi")), k, by)
 
 
 def top_returned(rates: DataFrame, k: int = 10) -> DataFrame:
@@ -81,5 +90,4 @@ def market_top_products(goods: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(*market, *PRODUCT)
         .agg(*PRODUCT_TOTALS.merged_measures())
     )
-    order = highest_first("total_revenue", "total_quantity_sold")
-    return money_as_double(top_per_group(totals, market, k, order))
+    return money_as_double(top_per_group(totals, market, k, highest_first(*BY_REVENUE)))

@@ -43,29 +43,32 @@ def top_products(silver: DataFrame) -> DataFrame:
     return rank_products(materialize(PRODUCT_TOTALS.of(silver), "product-totals"))
 
 
+def _moved_units() -> list[Column]:
+    return [
+        F.sum(F.when(is_sale(), units()).otherwise(0)).alias("sold_quantity"),
+        F.sum(F.when(F.col("is_cancelled"), units()).otherwise(0)).alias("cancelled_quantity"),
+    ]
+
+
 def product_activity(silver: DataFrame) -> DataFrame:
     """The measures behind both Gold product tables, for every product with any line.
 
     Whether a line is cancelled follows from its invoice, so grouping by invoice first yields all
     three distinct counts from one shuffle, where Spark would copy the lines once for each.
     """
-    cancelled = F.col("is_cancelled")
+    cancelled, sold = F.col("is_cancelled"), F.col("sold_quantity")
     invoices = (
         silver.where("is_product_code")
         .groupBy(*PRODUCT, "invoice", cancelled)
-        .agg(
-            F.sum(F.when(is_sale(), units()).otherwise(0)).alias("sold"),
-            F.sum(F.when(cancelled, units()).otherwise(0)).alias("returned"),
-            F.sum(F.when(is_sale(), F.col("total_amount"))).alias("revenue"),
-        )
+        .agg(*_moved_units(), F.sum(F.when(is_sale(), F.col("total_amount"))).alias("revenue"))
     )
     return invoices.groupBy(*PRODUCT).agg(
-        F.sum("sold").alias("sold_quantity"),
-        F.sum("returned").alias("cancelled_quantity"),
+        F.sum(sold).alias("sold_quantity"),
+        F.sum("cancelled_quantity").alias("cancelled_quantity"),
         F.count_if(~cancelled).alias("successful_invoices"),
         F.count_if(cancelled).alias("cancelled_invoices"),
         F.sum("revenue").alias("total_revenue"),
-        F.count_if(F.col("sold") > 0).alias("total_invoices"),
+        F.count_if(sold > 0).alias("total_invoices"),
     )
 
 
@@ -96,6 +99,11 @@ def product_cancellation_rate(silver: DataFrame) -> DataFrame:
     return _rates(product_activity(silver))
 
 
+def rates_without_invoices(silver: DataFrame) -> DataFrame:
+    """The same rates without the invoice counts, whose shuffle is nearly as large as the lines."""
+    return _rates(silver.where("is_product_code").groupBy(*PRODUCT).agg(*_moved_units()))
+
+
 def gold_product_tables(silver: DataFrame) -> dict[Dataset, DataFrame]:
     """Both Gold product tables, from a single pass over Silver."""
     activity = materialize(product_activity(silver), "product-activity")

@@ -91,17 +91,17 @@ def cancellation_rate_export(
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The products with the highest gross revenue."""
-    return dashboard.top_by_revenue(_totals(spark, data_dir), k)
+    return dashboard.best_sellers_from_lines(_silver(spark, data_dir), k, dashboard.BY_REVENUE)
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The products with the most units sold."""
-    return dashboard.top_by_quantity(_totals(spark, data_dir), k)
+    return dashboard.best_sellers_from_lines(_silver(spark, data_dir), k, dashboard.BY_QUANTITY)
 
 
 def top_returned_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The products with the highest cancellation rate, among those with enough volume."""
-    return dashboard.top_returned(_rates(spark, data_dir), k)
+    return dashboard.top_returned(gold.rates_without_invoices(_silver(spark, data_dir)), k)
 
 
 def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

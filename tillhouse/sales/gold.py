@@ -7,7 +7,7 @@ grain; every grain counts its own. Undated lines and a null country form groups
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_as_double
@@ -70,19 +70,27 @@ def copy_per_grain(rows: DataFrame, grains: Sequence[Grain]) -> DataFrame:
 def sales_at_grains(silver: DataFrame, grains: Sequence[Grain]) -> DataFrame:
     """Exact totals at several grains from one scan. Columns outside a row's ``grain`` are null.
 
-    Lines shrink to one row per invoice, month and country, and those rows meet by invoice. Every
-    grain then finds an invoice's groups within one task, so more grains shuffle no more invoices.
+    Lines shrink to one row per invoice, month and country. Nearly every invoice has just one such
+    row, and those invoices do add up like any other measure. Only the few that span groups are
+    counted distinctly at each grain, so further grains cost next to nothing.
     """
     finest = sales_totals(BY_MONTH_AND_COUNTRY)
-    invoices = finest.facts(silver).groupBy("invoice", *finest.keys).agg(*finest.merged_measures())
-    groups = ["grain", *finest.keys]
+    sums = finest.merged_measures()
+    spans_groups = F.count("*").over(Window.partitionBy("invoice")) > 1
+    parts = (
+        finest.facts(silver)
+        .groupBy("invoice", *finest.keys)
+        .agg(*sums)
+        .withColumn("spanning", F.when(spans_groups, F.col("invoice")))
+        .groupBy("spanning", *finest.keys)
+        .agg(*sums, (F.count("invoice") - F.count("spanning")).alias("contained"))
+    )
+    invoices = F.sum("contained") + F.count_distinct("spanning")
     return (
-        copy_per_grain(invoices.repartition("invoice"), grains)
-        .groupBy("invoice", *groups)
-        .agg(*finest.merged_measures())
-        .groupBy(*groups)
-        .agg(*finest.merged_measures(), F.count("invoice").alias(finest.invoice_count))
-        .select(*groups, *MEASURES)
+        copy_per_grain(parts, grains)
+        .groupBy("grain", *finest.keys)
+        .agg(*sums, invoices.alias(finest.invoice_count))
+        .select("grain", *finest.keys, *MEASURES)
     )
 
 
