@@ -31,3 +31,13 @@ def test_stages_queries_and_streams_agree(spark, lake, tmp_path):
         assert main(command, spark) == 0
     assert rows_of(spark.read.parquet(report)) == rows_of(lake.read(MONTHLY_SALES)) != []
     assert rows_of(lake.read(LIVE_BRONZE).drop("file_name")) == rows_of(lake.read(BRONZE))
+
+
+def test_deliveries_need_a_started_bronze_and_queries_take_arguments(spark, lake, odd_dir, capsys):
+    merge = ["merge", f"{odd_dir}/invoice_feed.parquet", lake.root]
+    assert main(merge, spark) == 1
+    assert main([*merge, "--history", f"{odd_dir}/invoice_lines.parquet"], spark) == 0
+
+    query = ["query", "country_sales_forecast", f"{lake.root}/bronze", "--set", "cutoff=2022-07-01"]
+    assert main(query, spark) == 0
+    assert "Avelmark|2022|    9|" in capsys.readouterr().out

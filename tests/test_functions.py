@@ -1,4 +1,4 @@
-"""Row-level rules: typing, flags and exact arithmetic."""
+"""Row-level rules: typing, flags and exact arithmetic. The damaged text is made up for tests."""
 
 from datetime import datetime
 from decimal import Decimal

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of, settings
+from tillhouse.operators.baskets import pack_baskets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.histogram import histograms
 from tillhouse.operators.itemsets import frequent_sets
@@ -89,7 +90,7 @@ def test_medians_are_exact(spark):
     prices = defaultdict(list)
     for row in rows.dropna(subset="price").collect():
         prices[row.units].append(row.price)
-    expected = [(units, statistics.median(values)) for units, values in prices.items()]
+    expected = [(units, min(p), statistics.median(p), max(p)) for units, p in prices.items()]
     assert rows_of(exact_medians(rows, ["units"], "price")) == in_order(expected)
 
 
@@ -124,36 +125,47 @@ def random_baskets(seed, sizes):
     return [sorted(rng.sample(range(rng.choice([size + 3, 40])), size)) for size in sizes]
 
 
-def members_of(spark, baskets):
-    rows = [(f"basket {number}", item) for number, items in enumerate(baskets) for item in items]
-    return frame(spark, rows, "basket string, item bigint")
+def lines_of(spark, baskets):
+    """The baskets as lines, with each basket's first label listed twice."""
+    rows = [
+        (f"basket {number}", label)
+        for number, labels in enumerate(baskets)
+        for label in [labels[0], *labels]
+    ]
+    return frame(spark, rows, "basket string, label bigint")
+
+
+def brute_force_sets(baskets, sizes, min_count):
+    counts = Counter(s for labels in baskets for size in sizes for s in combinations(labels, size))
+    return sorted((list(labels), count) for labels, count in counts.items() if count >= min_count)
 
 
-def brute_force_sets(baskets, size, min_count):
-    counts = Counter(subset for items in baskets for subset in combinations(items, size))
-    return [(subset, count) for subset, count in counts.items() if count >= min_count]
+def labelled(found, packed):
+    labels = dict(packed.labels.collect())
+    return sorted((sorted(map(labels.get, items)), count) for items, count in found.collect())
+
+
+def pairs_in(packed):
+    return labelled(frequent_pairs(packed).select(F.array("a", "b"), "count"), packed)
 
 
 @pytest.mark.parametrize("min_count", [1, 2, 5, 12])
 def test_pair_counts_stay_exact_when_large_baskets_are_skipped_and_tiled(spark, min_count):
     baskets = random_baskets(min_count, [1, 2, 3, 4] * 15 + [5, 9, 9, 17, 30, 37] * 3)
-    expected = [(*pair, count) for pair, count in brute_force_sets(baskets, 2, min_count)]
-    pairs = frequent_pairs(members_of(spark, baskets), min_count, slice_size=4)
-    assert rows_of(pairs) == sorted(expected) != []
+    packed = pack_baskets(lines_of(spark, baskets), min_count, slice_size=4)
+    assert pairs_in(packed) == brute_force_sets(baskets, [2], min_count) != []
 
 
-def test_a_basket_with_the_whole_catalogue_is_not_paired_up(spark):
-    catalogue = spark.range(200_000).select(F.lit("all").alias("basket"), F.col("id").alias("item"))
-    members = catalogue.unionByName(members_of(spark, [[1, 2], [1, 2], [2, 3]]))
-    assert rows_of(frequent_pairs(members, 3)) == [(1, 2, 3)]
+def test_baskets_with_the_whole_catalogue_are_not_paired_up(spark):
+    own_and_shared = F.array(F.col("id").cast("string"), F.lit("all"), F.lit("all again"))
+    catalogue = spark.range(100_000).select(F.explode(own_and_shared), "id")
+    lines = lines_of(spark, [[1, 2], [1, 2], [2, 3]]).union(catalogue)
+    assert pairs_in(pack_baskets(lines, 3)) == [([1, 2], 4), ([2, 3], 3)]
 
 
 def test_frequent_sets_of_every_size_are_found(spark):
     baskets = random_baskets(1, [1, 2, 3, 4, 5, 6] * 12 + [14]) + [[0, 2, 4, 5, 7]] * 4
-    expected = [
-        (list(items), count)
-        for size in range(2, 8)
-        for items, count in brute_force_sets(baskets, size, 4)
-    ]
-    assert max(len(items) for items, _ in expected) >= 5
-    assert rows_of(frequent_sets(members_of(spark, baskets), 4)) == sorted(expected)
+    expected = brute_force_sets(baskets, range(2, 8), 4)
+    assert max(len(labels) for labels, _ in expected) >= 5
+    packed = pack_baskets(lines_of(spark, baskets), min_count=2, min_share=0.05, slice_size=5)
+    assert labelled(frequent_sets(packed), packed) == expected

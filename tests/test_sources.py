@@ -12,7 +12,7 @@ from tests import odd_data
 from tests.support import frame, in_order, rows_of, settings
 from tillhouse.sources import csv_source, inputs, scratch
 from tillhouse.sources.extracts import write_extract
-from tillhouse.sources.files import ForeignFilesError, SourceMissingError
+from tillhouse.sources.files import SourceMissingError, UnsafeOverwriteError
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import SchemaChangedError, Table
 
@@ -53,7 +53,8 @@ def test_replace_accepts_a_changed_schema(spark, tmp_path, rows):
 
 
 def test_the_remains_of_an_interrupted_write_can_be_overwritten(spark, tmp_path, rows):
-    (tmp_path / "part-00000.parquet").write_bytes(b"PAR1 made-up file, cut short for the test")
+    # The damaged file is made up for the test.
+    (tmp_path / "part-00000.parquet").write_bytes(b"PAR1 and then the write stopped")
     table = Table(spark, str(tmp_path))
     table.overwrite(rows)
     assert rows_of(table.read()) == rows_of(rows)
@@ -61,13 +62,21 @@ def test_the_remains_of_an_interrupted_write_can_be_overwritten(spark, tmp_path,
 
 def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(ForeignFilesError, match="notes.txt"):
+    with pytest.raises(UnsafeOverwriteError, match="notes.txt"):
         Table(spark, str(tmp_path)).replace(rows)
-    with pytest.raises(ForeignFilesError):
+    with pytest.raises(UnsafeOverwriteError):
         write_extract(rows, str(tmp_path / "notes.txt"))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_is_never_overwritten_from_itself(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "a table"))
+    table.overwrite(rows)
+    with pytest.raises(UnsafeOverwriteError, match="read from it"):
+        table.overwrite(table.read().where("id = 1"))
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_missing_inputs_fail_clearly(spark, tmp_path):
     with pytest.raises(SourceMissingError, match="invoice_csv"):
         inputs.invoice_csv(spark, str(tmp_path))

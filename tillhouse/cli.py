@@ -2,14 +2,18 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.customers import queries as customers
 from tillhouse.incremental import queries as incremental
+from tillhouse.incremental.bronze import merge_delivery, start_bronze
 from tillhouse.ingest import queries as ingest
 from tillhouse.ingest.bronze import load_bronze
 from tillhouse.ingest.preflight import file_shapes
@@ -22,7 +26,7 @@ from tillhouse.quality import queries as quality
 from tillhouse.sales import queries as sales
 from tillhouse.session import start_session
 from tillhouse.sources import csv_source, files, scratch
-from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.lakehouse import BRONZE, Lakehouse
 from tillhouse.sources.tables import SchemaChangedError, Table
 from tillhouse.streaming import daily_close, live_totals, loads, return_alerts
 from tillhouse.streaming.runtime import Pace, await_all
@@ -94,9 +98,18 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.write_extracts(_lake(spark, args))
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery's new lines to a Bronze table that --history has started."""
+    bronze = _lake(spark, args).table(BRONZE)
+    delivery = Table(spark, args.delivery).read()
+    if args.history:
+        start_bronze(bronze, Table(spark, args.history, args.format).read())
+    merge_delivery(bronze, delivery)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or store the result of a query over a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    result = QUERIES[args.name](spark, args.data_dir, **dict(args.set))
     if args.out:
         Table(spark, args.out, args.format).replace(result)
     else:
@@ -109,6 +122,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(STREAMS[args.name](_lake(spark, args), args.source, pace))
 
 
+def _keyword_argument(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON, an ISO date or else plain text."""
+    name, _, value = text.partition("=")
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -135,7 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     add(stage, "root", names=list(STAGES))
     add(resume, "root")
     add(export, "root")
-    add(query, "data_dir", names=sorted(QUERIES)).add_argument("--out", help="table to write")
+    add(merge, "delivery", "root").add_argument("--history", help="typed lines to start from")
+    query_options = add(query, "data_dir", names=sorted(QUERIES))
+    query_options.add_argument("--out", help="table to write the result to")
+    query_options.add_argument(
+        "--set", type=_keyword_argument, action="append", default=[], metavar="NAME=VALUE"
+    )
     stream_options = add(stream, "source", "root", names=list(STREAMS))
     stream_options.add_argument("--interval", help="time between batches, such as '1 minute'")
     stream_options.add_argument("--files-per-batch", type=int, default=Pace().files_per_batch)
@@ -159,6 +186,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _execute(spark: SparkSession, args: argparse.Namespace) -> int:
     try:
         return args.command(spark, args) or 0
-    except (files.SourceMissingError, files.ForeignFilesError, SchemaChangedError) as error:
+    except (files.SourceMissingError, files.UnsafeOverwriteError, SchemaChangedError) as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1

@@ -9,7 +9,7 @@ from tillhouse.incremental.deliveries import unseen_lines
 from tillhouse.quality.row_counts import reconcile_counts
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import SchemaChangedError, Table
 
 
 def start_bronze(bronze: Table, history: DataFrame) -> None:
@@ -24,6 +24,8 @@ def merge_delivery(bronze: Table, delivery: DataFrame) -> int:
     merged again.
     """
     stored = bronze.read()
+    if "line_id" not in stored.columns:
+        raise SchemaChangedError(f"{bronze.path} keeps no line ids; start it from a history first")
     rows_before = stored.count()
     lines = delivery.select("line_id", *LINE_COLUMNS)
     new_lines = materialize(unseen_lines(lines, stored), "new-lines")

@@ -6,7 +6,7 @@ that remain. Customers are never set against the whole catalogue.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import wall_clock
@@ -37,18 +37,24 @@ def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> Data
         history.groupBy(*HOLDING).agg(F.count_distinct("invoice").alias("times")), "bought-codes"
     )
 
-    def best_unbought(offers: DataFrame) -> DataFrame:
-        unbought = offers.join(bought, list(HOLDING), "left_anti")
+    def best_unbought(offers: DataFrame, score: Column) -> DataFrame:
+        unbought = (
+            offers.unionByName(bought, allowMissingColumns=True)
+            .groupBy(*HOLDING)
+            .agg(score.alias("score"), F.count("times").alias("times"))
+            .where(F.col("times") == 0)
+            .drop("times")
+        )
         return top_per_group(unbought, ["customer_id"], k, [F.desc("score"), "stock_code"])
 
-    votes = (
-        bought.join(materialize(_rules(history), "rules"), "stock_code")
-        .groupBy("customer_id", F.col("suggests").alias("stock_code"))
-        .agg(F.sum(F.col("times") * F.col("strength")).alias("score"))
+    votes = bought.join(materialize(_rules(history), "rules"), "stock_code").select(
+        "customer_id",
+        F.col("suggests").alias("stock_code"),
+        (F.col("times") * F.col("strength")).alias("score"),
     )
-    chosen = materialize(best_unbought(votes).drop("place"), "chosen-codes")
+    chosen = materialize(best_unbought(votes, F.sum("score")).drop("place"), "chosen-codes")
     offers = chosen.unionByName(_best_sellers(bought, chosen, k))
-    return best_unbought(offers.groupBy(*HOLDING).agg(F.max("score").alias("score"))).drop("score")
+    return best_unbought(offers, F.max("score")).drop("score")
 
 
 def _rules(history: DataFrame) -> DataFrame:

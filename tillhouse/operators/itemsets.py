@@ -9,29 +9,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.sources.scratch import materialize
 
 
-def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
+def frequent_sets(baskets: Baskets) -> DataFrame:
     """Every sorted array of two or more ``items`` whose ``count`` of baskets reaches the minimum.
 
-    ``members`` is a stored table of distinct rows of ``basket`` and frequent ``item``. There are at
-    most ``rows / min_count`` frequent items, which bounds every array here as long as the minimum
-    is a share of all baskets. The work is least when rare items sort first.
+    There are at most ``lines / min_count`` items. As long as the minimum is a share of all baskets,
+    that does not grow with the data, and it bounds every array here.
     """
-    pairs = frequent_pairs(members, min_count).select(F.array("a", "b").alias("items"), "count")
+    pairs = frequent_pairs(baskets).select(F.array("a", "b").alias("items"), "count")
     levels = [materialize(pairs, "frequent-sets")]
-    baskets = (
-        members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .select(F.slice("rest", 1, 0).alias("items"), "rest")
-    )
-    occurrences = _grow(_narrow(_grow(baskets), _extensions(levels[0])))
+    large = baskets.large_members().groupBy("basket").agg(F.sort_array(F.collect_list("item")))
+    nothing_found = [F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest")]
+    singles = _grow(baskets.small().union(large).select(*nothing_found))
+    occurrences = _grow(_narrow(singles, materialize(_extensions(levels[0]), "candidates")))
     while not (candidates := materialize(_candidates(levels[-1]), "candidates")).isEmpty():
         occurrences = _grow(materialize(_narrow(occurrences, candidates), "occurrences"))
-        counted = occurrences.groupBy("items").count()
-        levels.append(materialize(counted.where(F.col("count") >= min_count), "frequent-sets"))
+        frequent = occurrences.groupBy("items").count().where(F.col("count") >= baskets.min_count)
+        levels.append(materialize(frequent, "frequent-sets"))
     return reduce(DataFrame.unionByName, levels)
 
 

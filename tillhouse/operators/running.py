@@ -38,11 +38,10 @@ def with_running(
     # Range bounds are sampled, so the ranges are written down once before they are read twice.
     pieces = materialize(
         rows.repartitionByRange(*groups, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *groups)})
-        .withColumns({**sums, **maxima})
-        .withColumns(run_over(Window.partitionBy(*_PIECE).orderBy(*order))),
+        .withColumns({"_range": F.spark_partition_id(), **sums, **maxima})
+        .withColumns(run_over(Window.partitionBy(*groups, "_range").orderBy(*order))),
         "running",
-    )
+    ).withColumn("_group", F.struct(F.lit(0), *groups))
 
     # Two marks per range: its first group without values, then its last row with them.
     last_row = F.max_by(F.struct("_group", *aggregates), F.struct("_group", *order))
@@ -72,7 +71,7 @@ def with_running(
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group's non-null values: the middle one, or the mean of the two.
+    """Each group's ``lowest``, ``median`` (middle, or mean of the middle two) and ``highest``.
 
     Spark's own ``median`` holds a group's distinct values in the memory of one task, and computes
     in doubles. This counts equal values first, and keeps decimals exact.
@@ -86,5 +85,9 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     return (
         join_null_safe(running, sizes, groups)
         .groupBy(*groups)
-        .agg(((lower + upper) / 2).alias("median"))
+        .agg(
+            F.min(value).alias("lowest"),
+            ((lower + upper) / 2).alias("median"),
+            F.max(value).alias("highest"),
+        )
     )

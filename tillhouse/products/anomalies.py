@@ -1,6 +1,6 @@
 """Lines and codes that distort the product ranks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
@@ -22,13 +22,20 @@ MIN_LINES_FOR_BEHAVIOUR = 10
 
 
 def price_outliers(goods: DataFrame, factor: int = 10) -> DataFrame:
-    """The paid sale lines priced ``factor`` times above or below their code's median, or more."""
-    sales = goods.where(is_sale() & (F.col("price") > 0))
-    medians = materialize(exact_medians(sales, ["stock_code"], "price"), "median-prices")
-    price, median = F.col("price"), F.col("median")
+    """The paid sale lines priced ``factor`` times above or below their code's median, or more.
+
+    Only the few codes whose price range reaches that far are joined back to the lines.
+    """
+    sales, median = goods.where(is_sale() & (F.col("price") > 0)), F.col("median")
+
+    def is_far(price: str) -> Column:
+        return (F.col(price) >= median * factor) | (F.col(price) * factor <= median)
+
+    medians = exact_medians(sales, ["stock_code"], "price")
+    suspects = materialize(medians.where(is_far("lowest") | is_far("highest")), "suspect-codes")
     return (
-        sales.join(medians, "stock_code")
-        .where((price >= median * factor) | (price * factor <= median))
+        sales.join(suspects, "stock_code")
+        .where(is_far("price"))
         .withColumn("median_price", median.cast("double"))
         .select("invoice", "stock_code", "invoice_date", "quantity", "price", "median_price")
     )

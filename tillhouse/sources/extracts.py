@@ -51,7 +51,7 @@ def write_extract(
     written in parallel, as numbered files that continue one another. Without an order, every task
     writes its own file and nothing is shuffled.
     """
-    files.require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(path, rows)
     extract = Extract(rows.sparkSession, path, rows.schema, rows.count())
     if order:
         file_count = max(1, math.ceil(extract.row_count / rows_per_file))

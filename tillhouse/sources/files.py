@@ -1,15 +1,17 @@
 """Small metadata operations on whichever file system Spark resolves a path to."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SourceMissingError(FileNotFoundError):
     """An input that a job needs does not exist."""
 
 
-class ForeignFilesError(FileExistsError):
-    """An output path holds files that Spark did not write."""
+class UnsafeOverwriteError(FileExistsError):
+    """An output path holds files that an overwrite must not remove."""
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,11 +42,25 @@ def require_source(spark: SparkSession, path: str) -> None:
         raise SourceMissingError(f"The source {path} does not exist or holds no files")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is free or holds only Spark output, so a typo cannot wipe a folder."""
-    for name in visible_names(spark, path):
+def require_replaceable(path: str, rows: DataFrame) -> None:
+    """Fail unless ``path`` is free, or holds only Spark output that ``rows`` do not come from.
+
+    Spark clears a folder before it writes, so a mistyped path would otherwise lose data.
+    """
+    names = visible_names(rows.sparkSession, path)
+    for name in names:
         if not name.startswith("part-") and "=" not in name:
-            raise ForeignFilesError(f"Refusing to overwrite {path}: Spark did not write {name}")
+            raise UnsafeOverwriteError(f"Refusing to overwrite {path}: Spark did not write {name}")
+    if names:
+        system, location = locate(rows.sparkSession, path)
+        folder = system.makeQualified(location).toString()
+        if any(_plain(file).startswith(f"{folder}/") for file in rows.inputFiles()):
+            raise UnsafeOverwriteError(f"Refusing to overwrite {path} with rows read from it")
+
+
+def _plain(uri: str) -> str:
+    """A file's URI as Hadoop prints its path."""
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:

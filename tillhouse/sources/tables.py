@@ -54,11 +54,11 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. A changed schema is refused, and leaves the table as it was."""
         self._require_same_schema(rows)
-        self._writer(rows).mode("overwrite").save(self.path)
+        self._overwriter(rows).save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
-        self._writer(rows).mode("overwrite").option("overwriteSchema", True).save(self.path)
+        self._overwriter(rows).option("overwriteSchema", True).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A changed schema is refused."""
@@ -66,10 +66,13 @@ class Table:
         self._writer(rows).mode("append").save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        files.require_replaceable(self.spark, self.path)
-        writer = rows.write.format(self.format).option("partitionOverwriteMode", "static")
+        writer = rows.write.format(self.format)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        files.require_replaceable(self.path, rows)
+        return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+
     def _require_same_schema(self, rows: DataFrame) -> None:
         stored = self._stored_schema()
         if stored is not None and (differences := schema_differences(stored, rows.schema)):
