@@ -85,14 +85,14 @@ def test_missing_inputs_fail_clearly(spark, tmp_path):
 
 
 def test_an_extract_is_one_sorted_file_in_the_usual_dialect(spark, tmp_path):
-    values = [(2, 'FRAME 7" WIDE, RED', 16382583.9), (1, " £5 CARD ", 0.0001), (3, None, None)]
+    values = [(2, 'FRAME 7" WIDE, RED', 12345678.9), (1, " £5 CARD ", 0.0001), (3, None, None)]
     table = frame(spark, values, "id int, name string, amount double").repartition(3)
     write_extract(table, str(tmp_path), ["id"])
     (file,) = tmp_path.glob("*.csv")
     assert file.read_text(encoding="utf-8").splitlines() == [
         "id,name,amount",
         "1, £5 CARD ,0.0001",
-        '2,"FRAME 7"" WIDE, RED",16382583.9',
+        '2,"FRAME 7"" WIDE, RED",12345678.9',
         "3,,",
     ]
 
@@ -121,7 +121,7 @@ def test_physical_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path
 
 
 def test_types_can_be_inferred_under_the_header_names(spark, tmp_path):
-    record = '1001,10A,"£5 FRAME 7"" WIDE, RED",2,2023-01-05 09:00:00,2.5,13085.0,UK'
+    record = '1001,10A,"£5 FRAME 7"" WIDE, RED",2,2023-01-05 09:00:00,2.5,123.0,UK'
     lines = [text.encode("latin-1") for text in (csv_source.HEADER, record)]
     inferred = csv_source.read_inferred(spark, odd_data.write_source(tmp_path, {"a.csv": lines}))
     assert dict(inferred.dtypes)["Customer ID"] == "double"

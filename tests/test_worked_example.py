@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from tests.support import frame, line, rows_of
+from tillhouse.customers.history import segment_migration
 from tillhouse.customers.rfm import customer_rfm
 from tillhouse.customers.segments import SegmentRule, segment_name
 from tillhouse.customers.silver import silver_customer
@@ -89,6 +90,15 @@ def test_anchor_date_and_segment_rules_are_parameters(lines):
     ]
 
 
+@pytest.mark.parametrize("year", [2009, 2011])
+def test_nobody_moves_if_all_purchases_lie_on_one_side_of_the_earlier_date(lines, year):
+    moves = segment_migration(silver_customer(lines), since=date(year, 1, 1))
+    assert rows_of(moves) == [
+        (segment if year == 2011 else "Not Scored", segment, customers)
+        for segment, customers in [("At Risk", 1), ("New Customers", 1), ("Others", 3)]
+    ]
+
+
 def test_the_standard_rules_split_all_score_triples(spark):
     triples = frame(spark, product(range(1, 6), repeat=3), "r_score int, f_score int, m_score int")
     assert Counter(name for (name,) in triples.select(segment_name()).collect()) == {

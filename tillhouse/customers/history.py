@@ -64,15 +64,12 @@ def segment_migration(
     then, now = 0, 1
     first_snapshot = F.when(F.col("invoice_date") < wall_clock(since), then).otherwise(now)
     scored = with_scores(totals_by_snapshot(purchases, first_snapshot), rules, "snapshot")
-
-    def segment_at(snapshot: int) -> Column:
-        return F.max(F.when(F.col("snapshot") == snapshot, F.col("segment")))
-
+    segment_then = F.max(F.when(F.col("snapshot") == then, F.col("segment")))
     return (
         scored.groupBy("customer_id")
         .agg(
-            F.coalesce(segment_at(then), F.lit(NOT_SCORED)).alias("from_segment"),
-            segment_at(now).alias("to_segment"),
+            F.coalesce(segment_then, F.lit(NOT_SCORED)).alias("from_segment"),
+            F.max_by("segment", "snapshot").alias("to_segment"),
         )
         .groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))
