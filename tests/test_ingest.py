@@ -5,14 +5,14 @@ import logging
 import pytest
 
 from tests import odd_data
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, frame, line, rows_of, run_sql
 from tillhouse.customers.silver import store_silver_customer
-from tillhouse.ingest.bronze import load_bronze, type_lines
+from tillhouse.ingest.bronze import conform_lines, load_bronze, type_lines
 from tillhouse.ingest.preflight import file_shapes
 from tillhouse.ingest.quarantine import quarantine_records
 from tillhouse.quality.row_counts import RowCountError, reconcile_counts
 from tillhouse.schemas import SOURCE_LINES
-from tillhouse.sources import inputs
+from tillhouse.sources import csv_source, inputs
 from tillhouse.sources.lakehouse import ACCEPTED_RECORDS, BRONZE
 from tillhouse.sources.tables import SchemaChangedError
 
@@ -36,6 +36,15 @@ def test_bronze_with_another_schema_is_not_replaced(spark, lake, source):
     assert lake.read(BRONZE).count() == 3
 
 
+def test_lines_with_an_inferred_schema_can_be_adopted(spark, tmp_path):
+    records = [f"1001,10001,MUG,{n},2023-07-05 09:00:00,2.55,5000000000.0,Northland" for n in "1?"]
+    lines = [text.encode() for text in (csv_source.HEADER, *records)]
+    inferred = csv_source.read_inferred(spark, odd_data.write_source(tmp_path, {"a.csv": lines}))
+    shared = {"invoice_date": "2023-07-05 09:00", "price": "2.55", "customer_id": 5_000_000_000}
+    expected = [line(quantity=quantity, **shared) for quantity in (1, None)]
+    assert_same(conform_lines(inferred), frame(spark, expected).toArrow())
+
+
 def test_differing_counts_warn_or_fail(caplog):
     with caplog.at_level(logging.WARNING):
         assert reconcile_counts("Load", 5, 5).match and not caplog.records

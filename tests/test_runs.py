@@ -3,11 +3,13 @@
 import csv
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests import odd_data
 from tests.support import assert_same, frame, line, rows_of, run_sql
 from tillhouse.plans import progress, runs
+from tillhouse.plans.dashboards import publish_dashboards
 from tillhouse.plans.stages import STAGES
 from tillhouse.sources import inputs, lakehouse
 from tillhouse.sources.files import SourceMissingError
@@ -54,6 +56,15 @@ def test_a_full_run_replaces_every_table_and_extract(spark, lake, source, odd_di
         assert figures["export", dataset.name] == (len(records), total)
 
 
+def test_dashboard_tiles_from_stored_tables_equal_the_queries_on_lines(spark, lake, odd_dir):
+    lake.write(lakehouse.BRONZE, inputs.invoice_lines(spark, odd_dir))
+    runs.build_tables(lake)
+    for name, extract in publish_dashboards(lake).items():
+        expected = run_sql(f"FROM ${{{name}}}", odd_dir)
+        as_csv = [{k: None if v == "" else v for k, v in r.items()} for r in expected.to_pylist()]
+        assert_same(extract.read(), pa.Table.from_pylist(as_csv, expected.schema))
+
+
 def test_a_missing_source_fails_before_any_write(spark, lake, tmp_path):
     with pytest.raises(SourceMissingError):
         runs.full_run(spark, str(tmp_path / "nothing"), lake.root)

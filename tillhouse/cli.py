@@ -15,11 +15,12 @@ from tillhouse.customers import queries as customers
 from tillhouse.incremental import queries as incremental
 from tillhouse.incremental.bronze import merge_delivery, start_bronze
 from tillhouse.ingest import queries as ingest
-from tillhouse.ingest.bronze import load_bronze
+from tillhouse.ingest.bronze import conform_lines, load_bronze
 from tillhouse.ingest.preflight import file_shapes
 from tillhouse.ingest.quarantine import quarantine_records
 from tillhouse.models import queries as models
 from tillhouse.plans import progress, runs
+from tillhouse.plans.dashboards import publish_dashboards
 from tillhouse.plans.stages import STAGES
 from tillhouse.products import queries as products
 from tillhouse.quality import queries as quality
@@ -98,12 +99,17 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.write_extracts(_lake(spark, args))
 
 
+def dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the data of every dashboard tile as CSV, from the stored tables."""
+    publish_dashboards(_lake(spark, args))
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery's new lines to a Bronze table that --history has started."""
     bronze = _lake(spark, args).table(BRONZE)
     delivery = Table(spark, args.delivery).read()
     if args.history:
-        start_bronze(bronze, Table(spark, args.history, args.format).read())
+        start_bronze(bronze, conform_lines(Table(spark, args.history, args.format).read()))
     merge_delivery(bronze, delivery)
 
 
@@ -157,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     add(stage, "root", names=list(STAGES))
     add(resume, "root")
     add(export, "root")
-    add(merge, "delivery", "root").add_argument("--history", help="typed lines to start from")
+    add(dashboards, "root")
+    add(merge, "delivery", "root").add_argument("--history", help="table of lines to start from")
     query_options = add(query, "data_dir", names=sorted(QUERIES))
     query_options.add_argument("--out", help="table to write the result to")
     query_options.add_argument(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import typed_line_columns
 from tillhouse.quality.row_counts import RowCounts, reconcile_counts
+from tillhouse.schemas import INVOICE_LINES, LINE_COLUMNS
 from tillhouse.sources import csv_source
 from tillhouse.sources.lakehouse import BRONZE, Lakehouse
 
@@ -14,6 +15,19 @@ def type_lines(text_lines: DataFrame, extra_date_format: str | None = None) -> D
     return text_lines.withColumns(typed_line_columns(extra_date_format))
 
 
+def conform_lines(lines: DataFrame) -> DataFrame:
+    """Bring eight columns of any names and types into the Bronze form, by position.
+
+    This adopts a table whose schema was inferred from the source, where ids and prices are doubles
+    and any column with a dirty value is still text.
+    """
+    named = lines.toDF(*LINE_COLUMNS)
+    kinds = dict(named.dtypes)
+    parsed = {name: cast for name, cast in typed_line_columns().items() if kinds[name] == "string"}
+    declared = (F.col(field.name).try_cast(field.dataType) for field in INVOICE_LINES)
+    return named.withColumns(parsed).select(*declared)
+
+
 def load_bronze(lake: Lakehouse, source: str, extra_date_format: str | None = None) -> RowCounts:
     """Overwrite Bronze with every record of the CSV ``source``, and reconcile the row counts.
 

@@ -15,6 +15,7 @@ from tillhouse.operators.top import top_per_group
 from tillhouse.products.baskets import product_pairs
 from tillhouse.products.returns import HOLDING
 from tillhouse.products.silver import is_sale
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
 # A pair is a rule when B is in this share of A's baskets, and this many times likelier there.
@@ -33,8 +34,10 @@ def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> Data
     history = goods.where(
         is_sale() & F.isnotnull("customer_id") & (F.col("invoice_date") < wall_clock(cutoff))
     )
-    bought = materialize(
-        history.groupBy(*HOLDING).agg(F.count_distinct("invoice").alias("times")), "bought-codes"
+    habits = history.groupBy(*HOLDING).agg(F.count_distinct("invoice").alias("times"))
+    bought, rules = run_together(
+        goods.sparkSession,
+        [lambda: materialize(habits, "bought"), lambda: materialize(_rules(history), "rules")],
     )
 
     def best_unbought(offers: DataFrame, score: Column) -> DataFrame:
@@ -47,7 +50,7 @@ def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> Data
         )
         return top_per_group(unbought, ["customer_id"], k, [F.desc("score"), "stock_code"])
 
-    votes = bought.join(materialize(_rules(history), "rules"), "stock_code").select(
+    votes = bought.join(rules, "stock_code").select(
         "customer_id",
         F.col("suggests").alias("stock_code"),
         (F.col("times") * F.col("strength")).alias("score"),

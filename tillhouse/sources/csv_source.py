@@ -1,11 +1,11 @@
 """The source: Latin-1 CSV files with a header line and one invoice line per physical line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import INVOICE_TEXT
 from tillhouse.sources import files
-from tillhouse.sources.file_order import number_in_file_order, scanned_file_name
+from tillhouse.sources.scratch import materialize
 
 # The encoding and the usual header line of the source files.
 ENCODING = "ISO-8859-1"
@@ -38,14 +38,38 @@ def read_inferred(spark: SparkSession, source: str, encoding: str = ENCODING) ->
 
 
 def read_physical_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every line of every file, undecoded, as ``file_name``, ``line_no`` and ``line_bytes``."""
+    """Every line of every file, undecoded, as ``file_name``, ``line_no`` and ``line_bytes``.
+
+    A large file is read in many splits. Rows get consecutive ids as they are read, and a shift per
+    split turns those into line numbers, so no line is sorted and no file passes through one task.
+    """
     files.require_source(spark, source)
-    lines = number_in_file_order(spark.read.text(source, recursiveFileLookup=True), "line_no")
-    return lines.select("file_name", "line_no", F.col("value").cast("binary").alias("line_bytes"))
+    lines = materialize(
+        spark.read.text(source, recursiveFileLookup=True).select(
+            _file_name(),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").cast("binary").alias("line_bytes"),
+        ),
+        "source-lines",
+    )
+    split = ["file_path", "file_block_start"]
+    last_line = F.sum(F.count("*")).over(Window.partitionBy(split[0]).orderBy(split[1]))
+    shifts = lines.groupBy(*split).agg((last_line - F.max("id")).alias("shift"))
+    return lines.join(materialize(shifts, "split-shifts"), split).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_bytes"
+    )
 
 
 def stream_as_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """As :func:`read_as_text`, for files as they land, with each record's ``file_name``."""
     reader = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
     records = reader.csv(folder, INVOICE_TEXT, encoding=ENCODING)
-    return records.select(scanned_file_name().alias("file_name"), "*")
+    return records.select(_file_name(), "*")
+
+
+def _file_name() -> Column:
+    """The name of the file that a row was read from, without Spark's percent-encoding."""
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

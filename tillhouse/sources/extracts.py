@@ -1,15 +1,16 @@
 """CSV extracts for BI tools: UTF-8, a header, doubled inner quotes and empty fields for nulls."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tillhouse.sources import files
-from tillhouse.sources.file_order import number_in_file_order
 
 # The most rows that one task writes into one file: a few hundred megabytes.
 ROWS_PER_FILE = 5_000_000
@@ -35,8 +36,18 @@ class Extract:
         return self.spark.read.options(**_DIALECT).csv(self.path, self.schema, multiLine=True)
 
     def read_in_order(self) -> DataFrame:
-        """As :meth:`read`, with ``row_no``: each row's position in the extract, from 1."""
-        return number_in_file_order(self.read(), "row_no", across_files=True).drop("file_name")
+        """As :meth:`read`, with ``row_no``: each row's position in the extract, from 1.
+
+        Rows are numbered file by file, so only one count per file is gathered.
+        """
+        rows = self.read().withColumns(
+            {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
+        )
+        file_sizes = dict(sorted(rows.groupBy("_file").count().collect()))
+        starts = dict(zip(file_sizes, accumulate(file_sizes.values(), initial=0)))
+        start = F.from_json(F.lit(json.dumps(starts)), "map<string, bigint>")[F.col("_file")]
+        within_file = F.row_number().over(Window.partitionBy("_file").orderBy("_id"))
+        return rows.select((start + within_file).alias("row_no"), *self.schema.names)
 
 
 def write_extract(
