@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows_of, settings
 from tillhouse.cli import QUERIES
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import fits_broadcast, join_lookup, join_null_safe
 
 
 @pytest.mark.parametrize(
@@ -51,3 +51,19 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, as_on_a_cluster,
         result = joined.groupBy("key").max()
         result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_identical_lines_are_spread_when_a_lookup_is_not_broadcast(spark, as_on_a_cluster, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 9, F.col("id")).alias("key")
+    lines = spark.range(0, 30_000, 1, 16).select(key)
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    joined = join_lookup(lines, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(lines.join(lookup, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
+    assert tasks.distinct().count() > 1
+
+
+def test_a_lookup_is_broadcast_by_its_uncompressed_size(spark):
+    assert fits_broadcast(spark.range(10_000))
+    assert not fits_broadcast(spark.range(10_000).select(F.repeat(F.lit("x"), 10_000)))

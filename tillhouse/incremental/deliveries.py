@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import absent_from
+from tillhouse.operators.joins import absent_from, fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 # Invoice numbers that differ only in this many last characters form a block.
 _BLOCK_DIGITS = 4
 
-# The most hashed blocks that are broadcast: some tens of megabytes.
-_MOST_BLOCKS = 1_000_000
-
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per ``line_id`` of the delivery that ``stored`` does not hold yet.
@@ -35,7 +32,7 @@ def unseen_invoices(lines: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     invoiced = lines.where(F.col("invoice").isNotNull())
     block = F.xxhash64(F.left("invoice", F.length("invoice") - _BLOCK_DIGITS))
     blocks = materialize(invoiced.select(block.alias("block")).distinct(), "invoice-blocks")
-    if blocks.count() <= _MOST_BLOCKS:
+    if fits_broadcast(blocks):
         stored = stored.join(F.broadcast(blocks), block == F.col("block"), "left_semi")
     identity = [*keys, "invoice"]
     return absent_from(invoiced.select(*identity).distinct(), stored, identity)

@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
+# The largest lookup that is broadcast, as an estimate of its uncompressed bytes.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_FIELD = 16
+
+# The share of lines that is counted to find the hot keys. It affects only how work is spread.
+_HOT_KEY_SAMPLE = 0.01
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,3 +37,44 @@ def absent_from(delivery: DataFrame, history: DataFrame, keys: Sequence[str]) ->
     """
     known = join_null_safe(history.select(*keys), delivery.select(*keys), keys, "left_semi")
     return join_null_safe(delivery, known, keys, "left_anti")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of plain columns is small enough, and the session allows it."""
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.octet_length(F.concat_ws("", "*")) + _BYTES_PER_FIELD * len(stored.columns)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def join_lookup(
+    lines: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join lines that could not be aggregated first to a stored table: inner, left or semi.
+
+    A lookup that is measured to be small is broadcast. Otherwise the hot keys are salted, because
+    adaptive execution goes by compressed bytes and so overlooks a mass of identical lines. Pass
+    ``key_counts`` if the ``count`` of lines per key is known already.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return lines.join(F.broadcast(lookup), keys, how)
+
+    if key_counts is None:
+        sample = lines.select(keys).sample(_HOT_KEY_SAMPLE, seed=0)
+        key_counts = materialize(sample.groupBy(keys).count(), "key-counts")
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / key_counts.agg(F.sum("count")).scalar()
+    needs = key_counts.select(*keys, F.ceil(share * partitions).alias("_salts"))
+
+    # Fewer keys than there are partitions can each fill more than one, which bounds the broadcast.
+    hot = F.broadcast(materialize(needs.where(F.col("_salts") > 1), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = lines.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_salts")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.money import money_as_double, ratio, sum_or_zero
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.running import exact_medians
 from tillhouse.products.catalogue import most_used_name
 from tillhouse.products.silver import is_sale, units
@@ -34,7 +35,7 @@ def price_outliers(goods: DataFrame, factor: int = 10) -> DataFrame:
     medians = exact_medians(sales, ["stock_code"], "price")
     suspects = materialize(medians.where(is_far("lowest") | is_far("highest")), "suspect-codes")
     return (
-        sales.join(suspects, "stock_code")
+        join_lookup(sales, suspects.select("stock_code", median), ["stock_code"])
         .where(is_far("price"))
         .withColumn("median_price", median.cast("double"))
         .select("invoice", "stock_code", "invoice_date", "quantity", "price", "median_price")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.running import with_running
 from tillhouse.products.silver import is_sale, units
 from tillhouse.sources.scratch import materialize
@@ -30,7 +30,7 @@ def _timelines(goods: DataFrame) -> DataFrame:
     movements = customer_movements(goods)
     returned = materialize(movements.where("is_cancelled").select(*HOLDING).distinct(), "returned")
     return (
-        join_null_safe(movements, returned, HOLDING, "left_semi")
+        join_lookup(movements, returned, HOLDING, "left_semi")
         .groupBy(*HOLDING, *_TIME_ORDER)
         .agg(sum_or_zero(units()).alias("units"))
     )
