@@ -1,7 +1,5 @@
 """Finding what is new in a delivery, without shuffling all that was stored before it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +21,15 @@ def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     return absent_from(delivery.dropDuplicates(["line_id"]), comparable, ["line_id"])
 
 
-def unseen_invoices(lines: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct pairs of ``keys`` and non-null invoice in ``lines`` that ``stored`` lacks.
+def unseen_invoices(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct delivered rows of some keys and a non-null ``invoice`` that ``stored`` lacks.
 
     Invoices are numbered in sequence, so even a delivery too large to broadcast falls into few
     blocks of numbers. Stored rows of other blocks are then dropped before the exact comparison.
     """
-    invoiced = lines.where(F.col("invoice").isNotNull())
+    invoiced = delivered.where(F.col("invoice").isNotNull())
     block = F.xxhash64(F.left("invoice", F.length("invoice") - _BLOCK_DIGITS))
     blocks = materialize(invoiced.select(block.alias("block")).distinct(), "invoice-blocks")
     if fits_broadcast(blocks):
         stored = stored.join(F.broadcast(blocks), block == F.col("block"), "left_semi")
-    identity = [*keys, "invoice"]
-    return absent_from(invoiced.select(*identity).distinct(), stored, identity)
+    return absent_from(invoiced.distinct(), stored, delivered.columns)

@@ -1,11 +1,11 @@
 """Stored totals that deliveries update exactly as a full rebuild would.
 
-Sums merge by addition, but a count of distinct invoices does not. A ledger therefore remembers
-which line ids and which invoices of each key have been counted. A delivery only looks its own ids
+Sums merge by addition, but a count of distinct invoices does not. Two ledgers therefore remember
+which lines, and which invoices of each key, have been counted. A delivery only looks its own ids
 and invoices up there, and only the keys that it touches are written.
 """
 
-from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,66 +13,76 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.incremental.deliveries import unseen_invoices, unseen_lines
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.stacking import stack
 from tillhouse.operators.totals import InvoiceTotals
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lakehouse import Lakehouse
 
 
+class _Ledger(NamedTuple):
+    """What each batch has counted, in one folder per batch from ``first_batch`` on."""
+
+    path: str
+    first_batch: int
+
+    def record(self, entries: DataFrame, batch: int) -> DataFrame:
+        """Store the entries of a batch, replacing those of a failed attempt, and read them back."""
+        entries.write.mode("overwrite").parquet(f"{self.path}/{batch}")
+        return self._read(range(batch, batch + 1), like=entries)
+
+    def before(self, batch: int, like: DataFrame) -> DataFrame:
+        """The entries of all earlier batches, in the columns of ``like``."""
+        return self._read(range(self.first_batch, batch), like)
+
+    def _read(self, batches: range, like: DataFrame) -> DataFrame:
+        if not batches:
+            return like.where(F.lit(False))
+        folders = (f"{self.path}/{batch}" for batch in batches)
+        return like.sparkSession.read.schema(like.schema).parquet(*folders)
+
+
 class StoredTotals:
     """The Gold table ``name`` of a lakehouse, holding exact ``totals`` of all lines so far.
 
-    A batch takes effect when its totals are stored, after its part of the ledger. If a refresh
-    stops before that, the next one takes the same batch number and writes both anew.
+    A batch takes effect when its totals are stored, after its ledger entries. If a refresh stops
+    before that, the next one takes the same batch number and writes them all anew.
     """
 
     def __init__(self, lake: Lakehouse, name: str, totals: InvoiceTotals) -> None:
         self.table = KeyedTable(lake.spark, lake.path("gold", name), totals.keys)
         self._totals = totals
-        self._ledger = lake.path("_ledgers", name)
+        self._invoices = _Ledger(lake.path("_ledgers", name, "invoices"), first_batch=0)
+        self._lines = _Ledger(lake.path("_ledgers", name, "lines"), first_batch=1)
 
     def load(self, history: DataFrame) -> None:
         """Store the totals of the first load, given as Silver rows."""
         if self.table.next_batch() > 0:
             raise FileExistsError(f"{self.table.path} has already been loaded")
-        totals = self._totals
-        invoices = totals.facts(history).groupBy(*totals.keys, "invoice")
-        no_id = F.lit(None).cast("bigint").alias("line_id")
-        entries = self._record(invoices.agg(*totals.merged_measures(), no_id), batch=0)
-        counted = entries.withColumn(totals.invoice_count, F.isnotnull("invoice").cast("bigint"))
-        self._store([counted], batch=0)
+        invoices = self._invoices.record(self._totals.per_invoice(history), batch=0)
+        self._store(0, invoices)
 
     def refresh(self, delivery: DataFrame) -> bool:
         """Add a delivery of Silver rows with ``line_id``; False if it held nothing new."""
         totals, batch, current = self._totals, self.table.next_batch(), self.table.read()
-        ledger = self.table.spark.read.parquet(*map(self._ledger_folder, range(batch)))
-        entries = self._record(unseen_lines(self._entries(totals.facts(delivery)), ledger), batch)
-        if entries.isEmpty():
+        facts = totals.facts(delivery).select("line_id", *totals.keys, "invoice", *totals.measures)
+        seen_lines = self._lines.before(batch, like=facts.select("line_id"))
+        lines = self._lines.record(unseen_lines(facts, seen_lines), batch)
+        if lines.isEmpty():
             return False
-        touched = entries.select(*totals.keys).distinct()
-        new_invoices = unseen_invoices(entries, ledger, totals.keys)
-        parts = [
-            join_null_safe(current, touched, totals.keys, "left_semi"),
-            entries,
-            new_invoices.withColumn(totals.invoice_count, F.lit(1)),
-        ]
-        self._store(parts, batch)
-        return True
-
-    def _ledger_folder(self, batch: int) -> str:
-        return f"{self._ledger}/{batch:010d}"
 
-    def _entries(self, facts: DataFrame) -> DataFrame:
-        return facts.select("line_id", *self._totals.keys, "invoice", *self._totals.measures)
-
-    def _record(self, facts: DataFrame, batch: int) -> DataFrame:
-        entries = self._entries(facts)
-        entries.write.mode("overwrite").parquet(self._ledger_folder(batch))
-        return self.table.spark.read.schema(entries.schema).parquet(self._ledger_folder(batch))
+        delivered = lines.select(*totals.keys, "invoice")
+        seen_invoices = self._invoices.before(batch, like=delivered)
+        invoices = self._invoices.record(unseen_invoices(delivered, seen_invoices), batch)
+        touched = lines.select(*totals.keys).distinct()
+        so_far = join_null_safe(current, touched, totals.keys, "left_semi")
+        self._store(batch, invoices, lines, so_far)
+        return True
 
-    def _store(self, parts: list[DataFrame], batch: int) -> None:
-        """Upsert the totals of all parts, each of which has some of the measures and counts."""
+    def _store(self, batch: int, new_invoices: DataFrame, *more_parts: DataFrame) -> None:
+        """Upsert the totals of all parts. A measure that a part lacks adds nothing."""
         totals = self._totals
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        counted = new_invoices.withColumn(totals.invoice_count, F.isnotnull("invoice").cast("int"))
+        parts = stack([counted, *more_parts])
         invoices = sum_or_zero(totals.invoice_count).alias(totals.invoice_count)
-        merged = rows.groupBy(*totals.keys).agg(*totals.merged_measures(), invoices)
+        merged = parts.groupBy(*totals.keys).agg(*totals.merged_measures(), invoices)
         self.table.upsert(merged, batch)

@@ -4,13 +4,12 @@ A basket is only ever tested for candidates whose subsets are frequent, so even
 every item costs no more than the number of candidates. Counts are combined before each shuffle.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.stacking import stack
 from tillhouse.sources.scratch import materialize
 
 
@@ -30,7 +29,7 @@ def frequent_sets(baskets: Baskets) -> DataFrame:
         occurrences = _grow(materialize(_narrow(occurrences, candidates), "occurrences"))
         frequent = occurrences.groupBy("items").count().where(F.col("count") >= baskets.min_count)
         levels.append(materialize(frequent, "frequent-sets"))
-    return reduce(DataFrame.unionByName, levels)
+    return stack(levels)
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:

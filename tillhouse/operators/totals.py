@@ -36,6 +36,10 @@ class InvoiceTotals:
             *(F.max(name).alias(name) for name in self.maxima),
         ]
 
+    def per_invoice(self, silver: DataFrame) -> DataFrame:
+        """The measures of every key and invoice."""
+        return self.facts(silver).groupBy(*self.keys, "invoice").agg(*self.merged_measures())
+
     def of(self, silver: DataFrame) -> DataFrame:
         """The totals of all given rows.
 

@@ -1,7 +1,7 @@
 """Entry points that build many tables in dependency order."""
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tillhouse.customers.rfm import customer_rfm
 from tillhouse.customers.silver import store_silver_customer
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.bronze import load_bronze, type_lines
+from tillhouse.operators.stacking import stack
 from tillhouse.plans import progress
 from tillhouse.plans.stages import GOLD_STAGES, SILVER_STAGES, Stage
 from tillhouse.products.exports import export_cancellation_rates, export_top_products
@@ -83,7 +84,7 @@ def finish_tables(lake: Lakehouse) -> DataFrame:
         )
         for dataset, run in build_tables(lake, resume=True).items()
     )
-    return reduce(DataFrame.unionByName, summaries)
+    return stack(summaries)
 
 
 def write_extracts(lake: Lakehouse) -> dict[Dataset, Extract]:
@@ -121,7 +122,7 @@ def full_run(
         )
         for layer, dataset, rows in outputs
     )
-    return reduce(DataFrame.unionByName, summaries)
+    return stack(summaries)
 
 
 def run_customer_branch(

@@ -78,9 +78,7 @@ def sales_at_grains(silver: DataFrame, grains: Sequence[Grain]) -> DataFrame:
     sums = finest.merged_measures()
     spans_groups = F.count("*").over(Window.partitionBy("invoice")) > 1
     parts = (
-        finest.facts(silver)
-        .groupBy("invoice", *finest.keys)
-        .agg(*sums)
+        finest.per_invoice(silver)
         .withColumn("spanning", F.when(spans_groups, F.col("invoice")))
         .groupBy("spanning", *finest.keys)
         .agg(*sums, (F.count("invoice") - F.count("spanning")).alias("contained"))

@@ -4,12 +4,13 @@ Queries that store something do so in the lakehouse under ``root``, or in scratc
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_as_double
+from tillhouse.operators.stacking import stack
 from tillhouse.sales import dashboard, estimates, gold, silver, trends
 from tillhouse.sales.exports import export_sales
 from tillhouse.session import run_together
@@ -57,8 +58,7 @@ def sales_exports(spark: SparkSession, data_dir: str, root: str | None = None) -
 
     tables = gold.gold_sales_tables(stored_silver)
     extracts = run_together(spark, (partial(publish, *table) for table in tables.items()))
-    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), extracts)
-    return records.select("dataset", "row_no", *gold.BY_MONTH_AND_COUNTRY, *gold.MEASURES)
+    return stack(extracts).select("dataset", "row_no", *gold.BY_MONTH_AND_COUNTRY, *gold.MEASURES)
 
 
 def top_countries_by_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
