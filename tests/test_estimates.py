@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same, frame, line, rows_of, run_sql
 from tillhouse.customers.queries import approx_rfm_scores
-from tillhouse.products.anomalies import unlisted_fee_codes
+from tillhouse.products.bookings import unlisted_fee_codes
 from tillhouse.products.silver import goods_lines
 from tillhouse.quality.queries import customer_lines_preview
 from tillhouse.sales.queries import approx_invoice_value_quantiles, approx_sales_distincts
@@ -96,6 +96,7 @@ def test_fee_codes_are_told_from_products_that_share_one_sign(spark):
         *lines("10002", "OAK DRESSER", [1], [150] * 20),
         *lines("PADS", "COFFEE PADS", [1, 4], [1] * 9),
         *lines("POST", "Postage", [1], [5, 50] * 9),
+        *(line(stock_code=str(code)) for code in range(20000, 20100)),
     ]
     found = unlisted_fee_codes(goods_lines(frame(spark, fees + products)))
     assert rows_of(found.select("stock_code", "kind")) == [

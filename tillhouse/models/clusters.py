@@ -32,6 +32,7 @@ def rfm_clusters(metrics: DataFrame, clusters: int = 6, seed: int = 7) -> DataFr
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=_SETTLED).fit(points)
     assigned = model.transform(points)
 
+    # One row per cluster.
     mean_spends = assigned.groupBy("prediction").agg(F.avg("monetary")).collect()
     richest_first = [label for label, _ in sorted(mean_spends, key=lambda row: (-row[1], row[0]))]
     number = F.array_position(F.lit(richest_first), F.col("prediction")).cast("int")

@@ -95,7 +95,10 @@ def seasonal_forecast(
 
 
 def _seasonal_indices(series: DataFrame) -> list[float]:
-    """How each calendar month, from January, compares with the average over all series."""
+    """How each calendar month, from January, compares with the average over all series.
+
+    Only one total per fitted month leaves the cluster.
+    """
     totals = series.dropna(subset="tamed").groupBy("number").agg(F.sum("tamed")).collect()
     sizes = {number: max(total, 0.0) for number, total in totals}
     if not any(sizes.values()):

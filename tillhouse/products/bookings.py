@@ -1,14 +1,13 @@
-"""Lines and codes that distort the product ranks."""
+"""Finding codes that pass as goods but book fees, vouchers or adjustments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.money import money_as_double, ratio, sum_or_zero
-from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.running import exact_medians
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.products.catalogue import most_used_name
-from tillhouse.products.silver import is_sale, units
+from tillhouse.products.silver import units
 from tillhouse.sources.scratch import materialize
 
 # Words that give a booking away when they stand in its code or its usual name, by kind.
@@ -18,32 +17,19 @@ BOOKING_WORDS = {
     "fee": "fees?|charges?|commission|postage|carriage|delivery|shipping|freight",
 }
 
+# A pattern of letters and digits is unusual if less than this share of all codes follow it.
+USUAL_PATTERN_SHARE = 0.05
+
 # A code's behaviour counts as a sign only when it has this many lines to show it.
 MIN_LINES_FOR_BEHAVIOUR = 10
 
-
-def price_outliers(goods: DataFrame, factor: int = 10) -> DataFrame:
-    """The paid sale lines priced ``factor`` times above or below their code's median, or more.
-
-    Only the few codes whose price range reaches that far are joined back to the lines.
-    """
-    sales, median = goods.where(is_sale() & (F.col("price") > 0)), F.col("median")
-
-    def is_far(price: str) -> Column:
-        return (F.col(price) >= median * factor) | (F.col(price) * factor <= median)
-
-    medians = exact_medians(sales, ["stock_code"], "price")
-    suspects = materialize(medians.where(is_far("lowest") | is_far("highest")), "suspect-codes")
-    return (
-        join_lookup(sales, suspects.select("stock_code", median), ["stock_code"])
-        .where(is_far("price"))
-        .withColumn("median_price", median.cast("double"))
-        .select("invoice", "stock_code", "invoice_date", "quantity", "price", "median_price")
-    )
+# The share of lines with one unit, and the standard deviation of log prices, that count as signs.
+SINGLE_UNIT_SHARE = 0.95
+PRICE_VARIATION = 0.4
 
 
 def unlisted_fee_codes(goods: DataFrame, min_signs: int = 2) -> DataFrame:
-    """Codes that pass as goods but show several signs of being a fee, voucher or adjustment.
+    """The codes that show several signs of not being a physical product.
 
     No one sign is enough, since real products also sell singly or have "delivery" in their name.
     Each row has the likely ``kind``, the ``signs`` found and the net amount at stake, so that a
@@ -56,20 +42,20 @@ def unlisted_fee_codes(goods: DataFrame, min_signs: int = 2) -> DataFrame:
     )
     is_established = F.col("line_count") >= MIN_LINES_FOR_BEHAVIOUR
     signs = {
-        "no_article_number": ~code.rlike(r"^\s*[0-9]{4}"),
+        "unusual_code": F.col("pattern_share") < USUAL_PATTERN_SHARE,
         "booking_words": worded_kind.isNotNull(),
-        "single_units": is_established & (F.col("single_unit_share") >= 0.95),
-        "no_list_price": is_established & (F.col("price_variation") >= 0.4),
+        "single_units": is_established & (F.col("single_unit_share") >= SINGLE_UNIT_SHARE),
+        "no_list_price": is_established & (F.col("price_variation") >= PRICE_VARIATION),
         "negative_prices": F.col("negative_price_share") > 0.5,
     }
-    found = F.array_compact(F.array(*(F.when(sign, name) for name, sign in signs.items())))
+    found = F.array_compact(F.array(*(F.when(sign, label) for label, sign in signs.items())))
     kind = F.coalesce(worded_kind, first_label([("adjustment", signs["negative_prices"])], "fee"))
-    return (
-        _code_profiles(goods)
+    return money_as_double(
+        _with_pattern_share(materialize(_code_profiles(goods), "code-profiles"))
         .where(F.size(found) >= min_signs)
         .select(
             code,
-            "description",
+            name,
             kind.alias("kind"),
             F.array_join(found, ",").alias("signs"),
             "line_count",
@@ -81,23 +67,21 @@ def unlisted_fee_codes(goods: DataFrame, min_signs: int = 2) -> DataFrame:
 
 def _code_profiles(goods: DataFrame) -> DataFrame:
     """Per code: its most used name, and how its quantities and prices behave."""
-    name = F.col("written_name")
     log_price = F.log(F.when(F.col("price") != 0, F.abs(F.col("price").cast("double"))))
-    partial_sums = {
-        "lines": F.count("*"),
-        "counted": F.count("quantity"),
-        "singles": F.count_if(units() == 1),
-        "priced": F.count(log_price),
-        "negatives": F.count_if(F.col("price") < 0),
-        "logs": F.sum(log_price),
-        "squared_logs": F.sum(log_price * log_price),
-        "amount": F.sum("total_amount"),
-    }
     mean_log = ratio(F.sum("logs"), F.sum("priced"))
     log_variance = ratio(F.sum("squared_logs"), F.sum("priced")) - mean_log * mean_log
-    return money_as_double(
-        goods.groupBy("stock_code", name)
-        .agg(*(total.alias(label) for label, total in partial_sums.items()))
+    return (
+        goods.groupBy("stock_code", "written_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("quantity").alias("counted"),
+            F.count_if(units() == 1).alias("singles"),
+            F.count(log_price).alias("priced"),
+            F.count_if(F.col("price") < 0).alias("negatives"),
+            F.sum(log_price).alias("logs"),
+            F.sum(log_price * log_price).alias("squared_logs"),
+            F.sum("total_amount").alias("amount"),
+        )
         .groupBy("stock_code")
         .agg(
             most_used_name(F.col("lines")).alias("description"),
@@ -108,3 +92,14 @@ def _code_profiles(goods: DataFrame) -> DataFrame:
             sum_or_zero("amount").alias("total_amount"),
         )
     )
+
+
+def _with_pattern_share(codes: DataFrame) -> DataFrame:
+    """Add the share of codes with the same runs of letters and digits: 610A and 7B are alike."""
+    pattern = F.col("stock_code")
+    for run, symbol in {r"\s+": "", r"\p{L}+": "A", "[0-9]+": "9"}.items():
+        pattern = F.regexp_replace(pattern, run, symbol)
+    patterned = codes.withColumn("pattern", pattern)
+    share = F.col("count") / codes.agg(F.count("*")).scalar()
+    shares = patterned.groupBy("pattern").count().select("pattern", share.alias("pattern_share"))
+    return join_null_safe(patterned, shares, ["pattern"])

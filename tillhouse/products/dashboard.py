@@ -9,6 +9,7 @@ from tillhouse.functions.money import money_as_double, sum_or_zero
 from tillhouse.functions.periods import year_and_month
 from tillhouse.operators.top import top, top_per_group
 from tillhouse.products.gold import PRODUCT, PRODUCT_TOTALS, SALES_MEASURES, has_volume
+from tillhouse.products.silver import is_sale
 
 BY_REVENUE = ("total_revenue", "total_quantity_sold")
 BY_QUANTITY = ("total_quantity_sold", "total_revenue")
@@ -42,6 +43,22 @@ def best_sellers_from_lines(
     return best_sellers(PRODUCT_TOTALS.of(silver.join(leaders, list(PRODUCT), "left_semi")), k, by)
 
 
+def best_sellers_net(silver: DataFrame, k: int = 10) -> DataFrame:
+    """The leaders by gross revenue less the value of cancelled lines.
+
+    A mistyped order that is cancelled at once can head the gross list; here it nets out.
+    """
+    amount, cancelled = F.col("total_amount"), F.col("is_cancelled")
+    gross = sum_or_zero(F.when(is_sale(), amount))
+    returned = sum_or_zero(F.when(cancelled, F.abs(amount)))
+    totals = silver.where("is_product_code").groupBy(*PRODUCT).agg(
+        gross.alias("gross_revenue"),
+        returned.alias("returned_amount"),
+        (gross - returned).alias("net_revenue"),
+    )
+    return money_as_double(top(totals, k, highest_first("net_revenue")))
+
+
 def top_returned(rates: DataFrame, k: int = 10) -> DataFrame:
     """The highest cancellation rates among products with enough volume."""
     volumes = ["sold_quantity", "cancelled_quantity", "total_quantity_related"]

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.lines import FEE_CODES
 from tillhouse.products import (
-    anomalies,
     baskets,
+    bookings,
     catalogue,
     dashboard,
     exports,
     gold,
     inventory,
+    pricing,
     returns,
     silver,
 )
@@ -99,6 +100,11 @@ def top_products_by_quantity(spark: SparkSession, data_dir: str, k: int = 10) ->
     return dashboard.best_sellers_from_lines(_silver(spark, data_dir), k, dashboard.BY_QUANTITY)
 
 
+def top_products_net(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The products with the highest revenue once their cancellations are taken off."""
+    return dashboard.best_sellers_net(_silver(spark, data_dir), k)
+
+
 def top_returned_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The products with the highest cancellation rate, among those with enough volume."""
     return dashboard.top_returned(gold.rates_without_invoices(_silver(spark, data_dir)), k)
@@ -151,12 +157,12 @@ def stock_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
     """Sale lines priced far from their code's median, which distort the revenue ranks."""
-    return anomalies.price_outliers(_goods(spark, data_dir), factor)
+    return pricing.price_outliers(_goods(spark, data_dir), factor)
 
 
 def unlisted_fee_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes outside the fee list that behave like fees, vouchers or adjustments."""
-    return anomalies.unlisted_fee_codes(_goods(spark, data_dir))
+    return bookings.unlisted_fee_codes(_goods(spark, data_dir))
 
 
 def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +170,11 @@ def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.returns_matched_to_sales(_goods(spark, data_dir))
 
 
+def return_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns per whole week since their sale, to choose a return period by."""
+    return returns.return_delays(returns_matched_to_sales(spark, data_dir))
+
+
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units that customers returned without holding them, which inflate cancellation rates."""
     return returns.excess_returns(_goods(spark, data_dir))

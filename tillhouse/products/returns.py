@@ -1,7 +1,7 @@
 """Setting returns against the same customer's sales of the same code, in time order.
 
 A cancellation has its own invoice number and no link to the sale, so time is all there is to go
-by. Both reports are running aggregates over one timeline; neither pairs returns with sales.
+by. The reports are running aggregates over one timeline, and never pair returns with sales.
 """
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,14 @@ def returns_matched_to_sales(goods: DataFrame) -> DataFrame:
     )
 
 
+def return_delays(matched_returns: DataFrame) -> DataFrame:
+    """Returns and their units per whole ``weeks_to_return``; null for those without a sale."""
+    weeks = F.floor(F.col("days_to_return") / 7).cast("int")
+    return matched_returns.groupBy(weeks.alias("weeks_to_return")).agg(
+        F.count("*").alias("return_count"), F.sum("returned_quantity").alias("returned_quantity")
+    )
+
+
 def excess_returns(goods: DataFrame) -> DataFrame:
     """Per customer and code with a return: the units returned without being held at the time.
 

@@ -19,7 +19,7 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "nullV
 _KEEP_TEXT = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark would print ten million as 1.0E7, which not every BI tool reads as a number.
-_PLAIN_NUMBER = "0.0###################"
+_PLAIN_NUMBER = "0.0" + "#" * 40
 
 
 @dataclass(frozen=True)
