@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
 
 TOP_SCORE = 5
@@ -56,8 +57,7 @@ def segments_by_rule_table(scored: DataFrame, rules: DataFrame) -> DataFrame:
     """Every customer's segment under every ``rule_set`` of a rule table.
 
     The lowest priority wins, then the lowest rule id. The rules are first resolved into one row
-    per set and score triple, which turns matching ranges into an equi-join. That lookup is
-    stored, so Spark broadcasts it only if its real size allows.
+    per set and score triple, which turns matching ranges into an equi-join.
     """
     catch_alls = rules.select("rule_set", F.lit(DEFAULT_SEGMENT).alias("segment")).distinct()
     covered = rules.unionByName(catch_alls, allowMissingColumns=True)
@@ -73,8 +73,6 @@ def segments_by_rule_table(scored: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.min(precedence).alias("winner"))
         .select("rule_set", *SCORES, "winner.rule_id", "winner.segment")
     )
-    return (
-        scored.select("customer_id", *SCORES)
-        .join(materialize(lookup, "segment-lookup"), list(SCORES))
-        .select("rule_set", "customer_id", *SCORES, "rule_id", "segment")
-    )
+    customers = scored.select("customer_id", *SCORES)
+    segmented = join_lookup(customers, materialize(lookup, "segment-lookup"), SCORES)
+    return segmented.select("rule_set", "customer_id", *SCORES, "rule_id", "segment")

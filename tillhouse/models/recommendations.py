@@ -86,7 +86,8 @@ def _best_sellers(bought: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
     A customer who has bought ``n`` codes is sure to find ``k`` others among the first ``n + k``.
     """
     buyers = bought.groupBy("stock_code").count()
-    popular = with_running(buyers, [], [-F.col("count"), "stock_code"], sums={"rank": F.lit(1)})
+    ranked = with_running(buyers, [], [-F.col("count"), "stock_code"], sums={"rank": F.lit(1)})
+    popular = materialize(ranked.drop("count"), "popular-codes")
     served = chosen.groupBy("customer_id").count().where(F.col("count") >= k)
     first, last = F.col("first_rank"), F.col("last_rank")
     wanted = (

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.schemas import INVOICE_FEED
 from tillhouse.sources.lakehouse import Dataset, Lakehouse
 
-# Used unless the session sets these itself. Spark's default store keeps all state on the heap.
+# Used unless the session sets these itself. Spark's default store keeps all state on the heap, and
+# counting state rows would cost RocksDB a read before every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
