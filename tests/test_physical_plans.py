@@ -15,7 +15,7 @@ from tillhouse.operators.joins import fits_broadcast, join_lookup, join_null_saf
     [
         ("monthly_sales_trend", {"quantity", "invoice_date", "price"}),
         ("sales_cube", {"invoice", "quantity", "invoice_date", "price", "country"}),
-        ("sales_kpis", {"invoice", "quantity", "invoice_date", "price", "country"}),
+        ("sales_kpis", {"invoice", "quantity", "price", "country"}),
         ("non_product_codes", {"stock_code", "quantity", "price"}),
         ("top_returned_products", {"invoice", "stock_code", "description", "quantity"}),
     ],

@@ -57,11 +57,15 @@ def sales_by(silver: DataFrame, grain: Grain) -> DataFrame:
     return publish_sales(sales_totals(grain).of(silver), grain)
 
 
+def _finest(grains: Sequence[Grain]) -> Grain:
+    return tuple(key for key in BY_MONTH_AND_COUNTRY if any(key in grain for grain in grains))
+
+
 def copy_per_grain(rows: DataFrame, grains: Sequence[Grain]) -> DataFrame:
     """One copy of each row per ``grain``, with the keys outside that grain set to null."""
     kept_keys = {
         key: F.when(F.col("grain").isin([grain_name(g) for g in grains if key in g]), F.col(key))
-        for key in BY_MONTH_AND_COUNTRY
+        for key in _finest(grains)
     }
     names = [grain_name(grain) for grain in grains]
     return rows.withColumn("grain", F.explode(F.lit(names))).withColumns(kept_keys)
@@ -70,11 +74,11 @@ def copy_per_grain(rows: DataFrame, grains: Sequence[Grain]) -> DataFrame:
 def sales_at_grains(silver: DataFrame, grains: Sequence[Grain]) -> DataFrame:
     """Exact totals at several grains from one scan. Columns outside a row's ``grain`` are null.
 
-    Lines shrink to one row per invoice, month and country. Nearly every invoice has just one such
+    Lines shrink to one row per invoice and finest group. Nearly every invoice has just one such
     row, and those invoices do add up like any other measure. Only the few that span groups are
     counted distinctly at each grain, so further grains cost next to nothing.
     """
-    finest = sales_totals(BY_MONTH_AND_COUNTRY)
+    finest = sales_totals(_finest(grains))
     sums = finest.merged_measures()
     spans_groups = F.count("*").over(Window.partitionBy("invoice")) > 1
     parts = (
