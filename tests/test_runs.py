@@ -8,9 +8,11 @@ import pytest
 
 from tests import odd_data
 from tests.support import assert_same, frame, line, rows_of, run_sql
+from tillhouse.customers.exports import export_customer_rfm
 from tillhouse.plans import progress, runs
 from tillhouse.plans.dashboards import publish_dashboards
 from tillhouse.plans.stages import STAGES
+from tillhouse.products.exports import export_cancellation_rates, export_top_products
 from tillhouse.sources import inputs, lakehouse
 from tillhouse.sources.files import SourceMissingError
 from tillhouse.sources.lakehouse import Lakehouse
@@ -119,6 +121,17 @@ def test_a_table_is_rebuilt_once_its_source_changes_or_it_is_damaged(spark, lake
     assert resume() == (4, 2)
 
 
+def test_extract_thresholds_are_parameters_and_ties_at_the_limit_are_kept(spark, lake):
+    quantities = {"10001": 9, "10002": 5, "10003": 5, "10004": 1}
+    lines = [line(stock_code=code, quantity=n, customer_id=n) for code, n in quantities.items()]
+    lake.write(lakehouse.BRONZE, frame(spark, lines))
+    runs.build_tables(lake)
+    assert export_top_products(lake, rank_limit=2).row_count == 3
+    assert export_cancellation_rates(lake, min_sold=6, min_related=5).row_count == 1
+    customers = export_customer_rfm(lake, one_file=True).read_in_order()
+    assert rows_of(customers.select("row_no", "customer_id")) == [(1, 1), (2, 5), (3, 9)]
+
+
 def test_a_stage_needs_the_layer_before_it(lake):
     with pytest.raises(SourceMissingError, match="silver_sales"):
         runs.run_stage(lake, STAGES["gold_sales"], run=1)

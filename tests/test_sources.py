@@ -60,13 +60,14 @@ def test_the_remains_of_an_interrupted_write_can_be_overwritten(spark, tmp_path,
     assert rows_of(table.read()) == rows_of(rows)
 
 
-def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(UnsafeOverwriteError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", ".settings"])
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, rows, name):
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(UnsafeOverwriteError, match=name):
         Table(spark, str(tmp_path)).replace(rows)
     with pytest.raises(UnsafeOverwriteError):
-        write_extract(rows, str(tmp_path / "notes.txt"))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+        write_extract(rows, str(tmp_path / name))
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_a_table_is_never_overwritten_from_itself(spark, tmp_path, rows):

@@ -80,6 +80,23 @@ def test_sales_survive_a_crash_between_upsert_and_commit(lake, deliver, odd_dir,
     assert_same(live_totals.current_monthly_country_sales(lake), expected)
 
 
+def test_a_stream_that_keeps_watching_folds_its_batches_into_a_snapshot(lake, tmp_path, odd_dir):
+    feed, landing = odd_data.odd_feed(), tmp_path / "landing"
+    landing.mkdir()
+    for number in range(18):
+        pq.write_table(arrow_table(feed[number::18], INVOICE_FEED), landing / f"{number}.parquet")
+    pace = PACE._replace(interval="100 milliseconds")
+    (stream,) = live_totals.stream_monthly_country_sales(lake, str(landing), pace)
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert live_totals.LIVE_SALES.table(lake).superseded_folders()
+    expected = run_sql(FROM_FEED + "FROM ${sales/monthly_country_sales}", odd_dir)
+    assert_same(live_totals.current_monthly_country_sales(lake), expected)
+
+
 def test_days_close_by_the_time_a_line_was_sent(lake, replay):
     replay(daily_close.stream_daily_sales_close)
 

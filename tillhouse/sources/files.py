@@ -1,10 +1,14 @@
 """Small metadata operations on whichever file system Spark resolves a path to."""
 
+import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, partition folders, markers and logs, checksums, and the staging folder of a write.
+_SPARK_OUTPUT = re.compile(r"part-.+|.+=.*|_.+|\..+\.crc|\.spark-staging-.+")
+
 
 class SourceMissingError(FileNotFoundError):
     """An input that a job needs does not exist."""
@@ -27,13 +31,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _all_names(spark: SparkSession, path: str) -> list[str]:
+    system, location = locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def visible_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder that Spark would read; for a file, its own name."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [name for name in _all_names(spark, path) if not name.startswith(("_", "."))]
 
 
 def require_source(spark: SparkSession, path: str) -> None:
@@ -47,9 +53,9 @@ def require_replaceable(path: str, rows: DataFrame) -> None:
 
     Spark clears a folder before it writes, so a mistyped path would otherwise lose data.
     """
-    names = visible_names(rows.sparkSession, path)
+    names = _all_names(rows.sparkSession, path)
     for name in names:
-        if not name.startswith("part-") and "=" not in name:
+        if not _SPARK_OUTPUT.fullmatch(name):
             raise UnsafeOverwriteError(f"Refusing to overwrite {path}: Spark did not write {name}")
     if names:
         system, location = locate(rows.sparkSession, path)
