@@ -6,7 +6,6 @@ from tests import odd_data
 from tests.support import rows_of
 from tillhouse.cli import main
 from tillhouse.sources.lakehouse import BRONZE, MONTHLY_SALES
-from tillhouse.streaming.loads import LIVE_BRONZE
 
 
 def test_preflight_fails_for_invalid_or_missing_files(spark, tmp_path, capsys):
@@ -20,17 +19,18 @@ def test_preflight_fails_for_invalid_or_missing_files(spark, tmp_path, capsys):
 
 def test_stages_queries_and_streams_agree(spark, lake, tmp_path):
     source = odd_data.write_source(tmp_path / "source", odd_data.odd_files())
-    report = str(tmp_path / "report")
+    report, streamed = str(tmp_path / "report"), str(tmp_path / "streamed")
     for command in (
         ["load", source, lake.root],
         ["stage", "silver_sales", lake.root],
         ["stage", "gold_sales", lake.root],
         ["query", "monthly_sales", str(Path(lake.root) / "bronze"), "--out", report],
         ["stream", "bronze", source, lake.root],
+        ["current", "bronze", lake.root, "--out", streamed],
     ):
         assert main(command, spark) == 0
     assert rows_of(spark.read.parquet(report)) == rows_of(lake.read(MONTHLY_SALES)) != []
-    assert rows_of(lake.read(LIVE_BRONZE).drop("file_name")) == rows_of(lake.read(BRONZE))
+    assert rows_of(spark.read.parquet(streamed).drop("file_name")) == rows_of(lake.read(BRONZE))
 
 
 def test_deliveries_need_a_started_bronze_and_queries_take_arguments(spark, lake, odd_dir, capsys):

@@ -8,12 +8,12 @@ from tests import odd_data
 from tests.support import assert_same, frame, line, rows_of, run_sql
 from tillhouse.incremental import queries
 from tillhouse.incremental.bronze import merge_delivery, start_bronze
+from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.stored_totals import StoredTotals
 from tillhouse.sales.gold import BY_MONTH_AND_COUNTRY, publish_sales, sales_totals
 from tillhouse.sales.silver import silver_sales
 from tillhouse.schemas import INVOICE_FEED
 from tillhouse.sources import inputs
-from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lakehouse import BRONZE
 
 REBUILT_SALES = "SELECT * EXCLUDE (refreshed) FROM ${incremental/sales_incremental_refresh}"

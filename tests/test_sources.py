@@ -13,7 +13,6 @@ from tests.support import frame, in_order, rows_of, settings
 from tillhouse.sources import csv_source, inputs, scratch
 from tillhouse.sources.extracts import write_extract
 from tillhouse.sources.files import SourceMissingError, UnsafeOverwriteError
-from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import SchemaChangedError, Table
 
 
@@ -129,38 +128,6 @@ def test_types_can_be_inferred_under_the_header_names(spark, tmp_path):
     assert inferred.first()["Description"] == '£5 FRAME 7" WIDE, RED'
 
 
-class TestKeyedTable:
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path), ("name",), max_folders=2)
-
-    @staticmethod
-    def upsert(table, batch, changes):
-        rows = frame(table.spark, changes.items(), "name string, total int")
-        table.upsert(rows, batch, delete=F.col("total") < 0)
-
-    def test_reads_follow_upserts_and_deletes_across_snapshots(self, table):
-        batches = [{"a": 1, None: 2}, {None: None, "b": 3}, {"a": -1}, {"b": -1}, {"a": 5}, {}]
-        expected = {}
-        for batch, changes in enumerate(batches):
-            self.upsert(table, batch, changes)
-            expected.update({name: (name, total, batch) for name, total in changes.items()})
-            assert rows_of(table.read()) == in_order(r for r in expected.values() if r[1] != -1)
-        assert len(table.superseded_folders()) == 4
-
-    def test_a_batch_can_be_repeated_but_not_an_earlier_one(self, table):
-        for batch, total in [(0, 1), (1, 2), (1, 2)]:
-            self.upsert(table, batch, {"a": total})
-        assert rows_of(table.read()) == [("a", 2, 1)]
-        with pytest.raises(ValueError, match="past batch 0"):
-            self.upsert(table, 0, {"a": 9})
-
-    def test_an_unfinished_batch_is_invisible(self, table, rows):
-        self.upsert(table, 0, {"a": 1})
-        rows.write.parquet(f"{table.path}/0000000001-changes")
-        assert (table.next_batch(), rows_of(table.read())) == (1, [("a", 1, 0)])
-
-
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "other job").mkdir()

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_data
 from tests.support import arrow_table, assert_same, in_order, line, rows_of, run_sql
+from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.schemas import INVOICE_FEED
-from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.streaming import daily_close, live_totals, loads, return_alerts
 from tillhouse.streaming.runtime import Pace, await_all
 

@@ -39,13 +39,17 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Per stream: how to start it, and how to read the table that it keeps.
 STREAMS = {
-    "bronze": loads.stream_bronze,
-    "silver_sales": loads.stream_silver_sales,
-    "monthly_country_sales": live_totals.stream_monthly_country_sales,
-    "customer_metrics": live_totals.stream_customer_metrics,
-    "return_alerts": return_alerts.stream_return_alerts,
-    "daily_sales_close": daily_close.stream_daily_sales_close,
+    "bronze": (loads.stream_bronze, loads.current_bronze),
+    "silver_sales": (loads.stream_silver_sales, loads.current_silver_sales),
+    "monthly_country_sales": (
+        live_totals.stream_monthly_country_sales,
+        live_totals.current_monthly_country_sales,
+    ),
+    "customer_metrics": (live_totals.stream_customer_metrics, live_totals.current_customer_metrics),
+    "return_alerts": (return_alerts.stream_return_alerts, return_alerts.current_return_alerts),
+    "daily_sales_close": (daily_close.stream_daily_sales_close, daily_close.current_daily_sales),
 }
 
 # A command takes the session and its arguments, and may return an exit status.
@@ -60,6 +64,13 @@ def _show(result: DataFrame, args: argparse.Namespace) -> None:
     result.show(args.rows, truncate=60)
 
 
+def _show_or_store(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        Table(result.sparkSession, args.out, args.format).replace(result)
+    else:
+        _show(result, args)
+
+
 def preflight(spark: SparkSession, args: argparse.Namespace) -> int:
     """Report the shape of every source file; exit with status 1 if any is invalid."""
     shapes = file_shapes(csv_source.read_physical_lines(spark, args.source))
@@ -115,17 +126,19 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or store the result of a query over a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir, **dict(args.set))
-    if args.out:
-        Table(spark, args.out, args.format).replace(result)
-    else:
-        _show(result, args)
+    _show_or_store(QUERIES[args.name](spark, args.data_dir, **dict(args.set)), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work off a landing folder, or with --interval keep watching it."""
-    pace = Pace(args.files_per_batch, args.interval)
-    await_all(STREAMS[args.name](_lake(spark, args), args.source, pace))
+    start, _ = STREAMS[args.name]
+    await_all(start(_lake(spark, args), args.source, Pace(args.files_per_batch, args.interval)))
+
+
+def current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or store what the table of a stream holds now."""
+    _, read = STREAMS[args.name]
+    _show_or_store(read(_lake(spark, args)), args)
 
 
 def _keyword_argument(text: str) -> tuple[str, object]:
@@ -173,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     stream_options = add(stream, "source", "root", names=list(STREAMS))
     stream_options.add_argument("--interval", help="time between batches, such as '1 minute'")
     stream_options.add_argument("--files-per-batch", type=int, default=Pace().files_per_batch)
+    add(current, "root", names=list(STREAMS)).add_argument("--out", help="table to write it to")
     return parser
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources import files
 
 _COMPLETE = "_COMPLETE"
@@ -19,7 +20,7 @@ _COMPLETE = "_COMPLETE"
 class KeyedTable:
     """A table with one row per ``keys``, nulls included, that one writer updates in batches.
 
-    Once a read needs ``max_folders`` folders, the next batch writes a whole snapshot instead.
+    Once a read would need more than ``max_folders`` folders, they are folded into one snapshot.
     """
 
     spark: SparkSession
@@ -30,27 +31,34 @@ class KeyedTable:
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
         live = self._live_folders()
-        return _batch_of(live[0]) + 1 if live else 0
+        return int(live[0].partition("-")[0]) + 1 if live else 0
 
     def read(self) -> DataFrame:
-        """The current rows, each with the number of the ``batch`` that last changed it."""
-        live = self._live_folders()
-        if not live:
+        """The current rows, each with the number of the ``batch`` that last changed it.
+
+        The oldest folder holds most of the rows, and is only scanned while the changes are few.
+        """
+        folders = [f"{self.path}/{name}" for name in self._live_folders()]
+        if not folders:
             raise files.SourceMissingError(f"The table {self.path} has not been written")
-        return self._latest(self._scan(live)).drop("_deleted")
+        rows = self.spark.read.parquet(folders.pop())
+        if folders:
+            changes = self.spark.read.schema(rows.schema).parquet(*folders)
+            latest = changes.groupBy(*self.keys).agg(
+                *(F.max_by(name, "batch").alias(name) for name in rows.drop(*self.keys).columns)
+            )
+            rows = join_null_safe(rows, changes, self.keys, "left_anti").unionByName(latest)
+        return rows.where(~F.col("_deleted")).drop("_deleted")
 
     def upsert(self, changes: DataFrame, batch: int, delete: Column | None = None) -> None:
         """Insert or update one row per key, but remove the keys of rows that meet ``delete``."""
         if batch < self.next_batch() - 1:
             raise ValueError(f"{self.path} is already past batch {batch}")
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        rows, kind = changes.withColumns({"batch": F.lit(batch), "_deleted": deleted}), "changes"
-        earlier = self._live_folders(before=batch)
-        if len(earlier) >= self.max_folders:
-            rows, kind = self._latest(self._scan(earlier).unionByName(rows)), "snapshot"
-        folder = f"{self.path}/{batch:010d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
-        files.write_note(self.spark, f"{folder}/{_COMPLETE}")
+        marked = changes.withColumns({"batch": F.lit(batch), "_deleted": deleted})
+        self._write_folder(marked, batch, "changes")
+        if len(self._live_folders()) > self.max_folders:
+            self._write_folder(self.read().withColumn("_deleted", F.lit(False)), batch, "snapshot")
 
     def superseded_folders(self) -> list[str]:
         """The folders before the latest snapshot, which a retention job may remove."""
@@ -58,28 +66,17 @@ class KeyedTable:
         names = files.visible_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name < oldest_live]
 
-    def _live_folders(self, before: float = float("inf")) -> list[str]:
+    def _write_folder(self, rows: DataFrame, batch: int, kind: str) -> None:
+        folder = f"{self.path}/{batch:010d}-{kind}"
+        rows.write.mode("overwrite").parquet(folder)
+        files.write_note(self.spark, f"{folder}/{_COMPLETE}")
+
+    def _live_folders(self) -> list[str]:
         """The complete folders back to the latest snapshot, newest first."""
         live = []
         for name in reversed(files.visible_names(self.spark, self.path)):
-            marker = f"{self.path}/{name}/{_COMPLETE}"
-            if _batch_of(name) < before and files.exists(self.spark, marker):
+            if files.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
                 live.append(name)
                 if name.endswith("snapshot"):
                     break
         return live
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in self.keys]
-        return (
-            versions.groupBy(*self.keys)
-            .agg(*(F.max_by(name, "batch").alias(name) for name in values))
-            .where(~F.col("_deleted"))
-        )
-
-
-def _batch_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.incremental.deliveries import unseen_invoices, unseen_lines
+from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.stacking import stack
 from tillhouse.operators.totals import InvoiceTotals
-from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lakehouse import Lakehouse
 
 

@@ -88,7 +88,7 @@ def seasonal_forecast(
         .select(
             key,
             *split_month_number(target),
-            F.round(F.col("level") * season(target), 6).alias("forecast"),
+            F.round(F.col("level") * season(target), 3).alias("forecast"),
             "actual",
         )
     )

@@ -34,7 +34,8 @@ def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> Data
     history = goods.where(
         is_sale() & F.isnotnull("customer_id") & (F.col("invoice_date") < wall_clock(cutoff))
     )
-    habits = history.groupBy(*HOLDING).agg(F.count("*").alias("times"))
+    # Stored in customer order, so that most of a customer's votes combine before their shuffle.
+    habits = history.groupBy(*HOLDING).agg(F.count("*").alias("times")).repartitionByRange(*HOLDING)
     bought, rules = run_together(
         goods.sparkSession,
         [lambda: materialize(habits, "bought"), lambda: materialize(_rules(history), "rules")],

@@ -76,7 +76,8 @@ def sales_at_grains(silver: DataFrame, grains: Sequence[Grain]) -> DataFrame:
 
     Lines shrink to one row per invoice and finest group. Nearly every invoice has just one such
     row, and those invoices do add up like any other measure. Only the few that span groups are
-    counted distinctly at each grain, so further grains cost next to nothing.
+    counted distinctly at each grain, so further grains cost next to nothing. The number of groups
+    bounds the window, even for a huge invoice.
     """
     finest = sales_totals(_finest(grains))
     sums = finest.merged_measures()

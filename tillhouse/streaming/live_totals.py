@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.customers.rfm import CUSTOMER_TOTALS, METRICS, with_recency
 from tillhouse.customers.silver import silver_customer
 from tillhouse.functions.money import money_as_double
+from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.operators.totals import InvoiceTotals
 from tillhouse.sales.gold import BY_MONTH_AND_COUNTRY, publish_sales, sales_totals
 from tillhouse.sales.silver import silver_sales
-from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming.runtime import Pace, first_seen, read_feed, start
 

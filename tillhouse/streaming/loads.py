@@ -1,5 +1,6 @@
 """Streams that append lines to Bronze and Silver."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingest.bronze import type_lines
@@ -18,7 +19,17 @@ def stream_bronze(lake: Lakehouse, folder: str, pace: Pace = Pace()) -> list[Str
     return [append_to(type_lines(records), lake, LIVE_BRONZE, pace)]
 
 
+def current_bronze(lake: Lakehouse) -> DataFrame:
+    """The records of all committed batches."""
+    return lake.read(LIVE_BRONZE)
+
+
 def stream_silver_sales(lake: Lakehouse, folder: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Append one Silver sales row per line id of the feed, however late its resends come."""
     rows = silver_sales(read_feed(lake.spark, folder, pace), keep=["line_id"])
     return [append_to(first_seen(rows, ["line_id"]), lake, LIVE_SILVER_SALES, pace)]
+
+
+def current_silver_sales(lake: Lakehouse) -> DataFrame:
+    """The Silver sales rows of all committed batches."""
+    return lake.read(LIVE_SILVER_SALES)

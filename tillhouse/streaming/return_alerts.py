@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.products.gold import cancelled_share, has_volume
 from tillhouse.products.silver import is_sale, silver_product, units
-from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming.runtime import Pace, first_seen, read_feed, start
 
