@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,13 @@ def numeric_summary(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def preview(rows: DataFrame, count: int, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Any ``count`` rows, numbered by ``row_no``. Every scan task stops once it has enough."""
-    numbers = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.select(*columns).limit(count).coalesce(1).select(numbers.alias("row_no"), "*")
+    """Any ``count`` rows, numbered by ``row_no``.
+
+    ``take`` scans only as many splits as it needs. A limit with more work above it would open
+    every split of the table.
+    """
+    chosen = rows.select(*columns)
+    taken = chosen.take(count)
+    values = {name: [row[name] for row in taken] for name in chosen.columns}
+    numbered = pa.table({"row_no": range(1, len(taken) + 1), **values})
+    return rows.sparkSession.createDataFrame(numbered, f"row_no int, {chosen.schema.toDDL()}")
