@@ -150,6 +150,10 @@ def _keyword_argument(text: str) -> tuple[str, object]:
     return name, value
 
 
+def _purpose(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -158,35 +162,47 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *paths: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, parents=[common], help=command.__doc__)
+    def add(command: Command, *paths: str, **choices: str) -> argparse.ArgumentParser:
+        """A command that takes ``paths``, after one of the described ``choices`` if it has any."""
+        options = commands.add_parser(
+            command.__name__,
+            parents=[common],
+            help=command.__doc__,
+            epilog="\n".join(f"{name}\n    {purpose}" for name, purpose in choices.items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         options.set_defaults(command=command)
-        if names:
-            options.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        if choices:
+            options.add_argument("name", choices=choices, metavar="name", help="one of those below")
         for path in paths:
             options.add_argument(path)
         return options
 
+    stages = {name: f"Reads {stage.source.name}." for name, stage in STAGES.items()}
+    queries = {name: _purpose(function) for name, function in QUERIES.items()}
+    streams = {name: _purpose(start) for name, (start, _) in STREAMS.items()}
+    tables = {name: _purpose(read) for name, (_, read) in STREAMS.items()}
+
     add(preflight, "source")
     add(quarantine, "source", "root")
     for command in (load, run):
         add(command, "source", "root").add_argument(
             "--date-format", help="a second date pattern besides ISO, such as 'M/d/yyyy H:mm'"
         )
-    add(stage, "root", names=list(STAGES))
+    add(stage, "root", **stages)
     add(resume, "root")
     add(export, "root")
     add(dashboards, "root")
     add(merge, "delivery", "root").add_argument("--history", help="table of lines to start from")
-    query_options = add(query, "data_dir", names=sorted(QUERIES))
+    query_options = add(query, "data_dir", **queries)
     query_options.add_argument("--out", help="table to write the result to")
     query_options.add_argument(
         "--set", type=_keyword_argument, action="append", default=[], metavar="NAME=VALUE"
     )
-    stream_options = add(stream, "source", "root", names=list(STREAMS))
+    stream_options = add(stream, "source", "root", **streams)
     stream_options.add_argument("--interval", help="time between batches, such as '1 minute'")
     stream_options.add_argument("--files-per-batch", type=int, default=Pace().files_per_batch)
-    add(current, "root", names=list(STREAMS)).add_argument("--out", help="table to write it to")
+    add(current, "root", **tables).add_argument("--out", help="table to write it to")
     return parser
 
 

@@ -27,7 +27,7 @@ def start_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
     return spark
 
 
