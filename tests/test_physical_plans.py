@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
 from tillhouse.cli import QUERIES
-from tillhouse.operators.joins import fits_broadcast, join_lookup, join_null_safe
+from tillhouse.operators.joins import Lookup, join_lookup, join_null_safe
 
 
 @pytest.mark.parametrize(
@@ -65,5 +65,9 @@ def test_identical_lines_are_spread_when_a_lookup_is_not_broadcast(spark, as_on_
 
 
 def test_a_lookup_is_broadcast_by_its_uncompressed_size(spark):
-    assert fits_broadcast(spark.range(10_000))
-    assert not fits_broadcast(spark.range(10_000).select(F.repeat(F.lit("x"), 10_000)))
+    ids, long_text = spark.range(10_000), F.repeat(F.lit("x"), 10_000)
+    assert Lookup.store(ids, "ids").fits_broadcast()
+    assert not Lookup.store(ids.withColumn("text", long_text), "texts").fits_broadcast()
+    nested = ids.withColumn("texts", F.array(F.struct(long_text.alias("text"))))
+    assert not Lookup.store(nested, "nested").fits_broadcast()
+    assert Lookup.store(ids.where("id < 0").distinct(), "none").n_rows == 0

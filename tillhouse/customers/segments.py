@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
-from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import Lookup, join_lookup
 
 TOP_SCORE = 5
 SCORES = ("r_score", "f_score", "m_score")
@@ -74,5 +73,5 @@ def segments_by_rule_table(scored: DataFrame, rules: DataFrame) -> DataFrame:
         .select("rule_set", *SCORES, "winner.rule_id", "winner.segment")
     )
     customers = scored.select("customer_id", *SCORES)
-    segmented = join_lookup(customers, materialize(lookup, "segment-lookup"), SCORES)
+    segmented = join_lookup(customers, Lookup.store(lookup, "segment-lookup"), SCORES)
     return segmented.select("rule_set", "customer_id", *SCORES, "rule_id", "segment")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import absent_from, fits_broadcast
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import Lookup, absent_from
 
 # Invoice numbers that differ only in this many last characters form a block.
 _BLOCK_DIGITS = 4
@@ -29,7 +28,7 @@ def unseen_invoices(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     invoiced = delivered.where(F.col("invoice").isNotNull())
     block = F.xxhash64(F.left("invoice", F.length("invoice") - _BLOCK_DIGITS))
-    blocks = materialize(invoiced.select(block.alias("block")).distinct(), "invoice-blocks")
-    if fits_broadcast(blocks):
-        stored = stored.join(F.broadcast(blocks), block == F.col("block"), "left_semi")
+    blocks = Lookup.store(invoiced.select(block.alias("block")).distinct(), "invoice-blocks")
+    if blocks.fits_broadcast():
+        stored = stored.join(blocks.hinted(), block == F.col("block"), "left_semi")
     return absent_from(invoiced.distinct(), stored, delivered.columns)

@@ -8,8 +8,7 @@ step is a combined minimum and a join, so no node's neighbours are ever gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import Lookup, join_null_safe, join_salted
 
 
 def component_roots(memberships: DataFrame, node: str, tag: str) -> DataFrame:
@@ -20,12 +19,17 @@ def component_roots(memberships: DataFrame, node: str, tag: str) -> DataFrame:
     """
     tagged = memberships.select(F.col(node).alias("child"), F.col(tag).alias("tag")).dropna()
     lowest_of_tag = tagged.groupBy("tag").agg(F.min("child").alias("parent"))
-    links = join_null_safe(tagged, lowest_of_tag, ["tag"]).where(F.col("child") != F.col("parent"))
+    links = join_salted(tagged, lowest_of_tag, ["tag"]).where(F.col("child") != F.col("parent"))
+    return link_roots(links).rows.toDF(node, "root")
+
+
+def link_roots(links: DataFrame) -> Lookup:
+    """From links of a ``child`` to a lower ``parent``, one link per child to its lowest relative."""
     while True:
-        links = materialize(links.select("child", "parent").distinct(), "links")
-        if _are_stars(links):
-            return links.select(F.col("child").alias(node), F.col("parent").alias("root"))
-        links = _small_star(_large_star(links))
+        stored = Lookup.store(links.select("child", "parent").distinct(), "links")
+        if _are_stars(stored.rows):
+            return stored
+        links = _small_star(_large_star(stored.rows))
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's children on to its own lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("child", "parent")
-    joined = join_null_safe(links, above, ["parent"], "left")
+    joined = join_salted(links, above, ["parent"], "left")
     return joined.select("child", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 

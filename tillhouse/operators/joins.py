@@ -1,9 +1,11 @@
 """Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillhouse.sources.scratch import materialize
 
@@ -39,42 +41,88 @@ def absent_from(delivery: DataFrame, history: DataFrame, keys: Sequence[str]) ->
     return join_null_safe(delivery, known, keys, "left_anti")
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table of plain columns is small enough, and the session allows it."""
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    row_bytes = F.octet_length(F.concat_ws("", "*")) + _BYTES_PER_FIELD * len(stored.columns)
-    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+@dataclass(frozen=True)
+class Lookup:
+    """A scratch table that was measured while it was written, so joins know what it costs."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, label: str) -> "Lookup":
+        """Write ``rows`` to the shared folder, counting them and their uncompressed bytes."""
+        size = Observation()
+        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+        observed = rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+        stored = materialize(observed, label)
+        return cls(stored, size.get["rows"], size.get["bytes"] or 0)
+
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Some of the columns, perhaps renamed. The measured size still bounds them."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough for every executor, and the session allows that."""
+        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.n_bytes <= MAX_BROADCAST_BYTES and not threshold.startswith("-")
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit: the side of a join without hot keys."""
+        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in kind)
+    content = nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes(item, kind.elementType))
+    return F.coalesce(content, nothing) + _BYTES_PER_FIELD
 
 
 def join_lookup(
+    lines: DataFrame,
+    lookup: Lookup,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast a lookup that was measured to be small, and otherwise :func:`join_salted`."""
+    if lookup.fits_broadcast():
+        return lines.join(F.broadcast(lookup.rows), list(keys), how)
+    return join_salted(lines, lookup.rows, keys, how, key_counts)
+
+
+def join_salted(
     lines: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join lines that could not be aggregated first to a stored table: inner, left or semi.
+    """An inner, left or semi join that spreads each hot key of ``lines`` over several tasks.
 
-    A lookup that is measured to be small is broadcast. Otherwise the hot keys are salted, because
-    adaptive execution goes by compressed bytes and so overlooks a mass of identical lines. Pass
-    ``key_counts`` if the ``count`` of lines per key is known already.
+    Adaptive execution goes by compressed bytes, and so overlooks a mass of identical lines. Pass
+    ``key_counts`` if a stored table has the ``count`` of lines per key; else ``lines`` is sampled.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
-        return lines.join(F.broadcast(lookup), keys, how)
-
     if key_counts is None:
         sample = lines.select(keys).sample(_HOT_KEY_SAMPLE, seed=0)
         key_counts = materialize(sample.groupBy(keys).count(), "key-counts")
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / key_counts.agg(F.sum("count")).scalar()
-    needs = key_counts.select(*keys, F.ceil(share * partitions).alias("_salts"))
+    needs = key_counts.select(*keys, F.least("count", F.ceil(share * partitions)).alias("_salts"))
 
     # Fewer keys than there are partitions can each fill more than one, which bounds the broadcast.
-    hot = F.broadcast(materialize(needs.where(F.col("_salts") > 1), "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = lines.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    hot_keys = Lookup.store(needs.where(F.col("_salts") > 1), "hot-keys")
+    if not hot_keys.n_rows:
+        return lines.join(lookup, keys, how)
+    hot, salts = F.broadcast(hot_keys.rows), F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *lines.columns), salts)
+    salted = lines.join(hot, keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     repeated = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_salts")

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.running import exact_medians
 from tillhouse.products.silver import is_sale
-from tillhouse.sources.scratch import materialize
 
 
 def price_outliers(goods: DataFrame, factor: int = 10) -> DataFrame:
@@ -20,7 +19,7 @@ def price_outliers(goods: DataFrame, factor: int = 10) -> DataFrame:
         return (F.col(price) >= median * factor) | (F.col(price) * factor <= median)
 
     medians = exact_medians(sales, ["stock_code"], "price")
-    suspects = materialize(medians.where(is_far("lowest") | is_far("highest")), "suspect-codes")
+    suspects = Lookup.store(medians.where(is_far("lowest") | is_far("highest")), "suspect-codes")
     return (
         join_lookup(sales, suspects.select("stock_code", median), ["stock_code"])
         .where(is_far("price"))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.running import with_running
 from tillhouse.products.silver import is_sale, units
-from tillhouse.sources.scratch import materialize
 
 HOLDING = ("customer_id", "stock_code")
 
@@ -28,9 +27,9 @@ def customer_movements(goods: DataFrame) -> DataFrame:
 def _timelines(goods: DataFrame) -> DataFrame:
     """``units`` per invoice and time, only for the few customers and codes that have a return."""
     movements = customer_movements(goods)
-    returned = materialize(movements.where("is_cancelled").select(*HOLDING).distinct(), "returned")
+    returned = movements.where("is_cancelled").select(*HOLDING).distinct()
     return (
-        join_lookup(movements, returned, HOLDING, "left_semi")
+        join_lookup(movements, Lookup.store(returned, "returned"), HOLDING, "left_semi")
         .groupBy(*HOLDING, *_TIME_ORDER)
         .agg(sum_or_zero(units()).alias("units"))
     )

@@ -12,7 +12,8 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """The table ``name`` in its declared schema; a clear error if it is missing."""
     path = input_path(data_dir, name)
     if not files.exists(spark, path):
         raise files.SourceMissingError(f"The source {path} does not exist")
@@ -21,24 +22,24 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) ->
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, uncleaned invoice lines: a Bronze table."""
-    return _read(spark, data_dir, "invoice_lines", schemas.INVOICE_LINES)
+    return read_input(spark, data_dir, "invoice_lines", schemas.INVOICE_LINES)
 
 
 def invoice_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines with every column still text."""
-    return _read(spark, data_dir, "invoice_text", schemas.INVOICE_TEXT)
+    return read_input(spark, data_dir, "invoice_text", schemas.INVOICE_TEXT)
 
 
 def invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source files byte for byte, one row per physical line."""
-    return _read(spark, data_dir, "invoice_csv", schemas.SOURCE_LINES)
+    return read_input(spark, data_dir, "invoice_csv", schemas.SOURCE_LINES)
 
 
 def invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines delivered after the first load, each at least once."""
-    return _read(spark, data_dir, "invoice_feed", schemas.INVOICE_FEED)
+    return read_input(spark, data_dir, "invoice_feed", schemas.INVOICE_FEED)
 
 
 def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-kept sets of rules that map customer scores to segments."""
-    return _read(spark, data_dir, "segment_rules", schemas.SEGMENT_RULES)
+    return read_input(spark, data_dir, "segment_rules", schemas.SEGMENT_RULES)
