@@ -4,6 +4,7 @@ import json
 import os
 import string
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ TOKEN_ID = np.dtype("<u4")
 # Larger slices repeat more of their words, which makes each of them cheaper.
 ENCODING_SLICE_BYTES = 4 * 2**20
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 128
 
 # The UTF-8 bytes that a white-space character can begin with.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -41,36 +43,55 @@ class Encoder:
         definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
         self._by_words = _splits_at_words(json.loads(definition))
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
-        self._shared = spark.sparkContext.broadcast((Tokenizer.from_str(definition), {}))
+        self._memory = spark.sparkContext.broadcast(_new_memory(Tokenizer.from_str(definition)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many belong to each."""
+        memory = self._memory.value
+        if not self._by_words:
+            per_text = _encode(memory.tokenizer, texts.to_pylist())
+            return np.concatenate(per_text), np.array([len(ids) for ids in per_text])
         data, text_bounds = bytes_of(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[text_bounds] = True
-        if self._by_words:
-            is_bound[_word_starts(data)] = True
+        is_bound[text_bounds] = is_bound[_word_starts(data)] = True
         bounds = np.flatnonzero(is_bound)
-        pieces = pc.dictionary_encode(cut_bytes(data, bounds))
-        ids, id_bounds = bytes_of(self._encode_each(pieces.dictionary).take(pieces.indices))
+        words = pc.dictionary_encode(cut_bytes(data, bounds))
+        ids, id_bounds = bytes_of(_recall(memory, words.dictionary).take(words.indices))
         per_text = np.diff(id_bounds[np.searchsorted(bounds, text_bounds)])
         return ids.view(TOKEN_ID), per_text // TOKEN_ID.itemsize
 
-    def _encode_each(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each of some distinct pieces, as bytes."""
-        tokenizer, memory = self._shared.value
-        tokenizer.encode_special_tokens = True
-        if not memory or memory["pieces"].nbytes + memory["ids"].nbytes > _REMEMBERED_BYTES:
-            memory["pieces"] = memory["ids"] = pa.array([], pa.binary())
-        places = pc.index_in(memory["pieces"], pieces)
-        new = np.setdiff1d(np.arange(len(pieces)), to_numpy(places.drop_null()), assume_unique=True)
-        texts = to_numpy(pieces.take(new).cast(pa.string()))
-        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        new_ids = pa.array([np.array(e.ids, TOKEN_ID).tobytes() for e in encodings], pa.binary())
-        ids = pa.concat_arrays([memory["ids"].filter(places.is_valid()), new_ids])
-        memory["pieces"] = pa.concat_arrays([memory["pieces"], pieces.take(new)])
-        memory["ids"] = pa.concat_arrays([memory["ids"], new_ids])
-        return ids.take(np.argsort(np.append(to_numpy(places.drop_null()), new)))
+
+def _new_memory(tokenizer: Tokenizer) -> SimpleNamespace:
+    """The tokenizer, the bytes that each of its ids stands for, and no ``words`` with ``ids`` yet."""
+    token_bytes = [len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())]
+    none = pa.array([], pa.binary())
+    return SimpleNamespace(tokenizer=tokenizer, sizes=np.array(token_bytes), words=none, ids=none)
+
+
+def _encode(tokenizer: Tokenizer, inputs: list, as_words: bool = False) -> list[np.ndarray]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer.encode_special_tokens = True
+    encodings = (tokenizer.encode_batch_fast([one], as_words, False)[0] for one in inputs)
+    return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+
+
+def _recall(memory: SimpleNamespace, words: pa.Array) -> pa.Array:
+    """The ids of each of some distinct words, as bytes. New words are encoded and remembered."""
+    if memory.words.nbytes + memory.ids.nbytes > _REMEMBERED_BYTES:
+        memory.words = memory.ids = pa.array([], pa.binary())
+    places = pc.index_in(memory.words, words)
+    known = to_numpy(places.drop_null())
+    new = np.delete(np.arange(len(words)), known)
+    new_words = words.take(new)
+    texts = to_numpy(new_words.cast(pa.string())).tolist()
+    calls = [texts[n : n + _WORDS_PER_CALL] for n in range(0, len(texts), _WORDS_PER_CALL)]
+    flat = np.concatenate([np.zeros(0, TOKEN_ID), *_encode(memory.tokenizer, calls, as_words=True)])
+    bounds = np.searchsorted(memory.sizes[flat].cumsum(), bytes_of(new_words)[1], side="right")
+    new_ids = cut_bytes(flat, bounds * TOKEN_ID.itemsize)
+    ids = pa.concat_arrays([memory.ids.filter(places.is_valid()), new_ids])
+    memory.words = pa.concat_arrays([memory.words, new_words])
+    memory.ids = pa.concat_arrays([memory.ids, new_ids])
+    return ids.take(np.argsort(np.append(known, new)))
 
 
 def _splits_at_words(definition: dict) -> bool:
