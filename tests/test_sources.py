@@ -12,7 +12,7 @@ from tests import odd_data
 from tests.support import frame, in_order, rows_of, settings
 from tillhouse.sources import csv_source, inputs, scratch
 from tillhouse.sources.extracts import write_extract
-from tillhouse.sources.files import SourceMissingError, UnsafeOverwriteError
+from tillhouse.sources.files import SourceMissingError, UnsafeOverwriteError, earlier_versions
 from tillhouse.sources.tables import SchemaChangedError, Table
 
 
@@ -51,6 +51,22 @@ def test_replace_accepts_a_changed_schema(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(1,), (2,)]
 
 
+def test_a_write_that_fails_midway_leaves_the_earlier_table_and_extract(spark, tmp_path):
+    first, second = spark.range(3), spark.range(5)
+    failing = second.select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("stop")))
+    table = Table(spark, str(tmp_path / "table"))
+    table.overwrite(first)
+    extract = write_extract(first, str(tmp_path / "extract"), ["id"])
+    for write in (table.overwrite, lambda rows: write_extract(rows, extract.path, ["id"])):
+        with pytest.raises(Exception, match="stop"):
+            write(failing.toDF("id"))
+    assert rows_of(table.read()) == rows_of(extract.read()) == rows_of(first)
+
+    table.overwrite(second)
+    (replaced,) = earlier_versions(spark, table.path)
+    assert (table.read().count(), Table(spark, replaced).read().count()) == (5, 3)
+
+
 def test_the_remains_of_an_interrupted_write_can_be_overwritten(spark, tmp_path, rows):
     # The damaged file is made up for the test.
     (tmp_path / "part-00000.parquet").write_bytes(b"PAR1 and then the write stopped")
@@ -104,7 +120,15 @@ def test_odd_text_survives_an_extract(spark, tmp_path):
     assert (extract.row_count, rows_of(extract.read())) == (len(names), rows_of(table))
 
 
-def test_a_long_extract_continues_over_numbered_files(spark, tmp_path):
+@pytest.mark.parametrize("n_rows", [0, 5_000_001])
+def test_a_sorted_extract_is_one_file_at_any_size(spark, as_on_a_cluster, tmp_path, n_rows):
+    extract = write_extract(spark.range(n_rows), str(tmp_path), [F.desc("id")])
+    (file,) = tmp_path.glob("*.csv")
+    is_as_expected = file.read_text().split() == ["id", *map(str, reversed(range(n_rows)))]
+    assert is_as_expected and extract.row_count == n_rows
+
+
+def test_an_extract_continues_over_numbered_files_on_request(spark, tmp_path):
     extract = write_extract(spark.range(250), str(tmp_path), [F.desc("id")], rows_per_file=40)
     files = [list(csv.reader(f.read_text().splitlines())) for f in sorted(tmp_path.glob("*.csv"))]
     assert all(header == ["id"] and len(records) <= 40 for header, *records in files)

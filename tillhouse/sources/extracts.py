@@ -1,19 +1,19 @@
 """CSV extracts for BI tools: UTF-8, a header, doubled inner quotes and empty fields for nulls."""
 
+import csv
+import io
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tillhouse.sources import files
+from tillhouse.sources import files, scratch
 
-# The most rows that one task writes into one file: a few hundred megabytes.
-ROWS_PER_FILE = 5_000_000
+_ONE_FILE = "part-all.csv"
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": ""}
 _KEEP_TEXT = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -38,8 +38,10 @@ class Extract:
     def read_in_order(self) -> DataFrame:
         """As :meth:`read`, with ``row_no``: each row's position in the extract, from 1.
 
-        Rows are numbered file by file, so only one count per file is gathered.
+        A single file is simply read from start to end. Several are numbered file by file.
         """
+        if len(files.visible_names(self.spark, self.path)) == 1:
+            return self.read().select((F.monotonically_increasing_id() + 1).alias("row_no"), "*")
         rows = self.read().withColumns(
             {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
         )
@@ -54,24 +56,37 @@ def write_extract(
     rows: DataFrame,
     path: str,
     order: Sequence[Column | str] = (),
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int | None = None,
 ) -> Extract:
-    """Overwrite the extract folder at ``path`` with the rows of a stored table.
+    """Replace the extract at ``path`` with the rows of a stored table, if the write succeeds.
 
-    With an ``order`` the extract is one sorted file. Only if it outgrows ``rows_per_file`` is it
-    written in parallel, as numbered files that continue one another. Without an order, every task
-    writes its own file and nothing is shuffled.
+    With an ``order`` the extract is one sorted file at any size: all tasks sort and format their
+    range, and the finished parts are joined end to end. Give ``rows_per_file`` to keep them as
+    numbered files instead. Without an order, every task writes its own file, with no shuffle.
     """
-    files.require_replaceable(path, rows)
-    extract = Extract(rows.sparkSession, path, rows.schema, rows.count())
-    if order:
-        file_count = max(1, math.ceil(extract.row_count / rows_per_file))
-        rows = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    spark, size = rows.sparkSession, Observation()
     plain_numbers = {
         field.name: F.call_function("format_number", F.col(field.name), F.lit(_PLAIN_NUMBER))
         for field in rows.schema
         if isinstance(field.dataType, DoubleType)
     }
-    writer = rows.withColumns(plain_numbers).write.mode("overwrite")
-    writer.options(**_DIALECT, **_KEEP_TEXT, maxRecordsPerFile=rows_per_file).csv(path)
-    return extract
+    formatted = (rows.orderBy(*order) if order else rows).withColumns(plain_numbers)
+    writer = formatted.observe(size, F.count("*").alias("rows")).write.mode("append")
+    writer = writer.options(**_DIALECT, **_KEEP_TEXT, maxRecordsPerFile=rows_per_file or 0)
+    with files.replacing(path, rows) as folder:
+        if order and not rows_per_file:
+            parts = scratch.new_path(spark, "extract-parts")
+            writer.csv(parts, header=False)
+            in_order = (f"{parts}/{name}" for name in files.visible_names(spark, parts))
+            files.concatenate(spark, _header(rows.columns), in_order, f"{folder}/{_ONE_FILE}")
+            files.write_note(spark, f"{folder}/_SUCCESS")
+            files.remove_own(spark, parts)
+        else:
+            writer.csv(folder)
+    return Extract(spark, path, rows.schema, size.get["rows"])
+
+
+def _header(columns: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator=_DIALECT["lineSep"]).writerow(columns)
+    return line.getvalue()

@@ -1,6 +1,10 @@
-"""Small metadata operations on whichever file system Spark resolves a path to."""
+"""Operations on whole files and folders, on whichever file system Spark resolves a path to."""
 
 import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Data files, partition folders, markers and logs, checksums, and the staging folder of a write.
 _SPARK_OUTPUT = re.compile(r"part-.+|.+=.*|_.+|\..+\.crc|\.spark-staging-.+")
 
+# How the name of a version begins while it is written, and after it has been replaced.
+_STATES = ("staged-", "replaced-")
+
 
 class SourceMissingError(FileNotFoundError):
     """An input that a job needs does not exist."""
@@ -51,7 +58,7 @@ def require_source(spark: SparkSession, path: str) -> None:
 def require_replaceable(path: str, rows: DataFrame) -> None:
     """Fail unless ``path`` is free, or holds only Spark output that ``rows`` do not come from.
 
-    Spark clears a folder before it writes, so a mistyped path would otherwise lose data.
+    A mistyped path would otherwise displace a folder that is no table at all.
     """
     names = _all_names(rows.sparkSession, path)
     for name in names:
@@ -64,6 +71,70 @@ def require_replaceable(path: str, rows: DataFrame) -> None:
             raise UnsafeOverwriteError(f"Refusing to overwrite {path} with rows read from it")
 
 
+@contextmanager
+def replacing(path: str, rows: DataFrame) -> Iterator[str]:
+    """Yield an empty folder for ``rows``, which takes the place of ``path`` if all goes well.
+
+    Until then the earlier contents stay readable. Afterwards they are kept beside the new ones,
+    among the :func:`earlier_versions`; nothing that an earlier run wrote is ever deleted here.
+    """
+    require_replaceable(path, rows)
+    spark = rows.sparkSession
+    if not _all_names(spark, path):
+        yield path
+        return
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    staged, retired = (f"{_versions_folder(spark, path)}/{state}{stamp}" for state in _STATES)
+    try:
+        yield staged
+    except BaseException:
+        remove_own(spark, staged)
+        raise
+    rename(spark, path, retired)
+    try:
+        rename(spark, staged, path)
+    except BaseException:
+        rename(spark, retired, path)
+        raise
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """What overwrites have replaced at ``path``, oldest first. A retention job may remove these."""
+    folder = _versions_folder(spark, path)
+    return [f"{folder}/{n}" for n in _all_names(spark, folder) if n.startswith(_STATES[1])]
+
+
+def _versions_folder(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    location = system.makeQualified(location)
+    return f"{location.getParent().toString().rstrip('/')}/_versions/{location.getName()}"
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to an unused path, making the folders that lead there."""
+    system, target = locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if not system.rename(locate(spark, path)[1], target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run has named and made itself."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
+def concatenate(spark: SparkSession, first_line: str, parts: Iterable[str], path: str) -> None:
+    """Write a line and then the bytes of all ``parts`` into one file, through a small buffer."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as whole:
+        whole.write(first_line.encode())
+        for part in parts:
+            part_system, part_location = locate(spark, part)
+            with closing(part_system.open(part_location)) as content:
+                content.transferTo(whole)
+
+
 def _plain(uri: str) -> str:
     """A file's URI as Hadoop prints its path."""
     return unquote(uri).replace(":///", ":/", 1)

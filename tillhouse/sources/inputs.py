@@ -12,7 +12,9 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str
+) -> DataFrame:
     """The table ``name`` in its declared schema; a clear error if it is missing."""
     path = input_path(data_dir, name)
     if not files.exists(spark, path):

@@ -49,5 +49,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def release(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. Results that still read from it are lost."""
-    system, location = files.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(location, True)
+    files.remove_own(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")

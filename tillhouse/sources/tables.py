@@ -12,6 +12,9 @@ from tillhouse.sources import files
 # What Spark reports for the remains of an interrupted write, which have no schema to protect.
 _NO_SCHEMA_CONDITIONS = ("UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER")
 
+# Formats without a transaction log, whose own overwrite clears the table before it writes.
+_PLAIN_FILE_FORMATS = ("parquet", "orc", "avro", "json")
+
 
 class SchemaChangedError(ValueError):
     """Rows were refused because their columns differ from those of the stored table."""
@@ -52,13 +55,19 @@ class Table:
         return self.spark.read.format(self.format).load(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. A changed schema is refused, and leaves the table as it was."""
+        """Replace all rows. A changed schema or a failed write leaves the table as it was."""
         self._require_same_schema(rows)
-        self._overwriter(rows).save(self.path)
+        self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
-        self._overwriter(rows).option("overwriteSchema", True).save(self.path)
+        """Replace all rows and the schema. A failed write leaves the table as it was."""
+        if self.format in _PLAIN_FILE_FORMATS:
+            with files.replacing(self.path, rows) as folder:
+                self._writer(rows).mode("append").save(folder)
+        else:
+            files.require_replaceable(self.path, rows)
+            options = {"overwriteSchema": True, "partitionOverwriteMode": "static"}
+            self._writer(rows).mode("overwrite").options(**options).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A changed schema is refused."""
@@ -69,10 +78,6 @@ class Table:
         writer = rows.write.format(self.format)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
-        files.require_replaceable(self.path, rows)
-        return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-
     def _require_same_schema(self, rows: DataFrame) -> None:
         stored = self._stored_schema()
         if stored is not None and (differences := schema_differences(stored, rows.schema)):
