@@ -121,6 +121,7 @@ def odd_files() -> dict[str, list[bytes]]:
         "dirty é+%.csv": [HEADER, *records(120, 0.3), *broken, ",,,,,,,", '8,A,B,1,,1,1,"X, Y'],
         "quoted.csv": ['"In,voice",Code,Name,Qty,Date,Price,Id,Land', *records(60, 0.05, True)],
         "header_only.csv": [HEADER],
+        "blank_header.csv": ["", *records(2, 0)],
     }
     return {
         name: [text.encode(ENCODING, "replace") for text in lines] for name, lines in files.items()

@@ -5,9 +5,9 @@ import logging
 import pytest
 
 from tests import odd_data
-from tests.support import assert_same, frame, line, rows_of, run_sql
+from tests.support import assert_same, frame, line, rows_of, run_sql, settings
 from tillhouse.customers.silver import store_silver_customer
-from tillhouse.ingest.bronze import conform_lines, load_bronze, type_lines
+from tillhouse.ingest.bronze import conform_lines, load_bronze, load_bronze_inferred, type_lines
 from tillhouse.ingest.preflight import file_shapes
 from tillhouse.ingest.quarantine import quarantine_records
 from tillhouse.quality.row_counts import RowCountError, reconcile_counts
@@ -29,6 +29,18 @@ def test_bronze_holds_every_record_also_after_a_rerun(lake, source, odd_dir):
         assert_same(lake.read(BRONZE), expected)
 
 
+@pytest.mark.parametrize("load", [load_bronze, load_bronze_inferred])
+def test_line_one_is_the_header_even_if_it_is_blank(spark, lake, tmp_path, load):
+    records = [f"1,A,MUG,{n},2023-03-26 01:30:00,2.5,7.0,Northland".encode() for n in range(40)]
+    first_lines = [b"", b" \t", csv_source.HEADER.encode()]
+    contents = {f"{n}.csv": [first, b"", *records] for n, first in enumerate(first_lines)}
+    source = odd_data.write_source(tmp_path / "source", contents)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert load(lake, source) == (120, 120)
+    stored = lake.read(BRONZE).where("invoice_date = TIMESTAMP_NTZ '2023-03-26 01:30:00'")
+    assert rows_of(stored.groupBy("quantity").count()) == [(n, 3) for n in range(40)]
+
+
 def test_bronze_with_another_schema_is_not_replaced(spark, lake, source):
     lake.write(BRONZE, spark.range(3))
     with pytest.raises(SchemaChangedError):

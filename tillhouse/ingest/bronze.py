@@ -15,7 +15,7 @@ def type_lines(text_lines: DataFrame, extra_date_format: str | None = None) -> D
     return text_lines.withColumns(typed_line_columns(extra_date_format))
 
 
-def conform_lines(lines: DataFrame) -> DataFrame:
+def conform_lines(lines: DataFrame, extra_date_format: str | None = None) -> DataFrame:
     """Bring eight columns of any names and types into the Bronze form, by position.
 
     This adopts a table whose schema was inferred from the source, where ids and prices are doubles
@@ -23,7 +23,8 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     """
     named = lines.toDF(*LINE_COLUMNS)
     kinds = dict(named.dtypes)
-    parsed = {name: cast for name, cast in typed_line_columns().items() if kinds[name] == "string"}
+    casts = typed_line_columns(extra_date_format)
+    parsed = {name: cast for name, cast in casts.items() if kinds[name] == "string"}
     declared = (F.col(field.name).try_cast(field.dataType) for field in INVOICE_LINES)
     return named.withColumns(parsed).select(*declared)
 
@@ -31,10 +32,25 @@ def conform_lines(lines: DataFrame) -> DataFrame:
 def load_bronze(lake: Lakehouse, source: str, extra_date_format: str | None = None) -> RowCounts:
     """Overwrite Bronze with every record of the CSV ``source``, and reconcile the row counts.
 
-    The source's records are counted as they stream past, so it is read only once.
+    The source's lines are counted as they stream past, before parsing, so it is read only once.
     """
     source_size = Observation()
-    records = csv_source.read_as_text(lake.spark, source)
+    records = csv_source.read_records(lake.spark, source).select("record")
     records = records.observe(source_size, F.count("*").alias("records"))
-    stored = lake.write(BRONZE, type_lines(records, extra_date_format)).read()
+    lines = type_lines(csv_source.split_records(records), extra_date_format)
+    stored = lake.write(BRONZE, lines).read()
     return reconcile_counts("Bronze load", source_size.get["records"], stored.count())
+
+
+def load_bronze_inferred(
+    lake: Lakehouse, source: str, extra_date_format: str | None = None
+) -> RowCounts:
+    """As :func:`load_bronze`, but parse with the types that the source itself suggests.
+
+    That takes two more passes. It also reads spellings that the declared types refuse, such as
+    ``1e3``, in a column that holds nothing but numbers.
+    """
+    lines = conform_lines(csv_source.read_inferred(lake.spark, source), extra_date_format)
+    stored = lake.write(BRONZE, lines).read()
+    records = csv_source.read_records(lake.spark, source)
+    return reconcile_counts("Bronze load", records.count(), stored.count())

@@ -4,10 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import INVOICE_TEXT, LINE_COLUMNS
-from tillhouse.sources.csv_source import DIALECT, ENCODING
-
-# Spark's CSV reader skips a line that holds nothing but spaces and control characters.
-_VISIBLE_CHARACTER = r"[^\x00-\x20]"
+from tillhouse.sources.csv_source import DIALECT, ENCODING, VISIBLE_CHARACTER
 
 # A quoted field, up to its closing quote or else the end of the line.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
@@ -31,7 +28,7 @@ def parse_lines(source_lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "text",
-        ((F.col("line_no") != 1) & F.col("text").rlike(_VISIBLE_CHARACTER)).alias("is_record"),
+        ((F.col("line_no") != 1) & F.col("text").rlike(VISIBLE_CHARACTER)).alias("is_record"),
         F.col("fields.malformed").isNull().alias("is_well_formed"),
         *(f"fields.{name}" for name in LINE_COLUMNS),
     )

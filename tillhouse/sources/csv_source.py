@@ -1,7 +1,12 @@
 """The source: Latin-1 CSV files with a header line and one invoice line per physical line."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tillhouse.schemas import INVOICE_TEXT
 from tillhouse.sources import files
@@ -15,26 +20,47 @@ HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,C
 # few or too many fields are padded with nulls or cut instead of failing the read.
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# A line without any such character is blank: it holds only spaces and control characters.
+VISIBLE_CHARACTER = r"[^\x00-\x20]"
+
+
+def read_records(spark: SparkSession, source: str, encoding: str = ENCODING) -> DataFrame:
+    """``file_name`` and the unparsed ``record`` of every line that is not first or blank."""
+    files.require_source(spark, source)
+    return _records(spark.read.text(source, recursiveFileLookup=True), encoding)
+
+
+def split_records(records: DataFrame, *keep: str, schema: StructType = INVOICE_TEXT) -> DataFrame:
+    """The columns ``keep``, then each record's fields by position. Empty fields are null."""
+    parsed = records.select(*keep, F.from_csv("record", schema.toDDL(), DIALECT).alias("fields"))
+    return parsed.select(*keep, "fields.*")
 
 
 def read_as_text(spark: SparkSession, source: str, encoding: str = ENCODING) -> DataFrame:
-    """The records of a file or folder as eight text columns, taken by position.
+    """The records of a file or folder as eight text columns. Header names are ignored."""
+    return split_records(read_records(spark, source, encoding))
 
-    Header names are ignored, blank lines are skipped, and empty fields are null.
-    """
+
+def infer_schema(spark: SparkSession, source: str, encoding: str = ENCODING) -> StructType:
+    """The header's names with types guessed from all records. Times are wall-clock times."""
     files.require_source(spark, source)
-    return spark.read.options(**_FILE_OPTIONS).csv(source, INVOICE_TEXT, encoding=encoding)
+    reader = spark.read.options(**DIALECT, header=True, recursiveFileLookup=True)
+    return StructType(
+        [
+            StructField(f.name, TimestampNTZType()) if f.dataType == TimestampType() else f
+            for f in reader.csv(source, inferSchema=True, encoding=encoding).schema
+        ]
+    )
 
 
 def read_inferred(spark: SparkSession, source: str, encoding: str = ENCODING) -> DataFrame:
     """The records under their header's names, with types guessed in an extra pass.
 
-    This is for exploring a new source. One dirty value changes a guessed type, so loads use
+    This suits a new source. One dirty value changes a guessed type, so regular loads use
     :func:`read_as_text` and declared types.
     """
-    files.require_source(spark, source)
-    return spark.read.options(**_FILE_OPTIONS).csv(source, inferSchema=True, encoding=encoding)
+    schema = infer_schema(spark, source, encoding)
+    return split_records(read_records(spark, source, encoding), schema=schema)
 
 
 def read_physical_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -64,9 +90,37 @@ def read_physical_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_as_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """As :func:`read_as_text`, for files as they land, with each record's ``file_name``."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    records = reader.csv(folder, INVOICE_TEXT, encoding=ENCODING)
-    return records.select(_file_name(), "*")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return split_records(_records(reader.text(folder), ENCODING), "file_name")
+
+
+def _records(lines: DataFrame, encoding: str) -> DataFrame:
+    """Drop the first line of each file, and blank lines, straight from a scan of text files.
+
+    Spark's own header option drops the first line that is not blank, which may be a record. A task
+    reads its splits one after another, so a header is the row at which a file's first split begins.
+    Only one number per row goes to Python to find those; the lines stay in the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def begins(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in splits:
+            split = np.append(previous, batch.to_numpy())
+            previous = split[-1]
+            yield pa.array(split[1:] != split[:-1])
+
+    start = F.col("_metadata.file_block_start")
+    begins_split = begins.asNondeterministic()(F.xxhash64("_metadata.file_path", start))
+    return (
+        lines.select(
+            _file_name(),
+            F.decode(F.col("value").cast("binary"), encoding).alias("record"),
+            (begins_split & (start == 0)).alias("is_header"),
+        )
+        .where(~F.col("is_header") & F.col("record").rlike(VISIBLE_CHARACTER))
+        .drop("is_header")
+    )
 
 
 def _file_name() -> Column:
