@@ -50,7 +50,8 @@ def monthly_outcomes(lines, key, measure, kind):
                    unnest([0, 1, 2]) AS step
             FROM ${{{lines}}}
         )
-        SELECT {key}, [2023, 2024, 2024][step + 1] AS year, [12, 1, 2][step + 1] AS month,
+        SELECT {key}, year(DATE '2023-12-01' + to_months(step))::INTEGER AS year,
+               month(DATE '2023-12-01' + to_months(step))::INTEGER AS month,
                coalesce(sum({measure}) FILTER (number = step), 0)::{kind} AS actual,
                coalesce(sum({measure}) FILTER (number = -1), 0)::{kind} AS last_month,
                coalesce(sum({measure}) FILTER (number = step - 12), 0)::{kind} AS last_year
@@ -168,6 +169,41 @@ def test_a_steady_series_is_forecast_as_steady_and_a_cutoff_starts_a_month(spark
         seasonal_forecast(lines, "country", "quantity", date(2023, 9, 2), months=2)
 
 
+def next_month(spark, quantities):
+    """The forecast for January 2024 of a series that ends in the month before."""
+    months = (divmod(2024 * 12 - len(quantities) + n, 12) for n in range(len(quantities)))
+    days = (f"{year}-{month + 1:02}-09" for year, month in months)
+    lines = frame(spark, [line(quantity=q, invoice_date=day) for q, day in zip(quantities, days)])
+    return seasonal_forecast(lines, "country", "quantity", date(2024, 1, 1), 1).first().forecast
+
+
+def test_a_lasting_jump_is_followed_and_a_single_spike_is_not(spark):
+    assert next_month(spark, [1] * 7 + [500] * 4) == 500
+    assert next_month(spark, [1] * 8 + [500] + [1] * 2) < 2
+
+
+def test_seasons_are_learned_from_months_of_any_age(spark):
+    busy_januaries = ([25] + [10] * 11) * 8
+    assert next_month(spark, busy_januaries + [10] * 48) > 18
+
+
+def test_the_models_also_hold_at_a_cutoff_that_they_were_not_tuned_on(spark, sample_dir):
+    cutoff = date(2023, 9, 1)
+    churn = queries.churn_risk(spark, sample_dir, cutoff).toPandas()
+    spend = queries.customer_spend_forecast(spark, sample_dir, cutoff).toPandas()
+    returns = queries.return_risk(spark, sample_dir, cutoff).toPandas()
+    assert area_under_roc(churn.churn_probability, churn.churned) >= 0.78
+    assert spend.predicted_spend.rank().corr(spend.actual_spend.rank()) >= 0.4
+    assert area_under_roc(returns.return_probability, returns.returned) >= 0.62
+    for forecast, outcomes, most in [
+        (queries.product_demand_forecast, DEMAND_OUTCOMES, 1.0),
+        (queries.country_sales_forecast, SALES_OUTCOMES, 0.8),
+    ]:
+        actual = run_sql(outcomes.replace("2023-12-01", str(cutoff)), sample_dir)
+        error, last_month_error, _ = forecast_errors(forecast(spark, sample_dir, cutoff), actual)
+        assert error < most * last_month_error
+
+
 def test_return_risk_ranks_the_returned_sales_first(spark, sample_dir):
     result = queries.return_risk(spark, sample_dir).toPandas()
     assert area_under_roc(result.return_probability, result.returned) >= 0.7

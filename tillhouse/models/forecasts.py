@@ -2,7 +2,8 @@
 
 Most series are too short and too noisy to show their own seasons, so all share the seasonal shape
 of their total. Each has its own level: an exponentially weighted mean of its months since it
-began, with the season taken out and with months without lines counted as zero.
+began, with the season taken out and with months without lines counted as zero. All history is
+used. An isolated spike is damped, while a series that has taken off begins anew at its new level.
 """
 
 from collections import defaultdict
@@ -20,11 +21,11 @@ from tillhouse.sources.scratch import materialize
 # Each month weighs this much of the month after it.
 MONTHLY_DECAY = 0.8
 
-# A month counts as at most this many typical months of its series, which tames mistyped lines.
-OUTLIER_FACTOR = 3
+# A month stands out when it exceeds this many typical months of its series.
+STANDS_OUT = 3
 
-# Months of history that are fitted; with the decay, earlier ones would weigh next to nothing.
-FITTED_MONTHS = 48
+# A series has taken off when this many of its latest months all stand out.
+TAKE_OFF_MONTHS = 3
 
 # Every season is pulled towards "no effect" as if by this many ordinary months.
 _SEASON_PRIOR = 0.5
@@ -52,16 +53,13 @@ def seasonal_forecast(
         raise ValueError(f"The cutoff must be the first day of a month, not {cutoff}")
     start = month_number_of(cutoff)
     number, total = F.col("number"), F.col("total")
-    fitted = F.when(number.between(start - FITTED_MONTHS, start - 1), total.cast("double"))
-    limit = OUTLIER_FACTOR * F.median(F.abs(fitted)).over(Window.partitionBy(key))
-    series = materialize(
+    monthly = (
         lines.where(month_number() < start + months)
         .groupBy(key, month_number().alias("number"))
         .agg(sum_or_zero(measure).alias("total"))
-        .withColumn("tamed", F.signum(fitted) * F.least(F.abs(fitted), limit)),
-        "monthly-series",
     )
-    seasons = F.lit(_seasonal_indices(series))
+    series = materialize(_with_fitted_history(monthly, key, start), "monthly-series")
+    seasons = F.lit(_seasonal_indices(series.where("NOT took_off")))
 
     def season(month: Column) -> Column:
         return seasons[F.pmod(month, F.lit(12))]
@@ -71,8 +69,8 @@ def seasonal_forecast(
 
     actuals = [sum_or_zero(F.when(number == start + step, total)) for step in range(months)]
     summaries = series.groupBy(key).agg(
-        F.greatest(F.min(number), F.lit(start - FITTED_MONTHS)).alias("began"),
-        sum_or_zero(weight(number) * F.col("tamed")).alias("weighted_total"),
+        F.min(F.when(F.isnotnull("fitted"), number)).alias("began"),
+        sum_or_zero(weight(number) * F.col("fitted")).alias("weighted_total"),
         F.array(*actuals).alias("actuals"),
     )
     weighted_months = F.aggregate(
@@ -94,12 +92,33 @@ def seasonal_forecast(
     )
 
 
+def _with_fitted_history(monthly: DataFrame, key: str, start: int) -> DataFrame:
+    """Add whether the series ``took_off``, and each past month's ``fitted`` value.
+
+    A month that stands out from both of its neighbours too is probably a mistyped line, and is cut
+    down to where it would not. The months before a take-off are not fitted. The calendar bounds
+    each window partition.
+    """
+    whole = Window.partitionBy(key)
+    in_time = whole.orderBy("number")
+    past = F.when(F.col("number") < start, F.col("total").cast("double"))
+    size, is_latest = F.abs(past), F.col("number") >= start - TAKE_OFF_MONTHS
+    neighbours = F.lag(size).over(in_time), F.lead(size).over(in_time)
+    stands_out = is_latest & (past > STANDS_OUT * F.col("typical"))
+    damped = F.signum(past) * F.least(size, STANDS_OUT * F.greatest("typical", *neighbours))
+    return (
+        monthly.withColumn("typical", F.median(size).over(whole))
+        .withColumn("took_off", F.count_if(stands_out).over(whole) == TAKE_OFF_MONTHS)
+        .withColumn("fitted", F.when(is_latest | ~F.col("took_off"), damped))
+    )
+
+
 def _seasonal_indices(series: DataFrame) -> list[float]:
     """How each calendar month, from January, compares with the average over all series.
 
     Only one total per fitted month leaves the cluster.
     """
-    totals = series.dropna(subset="tamed").groupBy("number").agg(F.sum("tamed")).collect()
+    totals = series.dropna(subset="fitted").groupBy("number").agg(F.sum("fitted")).collect()
     sizes = {number: max(total, 0.0) for number, total in totals}
     if not any(sizes.values()):
         return [1.0] * 12
