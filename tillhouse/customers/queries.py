@@ -32,13 +32,16 @@ def silver_customer(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def customer_metrics(spark: SparkSession, data_dir: str, anchor: date | None = None) -> DataFrame:
-    """Each customer's unscored metrics, with recency as of ``anchor`` or the data's last day."""
+    """Each customer's unscored metrics, as of ``anchor`` or the data's last day."""
     return money_as_double(rfm.rfm_metrics(_purchases(spark, data_dir), anchor))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def customer_rfm(
+    spark: SparkSession, data_dir: str, root: str | None = None, anchor: date | None = None
+) -> DataFrame:
     """Store and return the Gold table of customer metrics, scores and segments."""
-    return Lakehouse.at(spark, root).write(lakehouse.CUSTOMER_RFM, _rfm(spark, data_dir)).read()
+    scored = rfm.customer_rfm(_purchases(spark, data_dir), anchor)
+    return Lakehouse.at(spark, root).write(lakehouse.CUSTOMER_RFM, scored).read()
 
 
 def customer_rfm_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -52,9 +52,17 @@ def with_recency(totals: DataFrame, anchor: date | None = None) -> DataFrame:
     return totals.withColumn("recency", F.datediff(wall_clock(anchor), "last_purchase"))
 
 
+def totals_as_of(purchases: DataFrame, anchor: date | None) -> DataFrame:
+    """Customer totals without the purchases dated after the day ``anchor``. Undated ones count."""
+    if anchor is not None:
+        next_day = wall_clock(date.fromordinal(anchor.toordinal() + 1))
+        purchases = purchases.where(F.isnull("invoice_date") | (F.col("invoice_date") < next_day))
+    return CUSTOMER_TOTALS.of(purchases)
+
+
 def rfm_metrics(purchases: DataFrame, anchor: date | None = None) -> DataFrame:
-    """The three exact metrics of every customer, without scores."""
-    totals = materialize(CUSTOMER_TOTALS.of(purchases), "customer-totals")
+    """The three exact metrics of every customer, without scores, as of the day ``anchor``."""
+    totals = materialize(totals_as_of(purchases, anchor), "customer-totals")
     return with_recency(totals, anchor).select("customer_id", *METRICS)
 
 
@@ -85,8 +93,8 @@ def rfm_from_totals(
 def customer_rfm(
     purchases: DataFrame, anchor: date | None = None, rules: Sequence[SegmentRule] = STANDARD_RULES
 ) -> DataFrame:
-    """The Gold customer table: metrics, scores and segment of every customer in Silver rows."""
-    return rfm_from_totals(CUSTOMER_TOTALS.of(purchases), anchor, rules)
+    """The Gold customer table: metrics, scores and segment of every customer, as of ``anchor``."""
+    return rfm_from_totals(totals_as_of(purchases, anchor), anchor, rules)
 
 
 def score_by_thresholds(
