@@ -87,6 +87,7 @@ def test_fee_codes_are_told_from_products_that_share_one_sign(spark):
 
     fees = [
         *lines("SHIP2", "Express delivery", [1], [9]),
+        *lines("MKTFEE", "Marketplace", [1], [30] * 10),
         *lines("gift_10", "Gift voucher", [1, 2], [10]),
         *lines("X", None, [1], [-40, -300]),
         *lines("99999", "Platform cut", [1, -1], [3, 10, 35, 80, 200]),
@@ -94,6 +95,7 @@ def test_fee_codes_are_told_from_products_that_share_one_sign(spark):
     products = [
         *lines("10001", "DELIVERY VAN TOY", [1, 6, 12], [2, 3] * 3),
         *lines("10002", "OAK DRESSER", [1], [150] * 20),
+        *lines("COFFEE", "GROUND BEANS", [2, 6, 12], [4] * 9),
         *lines("PADS", "COFFEE PADS", [1, 4], [1] * 9),
         *lines("POST", "Postage", [1], [5, 50] * 9),
         *(line(stock_code=str(code)) for code in range(20000, 20100)),
@@ -102,6 +104,7 @@ def test_fee_codes_are_told_from_products_that_share_one_sign(spark):
     assert rows_of(found.select("stock_code", "kind")) == [
         ("99999", "fee"),
         ("GIFT_10", "voucher"),
+        ("MKTFEE", "fee"),
         ("SHIP2", "fee"),
         ("X", "adjustment"),
     ]

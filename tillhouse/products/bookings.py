@@ -32,27 +32,31 @@ def unlisted_fee_codes(goods: DataFrame, min_signs: int = 2) -> DataFrame:
     """The codes that show several signs of not being a physical product.
 
     No one sign is enough, since real products also sell singly or have "delivery" in their name.
+    Nor is the spelling of a code, such as COFFEE: one sign must come from its name or behaviour.
     Each row has the likely ``kind``, the ``signs`` found and the net amount at stake, so that a
     person can decide whether to add the code to the fee list.
     """
     code, name = F.col("stock_code"), F.col("description")
-    worded_kind = first_label(
-        (kind, code.rlike(f"(?i){words}") | name.rlike(rf"(?i)\b(?:{words})\b"))
-        for kind, words in BOOKING_WORDS.items()
-    )
+    in_name = [(kind, name.rlike(rf"(?i)\b(?:{words})\b")) for kind, words in BOOKING_WORDS.items()]
+    in_code = [(kind, code.rlike(f"(?i){words}")) for kind, words in BOOKING_WORDS.items()]
+    worded_kind = first_label([*in_name, *in_code])
     is_established = F.col("line_count") >= MIN_LINES_FOR_BEHAVIOUR
-    signs = {
-        "unusual_code": F.col("pattern_share") < USUAL_PATTERN_SHARE,
-        "booking_words": worded_kind.isNotNull(),
+    behaviour = {
         "single_units": is_established & (F.col("single_unit_share") >= SINGLE_UNIT_SHARE),
         "no_list_price": is_established & (F.col("price_variation") >= PRICE_VARIATION),
         "negative_prices": F.col("negative_price_share") > 0.5,
     }
+    signs = {
+        "unusual_code": F.col("pattern_share") < USUAL_PATTERN_SHARE,
+        "booking_words": worded_kind.isNotNull(),
+        **behaviour,
+    }
+    beyond_spelling = first_label([*in_name, *behaviour.items()]).isNotNull()
     found = F.array_compact(F.array(*(F.when(sign, label) for label, sign in signs.items())))
     kind = F.coalesce(worded_kind, first_label([("adjustment", signs["negative_prices"])], "fee"))
     return money_as_double(
         _with_pattern_share(materialize(_code_profiles(goods), "code-profiles"))
-        .where(F.size(found) >= min_signs)
+        .where((F.size(found) >= min_signs) & beyond_spelling)
         .select(
             code,
             name,
