@@ -5,7 +5,7 @@ from pathlib import Path
 from tests import odd_data
 from tests.support import rows_of
 from tillhouse.cli import main
-from tillhouse.sources.lakehouse import BRONZE, MONTHLY_SALES
+from tillhouse.sources.lakehouse import BRONZE, MONTHLY_SALES, SILVER_PRODUCT
 
 
 def test_preflight_fails_for_invalid_or_missing_files(spark, tmp_path, capsys):
@@ -41,3 +41,10 @@ def test_deliveries_need_a_started_bronze_and_queries_take_arguments(spark, lake
     query = ["query", "country_sales_forecast", f"{lake.root}/bronze", "--set", "cutoff=2022-07-01"]
     assert main(query, spark) == 0
     assert "Avelmark|2022|    9|" in capsys.readouterr().out
+
+
+def test_types_can_be_inferred_and_rules_changed(spark, lake, tmp_path):
+    source = odd_data.write_source(tmp_path / "source", odd_data.odd_files())
+    assert main(["load", f"{source}/clean.csv", lake.root, "--infer-types"], spark) == 0
+    assert main(["stage", "silver_product", lake.root, "--rules", '{"fee_codes": []}'], spark) == 0
+    assert lake.read(SILVER_PRODUCT).where("stock_code != '' AND NOT is_product_code").isEmpty()

@@ -11,7 +11,8 @@ from tests.support import assert_same, frame, line, rows_of, run_sql
 from tillhouse.customers.exports import export_customer_rfm
 from tillhouse.plans import progress, runs
 from tillhouse.plans.dashboards import publish_dashboards
-from tillhouse.plans.stages import STAGES
+from tillhouse.plans.rules import Rules
+from tillhouse.plans.stages import stages
 from tillhouse.products.exports import export_cancellation_rates, export_top_products
 from tillhouse.sources import inputs, lakehouse
 from tillhouse.sources.files import SourceMissingError
@@ -49,7 +50,7 @@ def test_a_full_run_replaces_every_table_and_extract(spark, lake, source, odd_di
     figures = {(row.layer, row.dataset): (row.row_count, row.control_total) for row in summary}
     assert len(figures) == 16
     assert figures["bronze", "bronze"] == figures["silver", "silver_sales"]
-    for dataset in runs.EXPORTS:
+    for dataset in (dataset for dataset in DEFINITIONS if dataset.layer == "gold"):
         records = []
         for file in Path(lake.extract_path(dataset)).glob("*.csv"):
             with file.open(encoding="utf-8", newline="") as text:
@@ -110,7 +111,7 @@ def test_a_stopped_run_resumes_without_touching_complete_tables(spark, lake, odd
 
 def test_a_table_is_rebuilt_once_its_source_changes_or_it_is_damaged(spark, lake):
     def resume():
-        built_in = runs.run_stage(lake, STAGES["silver_sales"], progress.start_run(lake), True)
+        built_in = runs.run_stage(lake, stages()["silver_sales"], progress.start_run(lake), True)
         return built_in[lakehouse.SILVER_SALES], lake.read(lakehouse.SILVER_SALES).count()
 
     lake.write(lakehouse.BRONZE, frame(spark, [line()]))
@@ -134,4 +135,25 @@ def test_extract_thresholds_are_parameters_and_ties_at_the_limit_are_kept(spark,
 
 def test_a_stage_needs_the_layer_before_it(lake):
     with pytest.raises(SourceMissingError, match="silver_sales"):
-        runs.run_stage(lake, STAGES["gold_sales"], run=1)
+        runs.run_stage(lake, stages()["gold_sales"], run=1)
+
+
+def test_changed_rules_rebuild_only_what_they_affect_and_reach_the_extracts(spark, lake):
+    lines = [line(stock_code=code, quantity=n) for n, code in enumerate(["POST", "DEBT", "A"], 1)]
+    lake.write(lakehouse.BRONZE, frame(spark, lines))
+    runs.build_tables(lake)
+    rules = Rules.from_json(
+        """{"fee_codes": ["DEBT"], "rank_limit": 1, "min_related": 1,
+            "segments": [{"segment": "Fresh", "r": [5, 5]}]}"""
+    )
+    rebuilt = runs.finish_tables(lake, rules).where("built_in_run = 2")
+    assert {row.dataset for row in rebuilt.collect()} == {
+        "silver_product",
+        "top_products",
+        "product_cancellation_rate",
+        "customer_rfm",
+    }
+    extracts = {d.name: extract.read() for d, extract in runs.write_extracts(lake, rules).items()}
+    assert rows_of(extracts["top_products"].select("stock_code")) == [("A",)]
+    assert extracts["product_cancellation_rate"].count() == 2
+    assert extracts["customer_rfm"].first().segment == "Fresh"

@@ -15,13 +15,14 @@ from tillhouse.customers import queries as customers
 from tillhouse.incremental import queries as incremental
 from tillhouse.incremental.bronze import merge_delivery, start_bronze
 from tillhouse.ingest import queries as ingest
-from tillhouse.ingest.bronze import conform_lines, load_bronze
+from tillhouse.ingest.bronze import conform_lines, load_bronze, load_bronze_inferred
 from tillhouse.ingest.preflight import file_shapes
 from tillhouse.ingest.quarantine import quarantine_records
 from tillhouse.models import queries as models
 from tillhouse.plans import progress, runs
 from tillhouse.plans.dashboards import publish_dashboards
-from tillhouse.plans.stages import STAGES
+from tillhouse.plans.rules import Rules
+from tillhouse.plans.stages import stages
 from tillhouse.products import queries as products
 from tillhouse.quality import queries as quality
 from tillhouse.sales import queries as sales
@@ -86,28 +87,32 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the source into Bronze."""
-    load_bronze(_lake(spark, args), args.source, args.date_format)
+    if args.infer_types:
+        load_bronze_inferred(_lake(spark, args), args.source, args.date_format)
+    else:
+        load_bronze(_lake(spark, args), args.source, args.date_format)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build every table and extract from the source."""
-    _show(runs.full_run(spark, args.source, args.root, args.format, args.date_format), args)
+    options = args.format, args.date_format, args.rules
+    _show(runs.full_run(spark, args.source, args.root, *options), args)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one stage from the stored layer before it."""
     lake = _lake(spark, args)
-    runs.run_stage(lake, STAGES[args.name], progress.start_run(lake))
+    runs.run_stage(lake, stages(args.rules)[args.name], progress.start_run(lake))
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the Silver and Gold tables that are missing, half-written or stale."""
-    _show(runs.finish_tables(_lake(spark, args)), args)
+    _show(runs.finish_tables(_lake(spark, args), args.rules), args)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the CSV extracts of the stored Gold tables."""
-    runs.write_extracts(_lake(spark, args))
+    runs.write_extracts(_lake(spark, args), args.rules)
 
 
 def dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,20 +183,27 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(path)
         return options
 
-    stages = {name: f"Reads {stage.source.name}." for name, stage in STAGES.items()}
+    sources = {name: f"Reads {stage.source.name}." for name, stage in stages().items()}
     queries = {name: _purpose(function) for name, function in QUERIES.items()}
     streams = {name: _purpose(start) for name, (start, _) in STREAMS.items()}
     tables = {name: _purpose(read) for name, (_, read) in STREAMS.items()}
 
     add(preflight, "source")
     add(quarantine, "source", "root")
-    for command in (load, run):
-        add(command, "source", "root").add_argument(
+    load_options, run_options = add(load, "source", "root"), add(run, "source", "root")
+    load_options.add_argument("--infer-types", action="store_true", help="guess the column types")
+    for options in (load_options, run_options):
+        options.add_argument(
             "--date-format", help="a second date pattern besides ISO, such as 'M/d/yyyy H:mm'"
         )
-    add(stage, "root", **stages)
-    add(resume, "root")
-    add(export, "root")
+    ruled = run_options, add(stage, "root", **sources), add(resume, "root"), add(export, "root")
+    for options in ruled:
+        options.add_argument(
+            "--rules",
+            type=Rules.from_json,
+            default=Rules(),
+            help=f"JSON object that sets any of {', '.join(vars(Rules()))}",
+        )
     add(dashboards, "root")
     add(merge, "delivery", "root").add_argument("--history", help="table of lines to start from")
     query_options = add(query, "data_dir", **queries)

@@ -13,7 +13,8 @@ from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.bronze import load_bronze, type_lines
 from tillhouse.operators.stacking import stack
 from tillhouse.plans import progress
-from tillhouse.plans.stages import GOLD_STAGES, SILVER_STAGES, Stage
+from tillhouse.plans.rules import Rules
+from tillhouse.plans.stages import Stage, stages
 from tillhouse.products.exports import export_cancellation_rates, export_top_products
 from tillhouse.sales.exports import export_sales
 from tillhouse.sales.gold import GOLD_GRAINS
@@ -24,13 +25,6 @@ from tillhouse.sources.lakehouse import Dataset, Lakehouse
 
 log = logging.getLogger(__name__)
 
-EXPORTS = {
-    lakehouse.TOP_PRODUCTS: export_top_products,
-    lakehouse.CANCELLATION_RATE: export_cancellation_rates,
-    **{dataset: partial(export_sales, dataset=dataset) for dataset in GOLD_GRAINS},
-    lakehouse.CUSTOMER_RFM: export_customer_rfm,
-}
-
 # The column of each table whose sum a full run reports as its control total.
 CONTROL_COLUMNS = {
     lakehouse.BRONZE: "quantity",
@@ -47,9 +41,9 @@ CONTROL_COLUMNS = {
 def run_stage(lake: Lakehouse, stage: Stage, run: int, resume: bool = False) -> dict[Dataset, int]:
     """Write a stage's tables from its stored source, and return the run that built each.
 
-    With ``resume``, tables that are already complete for that source are left untouched.
+    With ``resume``, tables that are already complete for that source and those rules are kept.
     """
-    source_version = progress.version_of(lake, stage.source)
+    source_version = f"{progress.version_of(lake, stage.source)}{stage.settings}"
     built_in = {
         output: progress.completed_in_run(lake, output, source_version) if resume else None
         for output in stage.outputs
@@ -63,18 +57,21 @@ def run_stage(lake: Lakehouse, stage: Stage, run: int, resume: bool = False) ->
     return {output: earlier_run or run for output, earlier_run in built_in.items()}
 
 
-def build_tables(lake: Lakehouse, resume: bool = False) -> dict[Dataset, int]:
+def build_tables(
+    lake: Lakehouse, resume: bool = False, rules: Rules = Rules()
+) -> dict[Dataset, int]:
     """Build Silver from stored Bronze, then Gold from stored Silver; see :func:`run_stage`."""
     run = progress.start_run(lake)
     built_in = {}
-    for layer in (SILVER_STAGES, GOLD_STAGES):
-        jobs = (partial(run_stage, lake, stage, run, resume) for stage in layer.values())
+    for layer in ("bronze", "silver"):
+        readers = (stage for stage in stages(rules).values() if stage.source.layer == layer)
+        jobs = (partial(run_stage, lake, stage, run, resume) for stage in readers)
         for outputs in run_together(lake.spark, jobs):
             built_in.update(outputs)
     return built_in
 
 
-def finish_tables(lake: Lakehouse) -> DataFrame:
+def finish_tables(lake: Lakehouse, rules: Rules = Rules()) -> DataFrame:
     """Build whatever is missing, half-written or stale, and report each table's run and rows."""
     summaries = (
         lake.read(dataset).agg(
@@ -82,15 +79,21 @@ def finish_tables(lake: Lakehouse) -> DataFrame:
             F.lit(run).alias("built_in_run"),
             F.count("*").alias("row_count"),
         )
-        for dataset, run in build_tables(lake, resume=True).items()
+        for dataset, run in build_tables(lake, resume=True, rules=rules).items()
     )
     return stack(summaries)
 
 
-def write_extracts(lake: Lakehouse) -> dict[Dataset, Extract]:
+def write_extracts(lake: Lakehouse, rules: Rules = Rules()) -> dict[Dataset, Extract]:
     """Write the CSV extract of every stored Gold table."""
-    extracts = run_together(lake.spark, (partial(export, lake) for export in EXPORTS.values()))
-    return dict(zip(EXPORTS, extracts, strict=True))
+    volume = rules.min_sold, rules.min_related
+    exports = {
+        lakehouse.TOP_PRODUCTS: partial(export_top_products, lake, rules.rank_limit),
+        lakehouse.CANCELLATION_RATE: partial(export_cancellation_rates, lake, *volume),
+        **{dataset: partial(export_sales, lake, dataset) for dataset in GOLD_GRAINS},
+        lakehouse.CUSTOMER_RFM: partial(export_customer_rfm, lake),
+    }
+    return dict(zip(exports, run_together(lake.spark, exports.values()), strict=True))
 
 
 def full_run(
@@ -99,6 +102,7 @@ def full_run(
     root: str,
     table_format: str = "parquet",
     extra_date_format: str | None = None,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Turn the CSV ``source`` into every table and extract under ``root``, replacing older ones.
 
@@ -107,8 +111,8 @@ def full_run(
     """
     lake = Lakehouse(spark, root, table_format)
     load_bronze(lake, source, extra_date_format)
-    build_tables(lake)
-    extracts = write_extracts(lake)
+    build_tables(lake, rules=rules)
+    extracts = write_extracts(lake, rules)
     outputs = [
         *((dataset.layer, dataset, lake.read(dataset)) for dataset in CONTROL_COLUMNS),
         *(("export", dataset, extract.read()) for dataset, extract in extracts.items()),
@@ -126,10 +130,10 @@ def full_run(
 
 
 def run_customer_branch(
-    lake: Lakehouse, source: str, extra_date_format: str | None = None
+    lake: Lakehouse, source: str, extra_date_format: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """Go from the CSV ``source`` to the Gold customer table without a Bronze table in between."""
     text_lines = csv_source.read_as_text(lake.spark, source)
     store_silver_customer(lake, type_lines(text_lines, extra_date_format))
-    rfm = customer_rfm(lake.read(lakehouse.SILVER_CUSTOMER))
+    rfm = customer_rfm(lake.read(lakehouse.SILVER_CUSTOMER), rules=rules.segments)
     return lake.write(lakehouse.CUSTOMER_RFM, rfm).read()

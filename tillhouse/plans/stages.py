@@ -1,12 +1,14 @@
 """The stages between Bronze and Gold. Each reads one stored table and can run on its own."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.customers.rfm import customer_rfm
 from tillhouse.customers.silver import silver_customer
+from tillhouse.plans.rules import Rules
 from tillhouse.products.gold import gold_product_tables
 from tillhouse.products.silver import silver_product
 from tillhouse.sales.gold import GOLD_GRAINS, gold_sales_tables
@@ -24,25 +26,35 @@ from tillhouse.sources.lakehouse import (
 
 
 class Stage(NamedTuple):
-    """One pass over ``source``, from whose rows ``build`` derives the rows of all ``outputs``."""
+    """One pass over ``source``, from whose rows ``build`` derives the rows of all ``outputs``.
+
+    ``settings`` describes the rules that ``build`` follows, so that a change in them is noticed.
+    """
 
     source: Dataset
     outputs: tuple[Dataset, ...]
     build: Callable[[DataFrame], Mapping[Dataset, DataFrame]]
-
-
-def _one_table(source: Dataset, output: Dataset, build: Callable[[DataFrame], DataFrame]) -> Stage:
-    return Stage(source, (output,), lambda rows: {output: build(rows)})
-
-
-SILVER_STAGES = {
-    "silver_product": _one_table(BRONZE, SILVER_PRODUCT, silver_product),
-    "silver_sales": _one_table(BRONZE, SILVER_SALES, silver_sales),
-    "silver_customer": _one_table(BRONZE, SILVER_CUSTOMER, silver_customer),
-}
-GOLD_STAGES = {
-    "gold_product": Stage(SILVER_PRODUCT, (TOP_PRODUCTS, CANCELLATION_RATE), gold_product_tables),
-    "gold_sales": Stage(SILVER_SALES, tuple(GOLD_GRAINS), gold_sales_tables),
-    "gold_customer": _one_table(SILVER_CUSTOMER, CUSTOMER_RFM, customer_rfm),
-}
-STAGES = {**SILVER_STAGES, **GOLD_STAGES}
+    settings: str = ""
+
+
+def _one_table(
+    source: Dataset, output: Dataset, build: Callable[..., DataFrame], **settings: object
+) -> Stage:
+    described = repr(settings) if settings else ""
+    return Stage(source, (output,), lambda rows: {output: build(rows, **settings)}, described)
+
+
+def stages(rules: Rules = Rules()) -> dict[str, Stage]:
+    """Every stage by name, under the given rules."""
+    from_bronze = partial(_one_table, BRONZE)
+    product_tables = TOP_PRODUCTS, CANCELLATION_RATE
+    return {
+        "silver_product": from_bronze(SILVER_PRODUCT, silver_product, fee_codes=rules.fee_codes),
+        "silver_sales": from_bronze(SILVER_SALES, silver_sales),
+        "silver_customer": from_bronze(SILVER_CUSTOMER, silver_customer),
+        "gold_product": Stage(SILVER_PRODUCT, product_tables, gold_product_tables),
+        "gold_sales": Stage(SILVER_SALES, tuple(GOLD_GRAINS), gold_sales_tables),
+        "gold_customer": _one_table(
+            SILVER_CUSTOMER, CUSTOMER_RFM, customer_rfm, rules=rules.segments
+        ),
+    }
