@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from tests import odd_data
-from tests.support import assert_same, frame, line, rows_of, run_sql
+from tests.support import assert_same, frame, line, rows_of, run_sql, settings
 from tillhouse.incremental import queries
 from tillhouse.incremental.bronze import merge_delivery, start_bronze
+from tillhouse.incremental.deliveries import comparable_invoices
 from tillhouse.incremental.keyed_table import KeyedTable
+from tillhouse.incremental.ledger import Ledger
 from tillhouse.incremental.stored_totals import StoredTotals
 from tillhouse.sales.gold import BY_MONTH_AND_COUNTRY, publish_sales, sales_totals
 from tillhouse.sales.silver import silver_sales
@@ -83,3 +85,27 @@ def test_a_second_first_load_is_refused(spark, sales):
 def test_repeating_a_query_on_its_lakehouse_changes_nothing(spark, lake, odd_dir, name):
     query = getattr(queries, name)
     assert rows_of(query(spark, odd_dir, lake.root)) == rows_of(query(spark, odd_dir, lake.root))
+
+
+@pytest.mark.parametrize("delivered", [[17, 799_999], range(0, 200_000, 1500)])
+def test_a_delivery_reads_only_the_ledger_files_around_it(spark, tmp_path, delivered):
+    def invoices(numbers):
+        return numbers.selectExpr("CAST(1000000 + id AS string) AS invoice")
+
+    ledger = Ledger(str(tmp_path), "invoice", first_batch=0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = ledger.record(invoices(spark.range(800_000).repartition(4)), batch=0)
+        delivery = invoices(frame(spark, [(number,) for number in delivered], "id bigint"))
+        comparable = comparable_invoices(delivery, stored)
+        assert set(rows_of(delivery)) <= set(rows_of(comparable))
+    scan = comparable._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(stored.inputFiles()) == 8
+    assert scan.metrics().apply("numOutputRows").value() < 240_000
+
+
+def test_ledger_folders_are_folded_and_a_batch_can_be_retried(spark, tmp_path):
+    ledger = Ledger(str(tmp_path), "id", first_batch=0, fold=2)
+    for batch in [0, 1, 2, 3, 4, 4, 5, 6, 7]:
+        ledger.record(spark.range(batch, batch + 1), batch)
+        assert rows_of(ledger.before(batch + 1, spark.range(0))) == [(n,) for n in range(batch + 1)]
+    assert [Path(folder).name for folder in ledger.folders_before(8)] == ["7", "5-6", "1-4", "0"]

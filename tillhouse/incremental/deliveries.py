@@ -1,12 +1,16 @@
-"""Finding what is new in a delivery, without shuffling all that was stored before it."""
+"""Finding what is new in a delivery, without reading all that was stored before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Lookup, absent_from
+from tillhouse.operators.joins import absent_from
+from tillhouse.sources.scratch import materialize
 
 # Invoice numbers that differ only in this many last characters form a block.
-_BLOCK_DIGITS = 4
+_BLOCK_DIGITS = 3
+
+# Blocks are widened until a filter of this many ranges covers them all.
+_MOST_RANGES = 64
 
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
@@ -21,14 +25,39 @@ def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def unseen_invoices(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct delivered rows of some keys and a non-null ``invoice`` that ``stored`` lacks.
+    """The distinct delivered rows of some keys and a non-null ``invoice`` not yet ``stored``."""
+    invoiced = delivered.where(F.col("invoice").isNotNull())
+    comparable = comparable_invoices(invoiced, stored)
+    return absent_from(invoiced.distinct(), comparable, delivered.columns)
+
 
-    Invoices are numbered in sequence, so even a delivery too large to broadcast falls into few
-    blocks of numbers. Stored rows of other blocks are then dropped before the exact comparison.
+def comparable_invoices(invoiced: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose ``invoice`` lies near one of a delivery's non-null invoices.
+
+    Invoices are numbered in sequence, so even a large delivery falls into few ranges of numbers.
+    Those go into the scan, which skips every stored file and page that lies outside them.
     """
-    invoiced = delivered.where(F.col("invoice").isNotNull())
-    block = F.xxhash64(F.left("invoice", F.length("invoice") - _BLOCK_DIGITS))
-    blocks = Lookup.store(invoiced.select(block.alias("block")).distinct(), "invoice-blocks")
-    if blocks.fits_broadcast():
-        stored = stored.join(blocks.hinted(), block == F.col("block"), "left_semi")
-    return absent_from(invoiced.distinct(), stored, delivered.columns)
+    return stored.where(_within(_invoice_ranges(invoiced)))
+
+
+def _invoice_ranges(invoiced: DataFrame) -> list[Row]:
+    """At most ``_MOST_RANGES`` pairs of a ``low`` and a ``high`` that enclose all invoices."""
+    blocks = invoiced.selectExpr("invoice AS block", "invoice AS low", "invoice AS high")
+    digits = F.lit(_BLOCK_DIGITS)
+    while True:
+        wider = F.left("block", F.length("block") - digits).alias("block")
+        blocks = blocks.groupBy(wider).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        ranges = blocks.select("low", "high").take(_MOST_RANGES + 1)
+        if len(ranges) <= _MOST_RANGES:
+            return sorted(ranges)
+        blocks = materialize(blocks, "invoice-blocks")
+        digits = F.ceil(F.length("block") / 8).cast("int")
+
+
+def _within(ranges: list[Row]) -> Column:
+    """A search tree over sorted ranges, so that a row or a file is tested against few of them."""
+    if not ranges:
+        return F.lit(False)
+    enclosed = F.col("invoice").between(ranges[0].low, max(high for _, high in ranges))
+    half = len(ranges) // 2
+    return enclosed & (_within(ranges[:half]) | _within(ranges[half:])) if half else enclosed

@@ -5,42 +5,20 @@ which lines, and which invoices of each key, have been counted. A delivery only
 and invoices up there, and only the keys that it touches are written.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.incremental.deliveries import unseen_invoices, unseen_lines
 from tillhouse.incremental.keyed_table import KeyedTable
+from tillhouse.incremental.ledger import Ledger
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.stacking import stack
 from tillhouse.operators.totals import InvoiceTotals
+from tillhouse.sources import files
 from tillhouse.sources.lakehouse import Lakehouse
 
 
-class _Ledger(NamedTuple):
-    """What each batch has counted, in one folder per batch from ``first_batch`` on."""
-
-    path: str
-    first_batch: int
-
-    def record(self, entries: DataFrame, batch: int) -> DataFrame:
-        """Store the entries of a batch, replacing those of a failed attempt, and read them back."""
-        entries.write.mode("overwrite").parquet(f"{self.path}/{batch}")
-        return self._read(range(batch, batch + 1), like=entries)
-
-    def before(self, batch: int, like: DataFrame) -> DataFrame:
-        """The entries of all earlier batches, in the columns of ``like``."""
-        return self._read(range(self.first_batch, batch), like)
-
-    def _read(self, batches: range, like: DataFrame) -> DataFrame:
-        if not batches:
-            return like.where(F.lit(False))
-        folders = (f"{self.path}/{batch}" for batch in batches)
-        return like.sparkSession.read.schema(like.schema).parquet(*folders)
-
-
 class StoredTotals:
     """The Gold table ``name`` of a lakehouse, holding exact ``totals`` of all lines so far.
 
@@ -51,8 +29,8 @@ class StoredTotals:
     def __init__(self, lake: Lakehouse, name: str, totals: InvoiceTotals) -> None:
         self.table = KeyedTable(lake.spark, lake.path("gold", name), totals.keys)
         self._totals = totals
-        self._invoices = _Ledger(lake.path("_ledgers", name, "invoices"), first_batch=0)
-        self._lines = _Ledger(lake.path("_ledgers", name, "lines"), first_batch=1)
+        self._invoices = Ledger(lake.path("_ledgers", name, "invoices"), "invoice", first_batch=0)
+        self._lines = Ledger(lake.path("_ledgers", name, "lines"), "line_id", first_batch=1)
 
     def load(self, history: DataFrame) -> None:
         """Store the totals of the first load, given as Silver rows."""
@@ -78,6 +56,15 @@ class StoredTotals:
         self._store(batch, invoices, lines, so_far)
         return True
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that have been folded into others, for a retention job between refreshes."""
+        folders, batch = self.table.superseded_folders(), self.table.next_batch()
+        for ledger in (self._invoices, self._lines):
+            names = files.visible_names(self.table.spark, ledger.path)
+            stored = {f"{ledger.path}/{name}" for name in names}
+            folders += sorted(stored.difference(ledger.folders_before(batch)))
+        return folders
+
     def _store(self, batch: int, new_invoices: DataFrame, *more_parts: DataFrame) -> None:
         """Upsert the totals of all parts. A measure that a part lacks adds nothing."""
         totals = self._totals
