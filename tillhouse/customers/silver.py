@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_cancellation
-from tillhouse.functions.money import rounded_line_amount
+from tillhouse.functions.money import rounded_line_amount, sum_or_zero
 from tillhouse.quality.profiles import distinct_values, null_counts
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.lakehouse import SILVER_CUSTOMER, Lakehouse
@@ -66,7 +66,8 @@ def store_silver_customer(lake: Lakehouse, lines: DataFrame) -> CleaningReport:
     nulls = Observation()
     observed = lines.observe(nulls, *null_counts(LINE_COLUMNS))
     stored = lake.write(SILVER_CUSTOMER, silver_customer(observed)).read()
-    counts = stored.agg(F.count("*"), distinct_values("customer_id"), distinct_values("invoice"))
+    keys = ["customer_id", "invoice"]
+    counts = stored.groupBy(keys).count().agg(sum_or_zero("count"), *map(distinct_values, keys))
     report = CleaningReport(nulls.get, *counts.first())
     log.info("Silver customer table: %s", report)
     return report

@@ -1,6 +1,9 @@
 """Calendar keys of wall-clock times."""
 
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,18 @@ def wall_clock(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def within_months(numbers: Iterable[int], time: str = "invoice_date") -> Column:
+    """Whether a time lies in one of the numbered months, as ranges that a file scan can skip by."""
+    chosen = set(numbers)
+    firsts = sorted(number for number in chosen if number - 1 not in chosen)
+    ends = sorted(number + 1 for number in chosen if number + 1 not in chosen)
+
+    def is_from(number: int) -> Column:
+        return F.col(time) >= wall_clock(date(number // 12, number % 12 + 1, 1))
+
+    return reduce(or_, (is_from(a) & ~is_from(b) for a, b in zip(firsts, ends)), F.lit(False))
+
+
 def days_before_latest(rows: DataFrame, time: str) -> Column:
     """Calendar days from the column ``time`` to its latest value anywhere in ``rows``.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.customers.silver import is_purchase, purchase_conditions
@@ -16,21 +16,28 @@ from tillhouse.functions.money import (
     sum_or_zero,
 )
 from tillhouse.functions.periods import month_number, year_and_month
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.quality.profiles import distinct_values
 from tillhouse.schemas import LINE_COLUMNS
 
 
 def customer_line_counts(lines: DataFrame) -> DataFrame:
     """One row on the Silver customer step: lines in, lines kept and what the kept lines hold."""
-    kept, cancelled = is_purchase(), is_cancellation(F.col("invoice"))
-    return lines.agg(
-        F.count("*").alias("source_rows"),
-        F.count_if(kept).alias("kept_rows"),
+    kept, cancelled = F.col("kept"), is_cancellation(F.col("invoice"))
+
+    def lines_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
+    # Lines shrink to one row per invoice first, because two distinct counts triple their input.
+    per_invoice = lines.groupBy("customer_id", "invoice", is_purchase().alias("kept")).count()
+    return per_invoice.agg(
+        sum_or_zero("count").alias("source_rows"),
+        lines_where(kept).alias("kept_rows"),
         distinct_values("customer_id", among=kept).alias("customers"),
         distinct_values("invoice", among=kept).alias("invoices"),
-        F.count_if(kept & cancelled).alias("cancelled_lines"),
-        F.count_if(kept & cancelled.isNull()).alias("unflagged_lines"),
-        F.count_if(kept & ~cancelled).alias("normal_lines"),
+        lines_where(kept & cancelled).alias("cancelled_lines"),
+        lines_where(kept & cancelled.isNull()).alias("unflagged_lines"),
+        lines_where(kept & ~cancelled).alias("normal_lines"),
     )
 
 
@@ -95,21 +102,24 @@ def split_invoices(lines: DataFrame) -> DataFrame:
 
     These are counted in more than one group, which is why invoice counts do not add up.
     """
+    invoiced = lines.where(F.col("invoice").isNotNull()).withColumn("month", month_number())
+    traits = ["month", "country", "customer_id"]
+    part = F.xxhash64(*traits, *map(F.isnull, traits))
+    split = invoiced.groupBy("invoice").agg((F.min(part) != F.max(part)).alias("is_split"))
+    split = Lookup.store(split.where("is_split").select("invoice"), "split-invoices")
     parts = (
-        lines.where(F.col("invoice").isNotNull())
-        .groupBy("invoice", month_number().alias("month"), "country", "customer_id")
+        join_lookup(invoiced, split, ["invoice"], "left_semi")
+        .groupBy("invoice", *traits)
         .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
     )
     return money_as_double(
-        parts.groupBy("invoice")
-        .agg(
+        parts.groupBy("invoice").agg(
             distinct_values("month").alias("months"),
             distinct_values("country").alias("countries"),
             distinct_values("customer_id").alias("customers"),
             F.sum("lines").alias("line_count"),
             sum_or_zero("amount").alias("net_sales"),
         )
-        .where(F.greatest("months", "countries", "customers") > 1)
     )
 
 

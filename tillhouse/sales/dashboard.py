@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_as_double, ratio, sum_or_zero
-from tillhouse.functions.periods import year_and_month
+from tillhouse.functions.periods import within_months, year_and_month
 from tillhouse.operators.top import top_lists, top_per_group
 from tillhouse.sales.gold import BY_COUNTRY, MEASURES, OVERALL, grain_name, sales_at_grains
 
@@ -33,6 +33,16 @@ def sales_kpis(silver: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_periods(
+    lines: DataFrame, years: Sequence[int] | None, months: Sequence[int] | None
+) -> DataFrame:
+    """The lines that the slicers can show, so that other periods are not even read."""
+    if years is None:
+        return lines
+    months = range(1, 13) if months is None else months
+    return lines.where(within_months(12 * year + month - 1 for year in years for month in months))
+
+
 def sales_slice(
     sales: DataFrame,
     years: Sequence[int] | None = None,

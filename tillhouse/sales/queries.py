@@ -81,7 +81,8 @@ def sales_slice(
     countries: Sequence[str] | None = ("Avelmark", "Brenvolt", "Ilvaréne"),
 ) -> DataFrame:
     """Month-country sales under the dashboard's slicers, which Spark applies before totalling."""
-    totals = gold.sales_by(_silver(spark, data_dir), gold.BY_MONTH_AND_COUNTRY)
+    lines = dashboard.lines_of_periods(_silver(spark, data_dir), years, months)
+    totals = gold.sales_by(lines, gold.BY_MONTH_AND_COUNTRY)
     return dashboard.sales_slice(totals, years, months, countries)
 
 

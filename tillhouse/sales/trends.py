@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_amount, money_as_double, ratio, sum_or_zero
-from tillhouse.functions.periods import days_before_latest, month_number, split_month_number
+from tillhouse.functions.periods import month_number, split_month_number
 
 
 def monthly_sales_trend(silver: DataFrame) -> DataFrame:
@@ -39,11 +39,15 @@ def monthly_sales_trend(silver: DataFrame) -> DataFrame:
 
 def country_growth(lines: DataFrame, period_days: int = 365) -> DataFrame:
     """Per country: sales and customers in the data's last period, against the period before."""
-    age = days_before_latest(lines, "invoice_date")
+    latest = lines.agg(F.to_date(F.max("invoice_date")).cast("string")).first()[0]
+
+    def is_within(days: int) -> Column:
+        first_day = F.date_sub(F.lit(latest).cast("date"), days - 1)
+        return F.col("invoice_date") >= first_day.cast("timestamp_ntz")
+
     per_customer = (
-        lines.withColumn("age", age)
-        .where(F.col("age") < 2 * period_days)
-        .groupBy("country", "customer_id", (F.col("age") < period_days).alias("is_recent"))
+        lines.where(is_within(2 * period_days))
+        .groupBy("country", "customer_id", is_within(period_days).alias("is_recent"))
         .agg(F.sum(line_amount()).alias("sales"))
     )
     recent, sales, customer = F.col("is_recent"), F.col("sales"), F.col("customer_id")
