@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, settings
+from tests.support import frame, line, plan_of, rows_of, settings
 from tillhouse.cli import QUERIES
+from tillhouse.operators import joins
 from tillhouse.operators.joins import Lookup, join_lookup, join_null_safe
 
 
@@ -26,9 +27,58 @@ def test_lines_are_scanned_once_and_only_for_the_columns_needed(spark, sample_di
     assert set(re.findall(r"(\w+)#", scanned)) == columns
 
 
-def test_slicers_reach_the_scan(spark, sample_dir):
-    plan = plan_of(QUERIES["sales_slice"](spark, sample_dir))
-    assert "In(country" in plan.partition("PushedFilters:")[2]
+@pytest.mark.parametrize(
+    ("name", "filters"),
+    [
+        ("sales_slice", ["In(country", "OrEqual(invoice_date,2023-10", "Than(invoice_date,2024"]),
+        ("country_growth", ["GreaterThanOrEqual(invoice_date,20"]),
+    ],
+)
+def test_slicers_and_periods_reach_the_scan(spark, sample_dir, name, filters):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert all(pushed in plan.partition("PushedFilters:")[2] for pushed in filters)
+
+
+@pytest.mark.parametrize("name", ["customer_line_counts", "split_invoices"])
+def test_lines_are_aggregated_before_distinct_counts_multiply_them(spark, sample_dir, name):
+    below_expand = plan_of(QUERIES[name](spark, sample_dir)).rpartition("Expand")[2]
+    assert "HashAggregate" in below_expand
+
+
+@pytest.mark.parametrize(
+    ("name", "hot_keys"),
+    [
+        ("product_recommendations", {"label", "item", "b", "stock_code", "rank"}),
+        ("frequent_product_sets", {"items"}),
+        ("return_risk", {"customer_id", "stock_code"}),
+        ("segment_top_products", {"customer_id"}),
+    ],
+)
+def test_a_best_seller_and_a_reseller_are_salted(spark, tmp_path, monkeypatch, name, hot_keys):
+    def basket(number, codes):
+        shared = {"invoice": str(number), "customer_id": number % 3 and number}
+        day = "2023-12-20" if number > 800 else "2023-06-01"
+        return [line(stock_code=str(code), invoice_date=day, **shared) for code in codes]
+
+    lines = basket(0, ["BEST", "MATE", *range(70)])
+    for number in range(1, 900):
+        lines += basket(number, [number % 70] if number % 4 else ["BEST", "MATE", number % 70])
+    frame(spark, lines).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    expected = rows_of(QUERIES[name](spark, tmp_path))
+    salted, join_salted = set(), joins.join_salted
+
+    def recording(rows, lookup, keys, *options):
+        joined = join_salted(rows, lookup, keys, *options)
+        salted.update(key for key in keys if re.search(rf"\[{key}#\w+, _salt#", plan_of(joined)))
+        return joined
+
+    monkeypatch.setattr(joins, "join_salted", recording)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_HOT_KEY_SAMPLE", 1.0)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert rows_of(QUERIES[name](spark, tmp_path)) == expected != []
+    assert salted >= hot_keys
 
 
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_dir):
@@ -58,7 +108,7 @@ def test_identical_lines_are_spread_when_a_lookup_is_not_broadcast(spark, as_on_
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 9, F.col("id")).alias("key")
     lines = spark.range(0, 30_000, 1, 16).select(key)
     lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
-    joined = join_lookup(lines, lookup, ["key"], how)
+    joined = join_lookup(lines, Lookup.store(lookup, "lookup"), ["key"], how)
     assert rows_of(joined) == rows_of(lines.join(lookup, "key", how))
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
     assert tasks.distinct().count() > 1

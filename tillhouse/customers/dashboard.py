@@ -10,8 +10,8 @@ from tillhouse.customers.segments import SCORES, VIP_SEGMENT
 from tillhouse.functions.lines import FEE_CODES, clean_stock_code, is_product_code
 from tillhouse.functions.money import EXACT_AMOUNT, money_as_double, ratio, rounded_share
 from tillhouse.operators.histogram import histograms
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.top import top, top_lists, top_per_group
-from tillhouse.sources.scratch import materialize
 
 _LISTED = ("customer_id", *METRICS, "rfm_score", "segment")
 
@@ -110,9 +110,9 @@ def segment_top_products(
         .groupBy("customer_id", "stock_code")
         .agg(F.sum("total_amount").alias("revenue"))
     )
-    segments = materialize(rfm.select("customer_id", "segment"), "segments")
+    segments = Lookup.store(rfm.select("customer_id", "segment"), "segments")
     totals = (
-        spend.join(segments, "customer_id")
+        join_lookup(spend, segments, ["customer_id"])
         .groupBy("segment", "stock_code")
         .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("customers"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import wall_clock
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.running import with_running
 from tillhouse.operators.top import top_per_group
 from tillhouse.products.baskets import product_pairs
@@ -38,7 +39,7 @@ def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> Data
     habits = history.groupBy(*HOLDING).agg(F.count("*").alias("times")).repartitionByRange(*HOLDING)
     bought, rules = run_together(
         goods.sparkSession,
-        [lambda: materialize(habits, "bought"), lambda: materialize(_rules(history), "rules")],
+        [lambda: materialize(habits, "bought"), lambda: Lookup.store(_rules(history), "rules")],
     )
 
     def best_unbought(offers: DataFrame, score: Column) -> DataFrame:
@@ -51,7 +52,7 @@ def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> Data
         )
         return top_per_group(unbought, ["customer_id"], k, [F.desc("score"), "stock_code"])
 
-    votes = bought.join(rules, "stock_code").select(
+    votes = join_lookup(bought, rules, ["stock_code"]).select(
         "customer_id",
         F.col("suggests").alias("stock_code"),
         (F.col("times") * F.col("strength")).alias("score"),
@@ -88,7 +89,7 @@ def _best_sellers(bought: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
     """
     buyers = bought.groupBy("stock_code").count()
     ranked = with_running(buyers, [], [-F.col("count"), "stock_code"], sums={"rank": F.lit(1)})
-    popular = materialize(ranked.drop("count"), "popular-codes")
+    popular = Lookup.store(ranked.drop("count"), "popular-codes")
     served = chosen.groupBy("customer_id").count().where(F.col("count") >= k)
     first, last = F.col("first_rank"), F.col("last_rank")
     wanted = (
@@ -99,4 +100,4 @@ def _best_sellers(bought: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
         .repartition("customer_id", first)
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
     )
-    return wanted.join(popular, "rank").select(*HOLDING, (-F.col("rank")).alias("score"))
+    return join_lookup(wanted, popular, ["rank"]).select(*HOLDING, (-F.col("rank")).alias("score"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import wall_clock
 from tillhouse.models.regression import logistic
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.products.returns import HOLDING, customer_movements
 from tillhouse.sources.scratch import materialize
 
@@ -40,7 +41,8 @@ def return_risk(
         came_back = F.count_if("returned") + PRIOR_SALES * overall
         stayed = F.count_if(~F.col("returned")) + PRIOR_SALES * (1 - overall)
         effect = (F.log(came_back / stayed) - overall_log_odds).alias(f"{key}_effect")
-        scored = scored.join(materialize(settled.groupBy(key).agg(effect), "effects"), key, "left")
+        effects = Lookup.store(settled.groupBy(key).agg(effect), "effects")
+        scored = join_lookup(scored, effects, [key], "left")
         log_odds += F.coalesce(f"{key}_effect", F.lit(0.0))
     probability = logistic(log_odds).alias("return_probability")
     return scored.select(*HOLDING, "sale_day", probability, "returned")

@@ -24,7 +24,7 @@ def component_roots(memberships: DataFrame, node: str, tag: str) -> DataFrame:
 
 
 def link_roots(links: DataFrame) -> Lookup:
-    """From links of a ``child`` to a lower ``parent``, one link per child to its lowest relative."""
+    """From links of a ``child`` to a lower ``parent``, one per child to its lowest relative."""
     while True:
         stored = Lookup.store(links.select("child", "parent").distinct(), "links")
         if _are_stars(stored.rows):

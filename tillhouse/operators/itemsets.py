@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.stacking import stack
 from tillhouse.sources.scratch import materialize
@@ -24,8 +25,8 @@ def frequent_sets(baskets: Baskets) -> DataFrame:
     large = baskets.large_members().groupBy("basket").agg(F.sort_array(F.collect_list("item")))
     nothing_found = [F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest")]
     singles = _grow(baskets.small().union(large).select(*nothing_found))
-    occurrences = _grow(_narrow(singles, materialize(_extensions(levels[0]), "candidates")))
-    while not (candidates := materialize(_candidates(levels[-1]), "candidates")).isEmpty():
+    occurrences = _grow(_narrow(singles, Lookup.store(_extensions(levels[0]), "candidates")))
+    while (candidates := Lookup.store(_candidates(levels[-1]), "candidates")).n_rows:
         occurrences = _grow(materialize(_narrow(occurrences, candidates), "occurrences"))
         frequent = occurrences.groupBy("items").count().where(F.col("count") >= baskets.min_count)
         levels.append(materialize(frequent, "frequent-sets"))
@@ -41,11 +42,10 @@ def _grow(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _narrow(occurrences: DataFrame, candidates: DataFrame) -> DataFrame:
+def _narrow(occurrences: DataFrame, candidates: Lookup) -> DataFrame:
     """Keep, of each occurrence's ``rest``, the items that its set may be ``extended_by``."""
     return (
-        occurrences.where(F.size("rest") > 0)
-        .join(candidates, "items")
+        join_lookup(occurrences.where(F.size("rest") > 0), candidates, ["items"])
         .select("items", F.array_intersect("extended_by", "rest").alias("rest"))
         .where(F.size("rest") > 0)
     )
