@@ -22,11 +22,11 @@ def known(spark):
 def test_the_sample_has_the_target_weights_by_true_domain(spark, known):
     docs = with_clashing_columns(documents(spark, [*PURE, HALF_AND_HALF]))
     mixture = fit_mixture(docs, known, {"en": 2, "de": 3, "fr": 5, "unseen": 4})
-    rates = mixture.rates.toPandas().set_index("doc_id")
+    rows, rates = mixture.rates.collect(), mixture.rates.toPandas().set_index("doc_id")
     budget = rates.tokens.sum()
     shares = {"en": 0.2, "de": 0.3, "fr": 0.5, "es": 0.0}
     for lang, share in shares.items():
-        expected = sum(rates.rate * rates.tokens * rates.posterior.map(lambda p: p[lang]))
+        expected = sum(row.rate * row.tokens * dict(row.posterior)[lang] for row in rows)
         assert mixture.target_tokens[lang] == pytest.approx(share * budget)
         assert mixture.expected_tokens[lang] == pytest.approx(expected)
         assert expected == pytest.approx(share * budget, abs=0.002 * budget)

@@ -23,7 +23,7 @@ def plain_ids(texts: list[str], path: str | None = None) -> list[list[int]]:
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(spark, vocabulary):
     path = str(Path(default_tokenizer_file()).with_name(vocabulary))
-    parts = [*"    \n\n\t\r\x0b\x1c\x00\x85\xa0 　a'sé1.£€😀", "ll", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000a'sé1.,£€😀", "ll", "<|endoftext|>"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(4000)]
     ids, counts = Encoder(spark, path).encode(pa.array(["skipped", *texts])[1:])

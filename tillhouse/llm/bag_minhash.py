@@ -89,7 +89,7 @@ def _run_until(horizon: np.ndarray, processes: _Processes, minima: np.ndarray) -
 
 
 def _split(whole: _Processes) -> _Processes:
-    """Halve each range. One half, chosen by a coin, owns the pending point; the other starts anew."""
+    """Halve each range. A coin gives one half the pending point; the other starts anew."""
     draw, half = scramble(advance(whole.seed, 1)), whole.width // 2
     upper = (draw & np.uint64(1)).view(np.int64)
     owning = whole._replace(low=whole.low + upper * half, seed=scramble(advance(draw, 1)))
@@ -117,5 +117,6 @@ def _record_points(processes: _Processes, due: np.ndarray, minima: np.ndarray) -
 
 def band_keys(components: np.ndarray, bands: int) -> np.ndarray:
     """Cut each signature into ``bands`` equal parts, and hash each with its position."""
-    positioned = advance(components.view(np.uint32).astype(np.uint64), np.arange(components.shape[1]))
+    bits = components.view(np.uint32).astype(np.uint64)
+    positioned = advance(bits, np.arange(components.shape[1]))
     return scramble(positioned).reshape(len(components), bands, -1).sum(2).view(np.int64)

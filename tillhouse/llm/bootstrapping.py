@@ -41,6 +41,8 @@ def bootstrap(
     add no evidence. A new instance takes the confidence of its best pattern, so confidence fades
     with the distance from the seeds. Ties between kinds go to the last by name.
     """
+    if max_rounds < 1:
+        raise ValueError("Bootstrapping takes at least one round")
     edges = materialize(edges.select("instance", "pattern").distinct(), "pattern-graph")
     degrees = materialize(edges.groupBy("pattern").count(), "pattern-degrees")
     certain = seeds.withColumn("confidence", F.lit(1.0))

@@ -74,7 +74,7 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of rows that share an id, the one with the least text stays. Most ids are kept and occur once,
     so the join is with the others: while those fit a broadcast, no text is shuffled.
     """
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = Lookup.store(per_id.where("NOT kept OR n > 1"), "dropped-or-repeated")
     identified = docs.where(F.col("doc_id").isNotNull())
     single = identified.join(exceptions.select("doc_id").hinted(), "doc_id", "left_anti")

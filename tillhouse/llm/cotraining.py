@@ -134,7 +134,9 @@ def _fit_view(lessons: pa.Table) -> Softmax:
     return Softmax.fit(unpack_profiles(profiles), to_numpy(label), 2, _VIEW_PENALTY)
 
 
-def _confident_votes(profiles: DataFrame, views: dict[str, Softmax], confidence: float) -> DataFrame:
+def _confident_votes(
+    profiles: DataFrame, views: dict[str, Softmax], confidence: float
+) -> DataFrame:
     """A column per view with its label for each document, or null where it is unsure."""
 
     def vote(part: pa.RecordBatch) -> dict:

@@ -11,7 +11,7 @@ _LEAF_PENALTY = 2.0
 
 
 class BoostedTrees(NamedTuple):
-    """Complete binary trees, one per row. Node 1 is the root, and node n splits into 2n and 2n+1."""
+    """Complete binary trees, one per row. Node 1 is the root; node n splits into 2n and 2n+1."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -35,7 +35,8 @@ class BoostedTrees(NamedTuple):
         for _ in range(n_trees):
             rows = random.permutation(len(truth))[:rows_per_tree]
             chance = sigmoid(scores[rows])
-            feature, cut, value = _grow(binned[rows], truth[rows] - chance, chance * (1 - chance), depth)
+            slope, curvature = truth[rows] - chance, chance * (1 - chance)
+            feature, cut, value = _grow(binned[rows], slope, curvature, depth)
             trees.append(cls(feature[None], cuts[feature, cut][None], rate * value[None]))
             scores += trees[-1].log_odds(features)
         return cls(*map(np.concatenate, zip(*trees)))
@@ -55,7 +56,7 @@ class BoostedTrees(NamedTuple):
 def _grow(
     binned: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One tree, a level at a time: each node's feature and last left bin, and the leaves' values."""
+    """One tree, a level at a time: each node's feature and last left bin, and the leaf values."""
     n_rows, n_features = binned.shape
     feature, cut = np.zeros((2, 2**depth), np.int64)
     node, cell_in_node = np.ones(n_rows, np.int64), binned + np.arange(n_features) * _BINS

@@ -127,7 +127,7 @@ class _TreeBuilder(HTMLParser):
         root = self._add_node(-1, 0)
         self._stack = [_Open("", root, 0, False, False)]
         self.reset()
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._close_from(1)
         self._end_run()
@@ -162,7 +162,8 @@ class _TreeBuilder(HTMLParser):
             depth = len(self._stack)
         if is_block and not hidden:
             node = self._add_node(around.node, _BLOCKS[tag] | marks)
-        self._stack.append(_Open(tag, node, depth, hidden, around.linked or tag == "a"))
+        is_link = tag == "a" and ("href" in dict(attributes) or not attributes)
+        self._stack.append(_Open(tag, node, depth, hidden, around.linked or is_link))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -6,6 +6,7 @@ Their text is filler, since no feature reads the wording.
 """
 
 import random
+from collections.abc import Callable
 
 from tillhouse.llm.html.dom import CONTENT_NAMES, FURNITURE_NAMES
 
@@ -22,7 +23,7 @@ class PracticePage:
         self._paragraph_tag = self._random.choice(["p"] * 6 + ["div", "br"])
 
     def html(self) -> str:
-        """The page. Its main text consists of ``MAIN_WORD`` and all other text of ``OTHER_WORD``."""
+        """The page. Its main text repeats ``MAIN_WORD``, and all other text ``OTHER_WORD``."""
         column = self._some(0.2, self._links) + self._article()
         column += self._some(0.35, self._advert, self._teasers, self._comments, self._form)
         if self._chance(0.5):
@@ -38,10 +39,10 @@ class PracticePage:
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
 
-    def _some(self, share: float, *parts) -> str:
+    def _some(self, share: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance(share))
 
-    def _several(self, least: int, most: int, part) -> str:
+    def _several(self, least: int, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._random.randint(least, most)))
 
     def _words(self, most: int, word: str = OTHER_WORD) -> str:

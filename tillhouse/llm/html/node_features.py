@@ -36,8 +36,8 @@ def node_features(forest: Forest) -> np.ndarray:
     # A wrapper around the whole story is no furniture, whatever it is called.
     wraps_story = has_headline & (n_runs > 1) & (page_share > 0.25)
     in_furniture = forest.above(forest.has(FURNITURE | NAMED_FURNITURE) & ~wraps_story)
-    in_header = forest.above(forest.has(HEADER))
-    free_prose = forest.below(own_prose * ((in_furniture + in_header + forest.above(headline)) == 0))
+    in_header, in_headline = forest.above(forest.has(HEADER)), forest.above(headline)
+    free_prose = forest.below(own_prose * (in_furniture + in_header + in_headline == 0))
     free_share = free_prose / np.maximum(free_prose[root], 1)
     story = has_headline & (free_prose > 0)
 
@@ -62,7 +62,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.below(forest.has(CONTROL)) / np.maximum(n_runs, 1),
         has_headline,
         forest.above(np.ones(len(nodes), bool)),
-        forest.above(headline),
+        in_headline,
         in_furniture,
         in_header,
         forest.above(forest.has(ITEM)),

@@ -25,6 +25,7 @@ from tillhouse.sources.scratch import materialize
 UNKNOWN_DOMAIN = "unknown"
 
 _PENALTY = 0.002
+_POSTERIOR = "array<struct<domain: string, chance: double>>"
 
 # The error of a domain with less than this share of all tokens is weighed as if it had that share.
 _LEAST_SHARE = 0.01
@@ -36,7 +37,7 @@ _HEADROOM = 0.97
 class Mixture(NamedTuple):
     """The ``rates`` of all documents, and the tokens per domain that they aim at and expect.
 
-    ``rates`` has ``doc_id``, ``tokens``, the likeliest ``domain``, the ``posterior`` as a map, the
+    ``rates`` has ``doc_id``, ``tokens``, the likeliest ``domain``, the whole ``posterior``, the
     ``rate``, and ``copies``: the rate rounded up or down by a lot that keeps its expectation.
     """
 
@@ -197,7 +198,7 @@ def _report(members: DataFrame, domains: list[str], rates: _Rates) -> DataFrame:
         "doc_id",
         "tokens",
         F.element_at(F.lit(domains), likeliest).alias("domain"),
-        F.map_from_arrays(F.lit(domains), "posterior").alias("posterior"),
+        F.arrays_zip(F.lit(domains), "posterior").cast(_POSTERIOR).alias("posterior"),
         "rate",
         F.floor(F.col("rate") + lot("doc_id", "mixing")).alias("copies"),
     )

@@ -52,7 +52,7 @@ def near_duplicate_classes(
     is_crowded = F.col("count") > crowd
     suspects = banded.groupBy("doc_id").agg(F.bool_or(is_crowded).alias("crowded"))
     suspects = texts.join(Lookup.store(suspects, "suspects").hinted(), "doc_id")
-    suspects = materialize(suspects, "suspect-texts")
+    suspects = materialize(suspects.distinct(), "suspect-texts")
     uncrowded = banded.where(~is_crowded).selectExpr("group", "doc_id", "size", "size AS reach")
     regrouped = _by_rarest_shingles(suspects.where("crowded"), threshold, shingle_words)
     linker = Linker(suspects.select("doc_id", "text"), threshold, shingle_words, tile_size)

@@ -64,12 +64,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(corpus.documents(spark, data_dir))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its token ids."""
-    pieces = cut_pieces(docs).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return pack_pieces(pieces)
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of ``docs``, with a checksum of their token ids and perhaps the ids."""
+    ids = ["ids"] if with_ids else []
+    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    packed = pack_pieces(pieces.select(*described, *ids))
+    return packed.select(*described, "sequence_id", "offset", *ids)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

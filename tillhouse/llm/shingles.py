@@ -11,7 +11,7 @@ from tillhouse.llm.words import advance, hash_strings, scramble, split_words
 
 
 class Bags(NamedTuple):
-    """The distinct shingles of a batch of texts: whose each is, its hash, and how often it occurs."""
+    """The distinct shingles of a batch of texts: the owner, hash and count of each."""
 
     owner: np.ndarray
     shingle: np.ndarray

@@ -65,7 +65,7 @@ class Linker:
         return F.least(f"{one}.reach", f"{other}.reach") >= self._needed(sizes)
 
     def _members(self, candidates: DataFrame) -> tuple[DataFrame, int]:
-        """The members that can still be linked, beside their anchor; and the most tiles of a group."""
+        """The members that can be linked, beside their anchor; and the most tiles of a group."""
         size, reach = F.col("size"), F.col("reach")
         member = F.struct("doc_id", size, reach)
         # The smaller text of a link would also pass the test against one of its own size.

@@ -62,7 +62,7 @@ class Encoder:
 
 
 def _new_memory(tokenizer: Tokenizer) -> SimpleNamespace:
-    """The tokenizer, the bytes that each of its ids stands for, and no ``words`` with ``ids`` yet."""
+    """The tokenizer, the ``sizes`` of its tokens in bytes, and no ``words`` or ``ids`` yet."""
     token_bytes = [len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())]
     none = pa.array([], pa.binary())
     return SimpleNamespace(tokenizer=tokenizer, sizes=np.array(token_bytes), words=none, ids=none)
