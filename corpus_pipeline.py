@@ -35,8 +35,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a sequence, one row per piece."""
-    return packing_plan(docs)
+    """Place every document in sequences: one row per piece, with its token ids."""
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [
