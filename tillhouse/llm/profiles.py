@@ -29,11 +29,14 @@ def unpack_profiles(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def text_profiles(texts: pa.Array) -> pa.Array:
-    """The packed profile of all words of each text, and of how those words begin and end."""
+    """The packed profile of each text: its words, how they begin and end, and its stutters."""
     words = split_words(texts)
     aspects = [hash_strings(pc.utf8_lower(words.vocabulary))]
     for number, span in enumerate([(0, 2), (-2, None)], 1):
         affixes = pc.dictionary_encode(pc.utf8_slice_codeunits(words.vocabulary, *span))
         hashes = scramble(advance(hash_strings(affixes.dictionary), number))
         aspects.append(hashes[to_numpy(affixes.indices)])
-    return pack_profiles(sum(count_hashed(words.owner, h[words.ids], len(texts)) for h in aspects))
+    counts = sum(count_hashed(words.owner, hashes[words.ids], len(texts)) for hashes in aspects)
+    stutters = (np.diff(words.ids) == 0) & (np.diff(words.owner) == 0)
+    counts[:, 0] += np.bincount(words.owner[1:][stutters], minlength=len(texts))
+    return pack_profiles(counts)
