@@ -17,14 +17,14 @@ SLICE_BYTES = 2**20
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Mapping[str, object]],
-    schema: str,
+    schema: StructType | str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``schema`` by name, to slices of whole rows.
 
     A slice holds about ``slice_bytes`` of text and binary values, plus at most one longer row.
     """
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,6 +35,11 @@ def map_slices(
     return rows.mapInArrow(run, declared)
 
 
+def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The columns of a batch by name, for passing them on."""
+    return dict(zip(batch.schema.names, batch.columns))
+
+
 def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive non-empty runs of the batch's rows."""
     sizes = np.ones(batch.num_rows, np.int64)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_slices, to_numpy
+from tillhouse.llm.batches import columns_of, map_slices, to_numpy
 from tillhouse.llm.corpus import labelled_sample, lot, texts_of
 from tillhouse.llm.linear import Softmax
 from tillhouse.llm.profiles import text_profiles, unpack_profiles
@@ -190,7 +190,7 @@ def _descend(
 
 def _report(members: DataFrame, domains: list[str], rates: _Rates) -> DataFrame:
     def rate(part: pa.RecordBatch) -> dict:
-        return {**dict(zip(part.schema.names, part.columns)), "rate": rates.of(_posteriors(part))}
+        return {**columns_of(part), "rate": rates.of(_posteriors(part))}
 
     rated = map_slices(members, rate, f"{members.schema.toDDL()}, rate double")
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
