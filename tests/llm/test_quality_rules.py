@@ -103,6 +103,12 @@ def test_the_share_of_content_decides(spark, rules):
     ]
 
 
+def test_a_repeated_footer_does_not_condemn_a_document_of_few_lines(spark, rules):
+    footer, paragraph = prose(1, 12), prose(2, 70).replace("\n", " ")
+    docs = documents(spark, [(1, f"{footer}\n{paragraph}\n{footer}")])
+    assert rules.judge(docs).first().kept
+
+
 def test_without_labels_only_the_limits_apply(spark):
     empty = documents(spark, [])
     untrained = trained_rules(empty, labels(spark, []))

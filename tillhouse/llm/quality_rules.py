@@ -5,7 +5,6 @@ verdicts on whole documents: in a good one, every line is content unless it repe
 one, and in a bad one no line is. Judging needs no shuffle.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_slices, places_within, slices, to_numpy
+from tillhouse.llm.batches import columns_of, map_slices, places_within, to_numpy
 from tillhouse.llm.chain_crf import ChainCRF
 from tillhouse.llm.corpus import labelled_sample, texts_of
 from tillhouse.llm.line_features import N_FEATURES, describe_lines
 
 CONTENT, BOILERPLATE = 0, 1
 
+_RUN_LINES = 3
+_PENALTY = 0.1
+
 _VERDICTS = """
     doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
     n_repeat_words bigint, base_failed boolean, kept boolean, content_share double,
@@ -52,8 +54,19 @@ def train_line_labeller(
     rows = map_slices(sample, examples, schema).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("number", "ascending")])
     features = to_numpy(rows["features"].combine_chunks().flatten()).reshape(-1, N_FEATURES)
-    owner = np.unique(to_numpy(rows["doc_id"]), return_inverse=True)[1]
-    return ChainCRF.fit(features, to_numpy(rows["state"]), owner, n_states=2)
+    order = _spliced(len(rows))
+    chain = np.arange(len(rows)) // max_lines
+    return ChainCRF.fit(features[order], to_numpy(rows["state"])[order], chain, 2, _PENALTY)
+
+
+def _spliced(n_lines: int) -> np.ndarray:
+    """An order of the lines that keeps short runs together and shuffles the runs.
+
+    A verdict on a whole document never shows content giving way to boilerplate or back. A field
+    trained on whole documents would therefore let one line decide for all the others.
+    """
+    run = np.arange(n_lines) // _RUN_LINES
+    return np.argsort(np.random.default_rng(0).permutation(n_lines)[run], kind="stable")
 
 
 @dataclass(frozen=True)
@@ -87,12 +100,10 @@ class QualityRules:
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are kept, unchanged and with all their columns."""
 
-        def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch):
-                    yield part.filter(self._verdicts(part["text"].fill_null(""))["kept"])
+        def kept_rows(part: pa.RecordBatch) -> dict:
+            return columns_of(part.filter(self._verdicts(part["text"].fill_null(""))["kept"]))
 
-        return docs.where(F.col("doc_id").isNotNull()).mapInArrow(kept_rows, docs.schema)
+        return map_slices(docs.where(F.col("doc_id").isNotNull()), kept_rows, docs.schema)
 
     def _verdicts(self, texts: pa.Array) -> dict:
         lines = describe_lines(texts)
