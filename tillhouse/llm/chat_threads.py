@@ -6,15 +6,17 @@ message answers its predecessor, which is what a chat model should be trained on
 whole conversation in one task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_slices, to_numpy
+from tillhouse.llm.batches import columns_of, map_slices, to_numpy
 from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.quotations import parse_message, passage_hashes
-from tillhouse.operators.joins import Lookup, join_lookup, join_null_safe, join_salted
+from tillhouse.operators.joins import Lookup, join_lookup, join_salted
 from tillhouse.operators.running import with_running
 from tillhouse.sources.scratch import materialize
 
@@ -23,7 +25,7 @@ UNKNOWN_ROLE = "unknown"
 # The ChatML layout of a message, with places for its role and its text.
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_IDENTITY = ["conv_id", "turn", "digest"]
+_IDENTITY = ["conv_id", "digest"]
 _MESSAGE = ["conv_id", "number"]
 
 
@@ -45,10 +47,10 @@ def link_quotations(conversations: DataFrame, block_size: int = 4096) -> DataFra
     messages = (
         conversations.where(F.col("conv_id").isNotNull())
         .select(*ids, role, or_empty("text"))
-        .withColumn("digest", F.xxhash64("role", "text"))
+        .withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("turn", "role", "text")))))
     )
     order = [F.col("turn").isNull(), "turn", "digest"]
-    identities = materialize(messages.select(_IDENTITY).distinct(), "message-identities")
+    identities = materialize(messages.select(*_IDENTITY, "turn").distinct(), "identities")
     numbered = with_running(identities, ["conv_id"], order, sums={"number": F.lit(1)})
     numbered = materialize(numbered, "message-numbers")
     links = Lookup.store(_quote_links(messages, numbered), "quote-links")
@@ -58,9 +60,9 @@ def link_quotations(conversations: DataFrame, block_size: int = 4096) -> DataFra
     placed = replies.join(_threads(replies, block_size), _MESSAGE)
     quoted = F.coalesce("quoted", F.array().cast("array<bigint>")).alias("quoted")
     return _without_quotes(
-        join_null_safe(messages.dropDuplicates(_IDENTITY), placed, _IDENTITY).select(
-            "conv_id", "thread", "number", "turn", "replies_to", quoted, "role", "text"
-        )
+        messages.dropDuplicates(_IDENTITY)
+        .join(placed.drop("turn"), _IDENTITY)
+        .select("conv_id", "thread", "number", "turn", "replies_to", quoted, "role", "text")
     )
 
 
@@ -95,7 +97,7 @@ def _quote_links(messages: DataFrame, numbered: DataFrame) -> DataFrame:
     """The ``source`` that each quoting message answers, and all messages that it has ``quoted``."""
     quoting = messages.where(F.col("text").contains(">")).select("conv_id").distinct()
     relevant = join_lookup(messages, Lookup.store(quoting, "quoting"), ["conv_id"], "left_semi")
-    hashed = materialize(join_null_safe(_hashed(relevant), numbered, _IDENTITY), "passages")
+    hashed = materialize(_hashed(relevant).join(numbered, _IDENTITY), "passages")
     originals = (
         hashed.select(*_MESSAGE, F.explode("own").alias("hash"))
         .groupBy("conv_id", "hash")
@@ -132,7 +134,7 @@ def _hashed(messages: DataFrame) -> DataFrame:
         return {**{name: part[name] for name in _IDENTITY}, "own": own, "quotes": quotes}
 
     schema = """
-        conv_id bigint, turn bigint, digest bigint, own array<bigint>,
+        conv_id bigint, digest binary, own array<bigint>,
         quotes array<struct<quote: int, level: int, hash: bigint, length: int>>
     """
     return map_slices(messages, hash_passages, schema)
@@ -144,12 +146,24 @@ def _threads(replies: DataFrame, block_size: int) -> DataFrame:
     Chains are followed within blocks first. What crosses blocks is left ``open`` and then doubles
     its stride with every pass.
     """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((3, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [to_numpy(column) for column in batch.columns]])
+            conv_id, block = held[0], held[1] // block_size
+            may_go_on = (conv_id == conv_id[-1]) & (block == block[-1])
+            yield _follow_within(*held[:, ~may_go_on])
+            held = held[:, may_go_on]
+        yield _follow_within(*held)
+
     first_replies = replies.groupBy("conv_id", "replies_to").agg(F.min("number").alias("number"))
     chained = replies.select(_MESSAGE).join(first_replies, _MESSAGE, "left")
     chains = (
         chained.select(*_MESSAGE, F.coalesce("replies_to", "number").alias("thread"))
-        .groupBy("conv_id", F.floor(F.col("number") / block_size))
-        .applyInArrow(_follow_within, "conv_id bigint, number bigint, thread bigint, open boolean")
+        .repartition("conv_id", F.floor(F.col("number") / block_size))
+        .sortWithinPartitions(*_MESSAGE)
+        .mapInArrow(follow, "conv_id bigint, number bigint, thread bigint, open boolean")
     )
     while not (chains := materialize(chains, "threads")).where("open").isEmpty():
         ahead = chains.toDF("conv_id", "thread", "further", "open")
@@ -158,23 +172,22 @@ def _threads(replies: DataFrame, block_size: int) -> DataFrame:
     return chains.drop("open")
 
 
-def _follow_within(block: pa.Table) -> pa.Table:
-    """Follow the pointers of consecutive messages until they rest or leave the block."""
-    number = to_numpy(block["number"])
-    first = number.min()
-    target = np.empty(len(number), np.int64)
-    target[number - first] = to_numpy(block["thread"]) - first
-    for _ in range(len(number).bit_length()):
-        target = np.where(target < 0, target, target[np.maximum(target, 0)])
-    thread = target[number - first] + first
-    columns = {"number": number, "thread": thread, "open": thread < first}
-    return pa.table({"conv_id": block["conv_id"], **columns})
+def _follow_within(conv_id: np.ndarray, number: np.ndarray, thread: np.ndarray) -> pa.RecordBatch:
+    """Follow the pointers of sorted blocks of messages until they rest or lead out of sight."""
+    own = np.arange(len(number))
+    target = np.maximum(own - (number - thread), 0)
+    in_sight = (conv_id[target] == conv_id) & (number[target] == thread)
+    last = np.where(in_sight, target, own)
+    while (last != last[last]).any():
+        last = last[last]
+    columns = {"number": number, "thread": thread[last], "open": ~in_sight[last]}
+    return pa.record_batch({"conv_id": conv_id, **columns})
 
 
 def _without_quotes(messages: DataFrame) -> DataFrame:
     def strip(part: pa.RecordBatch) -> dict:
         texts = part["text"].to_pylist()
         bodies = [parse_message(text).body if ">" in text else text for text in texts]
-        return {**dict(zip(part.schema.names, part.columns)), "text": bodies}
+        return {**columns_of(part), "text": bodies}
 
-    return map_slices(messages, strip, messages.schema.toNullable().toDDL())
+    return map_slices(messages, strip, messages.schema.toNullable())
