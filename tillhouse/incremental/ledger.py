@@ -22,10 +22,12 @@ class Ledger(NamedTuple):
     def record(self, entries: DataFrame, batch: int) -> DataFrame:
         """Store the entries of a batch, replacing those of a failed attempt, and read them back."""
         own = range(batch, batch + 1)
-        self._write(entries, own)
+        # Only the first load is worth a sort across tasks; deliveries get theirs when folded.
+        in_order = entries.sortWithinPartitions if batch else entries.orderBy
+        self._write(in_order(self.key), own)
         if len(folded := self._span_ending_at(batch)) > 1:
             earlier = [span for span in self._spans_before(batch) if span.start in folded]
-            self._write(self._read([*earlier, own], entries), folded)
+            self._write(self._read([*earlier, own], entries).orderBy(self.key), folded)
         return self._read([own], entries)
 
     def before(self, batch: int, like: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ class Ledger(NamedTuple):
         return f"{self.path}/{span[0]}" + (f"-{span[-1]}" if len(span) > 1 else "")
 
     def _write(self, entries: DataFrame, span: range) -> None:
-        entries.orderBy(self.key).write.mode("overwrite").parquet(self._folder(span))
+        entries.write.mode("overwrite").parquet(self._folder(span))
 
     def _read(self, spans: list[range], like: DataFrame) -> DataFrame:
         if not spans:
