@@ -34,9 +34,12 @@ def exact_duplicate_groups(
     text's ``digest``. Null and empty texts form one group. A repeated row counts and is returned
     each time; a row without an id is left out.
     """
-    texts = texts_of(docs).select("doc_id", normalise(F.col("text")).alias("content"))
-    texts = texts.withColumn("digest", digest(F.col("content")))
-    digests = materialize(texts.drop("content"), "digests")
+
+    def digested(texts: DataFrame) -> DataFrame:
+        contents = texts.withColumn("content", normalise(F.col("text"))).drop("text")
+        return contents.withColumn("digest", digest(F.col("content")))
+
+    digests = materialize(digested(texts_of(docs)).drop("content"), "digests")
     shared = materialize(digests.groupBy("digest").count().where("count > 1"), "shared-digests")
     suspects = Lookup.store(
         join_salted(digests, shared, ["digest"], key_counts=shared)
@@ -47,7 +50,8 @@ def exact_duplicate_groups(
     unique = digests.join(suspects.hinted(), "doc_id", "left_anti").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
     )
-    groups = _combine(texts.join(suspects.hinted(), "doc_id")).unionByName(unique)
+    copies = digested(texts_of(docs).join(suspects.hinted(), "doc_id"))
+    groups = _combine(copies).unionByName(unique)
     kept = F.col("doc_id") == F.col("keep_id")
     return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
