@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 # Work arrays take many times the size of their text, so this is what bounds a worker's memory.
 SLICE_BYTES = 2**20
 
+# Spark's default of 64 MB is held several times over outside the heap. A session's own value stays.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 
 def map_slices(
     rows: DataFrame,
@@ -26,11 +29,14 @@ def map_slices(
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(function(part), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 
