@@ -67,6 +67,15 @@ def test_a_write_that_fails_midway_leaves_the_earlier_table_and_extract(spark, t
     assert (table.read().count(), Table(spark, replaced).read().count()) == (5, 3)
 
 
+def test_a_first_write_that_fails_leaves_no_output(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "output"))
+    failing = spark.range(9).where("assert_true(id < 7, 'stop') IS NULL")
+    for write in (table.overwrite, lambda rows: write_extract(rows, table.path)):
+        with pytest.raises(Exception, match="stop"):
+            write(failing)
+        assert not (tmp_path / "output").exists()
+
+
 def test_the_remains_of_an_interrupted_write_can_be_overwritten(spark, tmp_path, rows):
     # The damaged file is made up for the test.
     (tmp_path / "part-00000.parquet").write_bytes(b"PAR1 and then the write stopped")

@@ -33,7 +33,7 @@ class Extract:
 
     def read(self) -> DataFrame:
         """The extract's rows with their original types. Empty text reads back as null."""
-        return self.spark.read.options(**_DIALECT).csv(self.path, self.schema, multiLine=True)
+        return read_extract(self.spark, self.path, self.schema)
 
     def read_in_order(self) -> DataFrame:
         """As :meth:`read`, with ``row_no``: each row's position in the extract, from 1.
@@ -52,6 +52,13 @@ class Extract:
         return rows.select((start + within_file).alias("row_no"), *self.schema.names)
 
 
+def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the extract at ``path``, whoever wrote it; a clear error if there is none."""
+    if not files.exists(spark, path):
+        raise files.SourceMissingError(f"The extract {path} has not been written")
+    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True)
+
+
 def write_extract(
     rows: DataFrame,
     path: str,

@@ -75,14 +75,12 @@ def require_replaceable(path: str, rows: DataFrame) -> None:
 def replacing(path: str, rows: DataFrame) -> Iterator[str]:
     """Yield an empty folder for ``rows``, which takes the place of ``path`` if all goes well.
 
-    Until then the earlier contents stay readable. Afterwards they are kept beside the new ones,
-    among the :func:`earlier_versions`; nothing that an earlier run wrote is ever deleted here.
+    Until then the earlier contents stay readable, and a new path does not appear. Afterwards the
+    earlier contents are kept beside the new ones, among the :func:`earlier_versions`; nothing that
+    an earlier run wrote is ever deleted here.
     """
     require_replaceable(path, rows)
     spark = rows.sparkSession
-    if not _all_names(spark, path):
-        yield path
-        return
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staged, retired = (f"{_versions_folder(spark, path)}/{state}{stamp}" for state in _STATES)
     try:
@@ -90,11 +88,13 @@ def replacing(path: str, rows: DataFrame) -> Iterator[str]:
     except BaseException:
         remove_own(spark, staged)
         raise
-    rename(spark, path, retired)
+    if replaces := exists(spark, path):
+        rename(spark, path, retired)
     try:
         rename(spark, staged, path)
     except BaseException:
-        rename(spark, retired, path)
+        if replaces:
+            rename(spark, retired, path)
         raise
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import scratch
+from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.tables import Table
 
@@ -17,6 +18,11 @@ class Dataset:
     name: str
     schema_may_change: bool = False
 
+    @property
+    def extract(self) -> "Dataset":
+        """The table's CSV extract, as an output of its own."""
+        return Dataset("export", self.name)
+
 
 BRONZE = Dataset("bronze", "bronze")
 ACCEPTED_RECORDS = Dataset("bronze", "accepted_records")
@@ -35,6 +41,12 @@ CUSTOMER_RFM = Dataset("gold", "customer_rfm", schema_may_change=True)
 CUSTOMER_SEGMENTS = Dataset("gold", "customer_segments", schema_may_change=True)
 SALES_SKETCHES = Dataset("gold", "sales_sketches")
 
+SALES_FACTS = Dataset("gold", "fact_sales")
+PRODUCT_DIMENSION = Dataset("gold", "dim_product")
+CUSTOMER_DIMENSION = Dataset("gold", "dim_customer")
+COUNTRY_DIMENSION = Dataset("gold", "dim_country")
+CALENDAR = Dataset("gold", "dim_calendar")
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -56,7 +68,7 @@ class Lakehouse:
 
     def extract_path(self, dataset: Dataset) -> str:
         """The folder of the dataset's CSV extract."""
-        return self.path("export", dataset.name)
+        return self.path(dataset.extract.layer, dataset.name)
 
     def table(self, dataset: Dataset) -> Table:
         """The dataset's table. The Bronze layer's folder also serves queries as a data folder."""
@@ -70,6 +82,10 @@ class Lakehouse:
         """The dataset's stored rows."""
         return self.table(dataset).read()
 
+    def read_extract(self, dataset: Dataset) -> DataFrame:
+        """The rows of the dataset's CSV extract, in the types of its table."""
+        return read_extract(self.spark, self.extract_path(dataset), self.read(dataset).schema)
+
     def write(self, dataset: Dataset, rows: DataFrame) -> Table:
         """Overwrite the dataset under its schema policy, and return its table."""
         table = self.table(dataset)
