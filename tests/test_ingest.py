@@ -7,7 +7,13 @@ import pytest
 from tests import odd_data
 from tests.support import assert_same, frame, line, rows_of, run_sql, settings
 from tillhouse.customers.silver import store_silver_customer
-from tillhouse.ingest.bronze import conform_lines, load_bronze, load_bronze_inferred, type_lines
+from tillhouse.ingest.bronze import (
+    conform_lines,
+    describe_columns,
+    load_bronze,
+    load_bronze_inferred,
+    type_lines,
+)
 from tillhouse.ingest.preflight import file_shapes
 from tillhouse.ingest.quarantine import quarantine_records
 from tillhouse.quality.row_counts import RowCountError, reconcile_counts
@@ -57,6 +63,27 @@ def test_lines_with_an_inferred_schema_can_be_adopted(spark, tmp_path):
     assert_same(conform_lines(inferred), frame(spark, expected).toArrow())
 
 
+def test_one_type_per_column_fits_all_files_and_a_later_change_is_refused(lake, tmp_path):
+    contents = {
+        "a.csv": [b"header", b"+1,7, 5,12,2023-03-26 01:30,2,3000000000,"],
+        "b.csv": [b"header", b"1,7A,5,12.0,2023-03-26T01:30:00"],
+    }
+    assert load_bronze_inferred(lake, odd_data.write_source(tmp_path / "first", contents)).match
+    assert rows_of(describe_columns(lake.read(BRONZE))) == [
+        (1, "int", 2, 2, 1),
+        (2, "string", 2, 2, 2),
+        (3, "string", 2, 2, 2),
+        (4, "double", 2, 2, 1),
+        (5, "timestamp", 2, 2, 1),
+        (6, "int", 2, 1, 1),
+        (7, "bigint", 2, 1, 1),
+        (8, "string", 2, 0, 0),
+    ]
+    dirtier = odd_data.write_source(tmp_path / "second", {**contents, "c.csv": [b"header", b"C2"]})
+    with pytest.raises(SchemaChangedError, match="invoice changes from int to string"):
+        load_bronze_inferred(lake, dirtier)
+
+
 def test_differing_counts_warn_or_fail(caplog):
     with caplog.at_level(logging.WARNING):
         assert reconcile_counts("Load", 5, 5).match and not caplog.records

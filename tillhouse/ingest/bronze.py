@@ -3,30 +3,40 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.parsing import typed_line_columns
+from tillhouse.ingest.preflight import shared_type
+from tillhouse.operators.stacking import stack
 from tillhouse.quality.row_counts import RowCounts, reconcile_counts
 from tillhouse.schemas import INVOICE_LINES, LINE_COLUMNS
 from tillhouse.sources import csv_source
 from tillhouse.sources.lakehouse import BRONZE, Lakehouse
 
+# Inferred times are stored without a zone, so that the session's zone never shifts them.
+_STORED_AS = {"timestamp": "timestamp_ntz"}
+
 
 def type_lines(text_lines: DataFrame, extra_date_format: str | None = None) -> DataFrame:
     """Give all-text lines their Bronze types. No row is lost; unreadable values become null."""
     return text_lines.withColumns(typed_line_columns(extra_date_format))
 
 
-def conform_lines(lines: DataFrame, extra_date_format: str | None = None) -> DataFrame:
-    """Bring eight columns of any names and types into the Bronze form, by position.
+def with_declared_types(lines: DataFrame, extra_date_format: str | None = None) -> DataFrame:
+    """Give the eight columns of a line their declared types, where they have others.
 
     This adopts a table whose schema was inferred from the source, where ids and prices are doubles
     and any column with a dirty value is still text.
     """
-    named = lines.toDF(*LINE_COLUMNS)
-    kinds = dict(named.dtypes)
+    kinds = dict(lines.dtypes)
     casts = typed_line_columns(extra_date_format)
     parsed = {name: cast for name, cast in casts.items() if kinds[name] == "string"}
-    declared = (F.col(field.name).try_cast(field.dataType) for field in INVOICE_LINES)
-    return named.withColumns(parsed).select(*declared)
+    declared = {field.name: F.col(field.name).try_cast(field.dataType) for field in INVOICE_LINES}
+    return lines.withColumns(parsed).withColumns(declared)
+
+
+def conform_lines(lines: DataFrame, extra_date_format: str | None = None) -> DataFrame:
+    """Bring eight columns of any names and types into the Bronze form, by position."""
+    return with_declared_types(lines.toDF(*LINE_COLUMNS), extra_date_format)
 
 
 def load_bronze(lake: Lakehouse, source: str, extra_date_format: str | None = None) -> RowCounts:
@@ -42,15 +52,33 @@ def load_bronze(lake: Lakehouse, source: str, extra_date_format: str | None = No
     return reconcile_counts("Bronze load", source_size.get["records"], stored.count())
 
 
-def load_bronze_inferred(
-    lake: Lakehouse, source: str, extra_date_format: str | None = None
-) -> RowCounts:
-    """As :func:`load_bronze`, but parse with the types that the source itself suggests.
+def load_bronze_inferred(lake: Lakehouse, source: str) -> RowCounts:
+    """As :func:`load_bronze`, but store each column in the narrowest type that fits all its values.
 
-    That takes two more passes. It also reads spellings that the declared types refuse, such as
-    ``1e3``, in a column that holds nothing but numbers.
+    So no value becomes null, and a single dirty one leaves its column as text. A first pass over
+    all records finds the types. If they differ from those of the stored table, the load is refused.
     """
-    lines = conform_lines(csv_source.read_inferred(lake.spark, source), extra_date_format)
-    stored = lake.write(BRONZE, lines).read()
-    records = csv_source.read_records(lake.spark, source)
-    return reconcile_counts("Bronze load", records.count(), stored.count())
+    text_lines = csv_source.read_as_text(lake.spark, source)
+    types = (shared_type(F.col(name)) for name in LINE_COLUMNS)
+    n_records, *kinds = text_lines.agg(F.count("*"), *types).first()
+    columns = zip(map(F.col, LINE_COLUMNS), kinds, strict=True)
+    typed = (column.cast(_STORED_AS.get(kind, kind)) for column, kind in columns)
+    stored = lake.write(BRONZE, text_lines.select(*typed)).read()
+    return reconcile_counts("Bronze load", n_records, stored.count())
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Per column of a stored table: its position, type, rows, values and different values."""
+    names_of_types = {stored: kind for kind, stored in _STORED_AS.items()}
+    return stack(
+        table.groupBy(F.col(name).alias("value"))
+        .count()
+        .agg(
+            F.lit(number).alias("column_no"),
+            F.lit(names_of_types.get(kind, kind)).alias("stored_type"),
+            sum_or_zero("count").alias("row_count"),
+            sum_or_zero(F.when(F.isnotnull("value"), F.col("count"))).alias("value_count"),
+            F.count("value").alias("distinct_count"),
+        )
+        for number, (name, kind) in enumerate(table.dtypes, start=1)
+    )

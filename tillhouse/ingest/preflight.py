@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
-from tillhouse.functions.parsing import parse_iso_time
+from tillhouse.functions.parsing import parse_iso_time, typed_line_columns
 from tillhouse.ingest.records import field_count, parse_lines
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.csv_source import HEADER
@@ -46,10 +46,7 @@ def inferred_types(source_lines: DataFrame) -> DataFrame:
         )
         for number, name in enumerate(LINE_COLUMNS, start=1)
     ]
-    narrowest = first_label(
-        ((kind, F.col("shared_types").bitwiseAND(bit) > 0) for kind, bit in _TYPE_BITS.items()),
-        default="string",
-    )
+    narrowest = _narrowest(F.col("shared_types"))
     return (
         fits.groupBy("file_name")
         .agg(F.array(*summaries).alias("columns"))
@@ -58,6 +55,25 @@ def inferred_types(source_lines: DataFrame) -> DataFrame:
     )
 
 
+def clean_files(source_lines: DataFrame) -> DataFrame:
+    """The ``file_name`` of every valid file whose numbers and dates all read as such."""
+    typed = [LINE_COLUMNS.index(name) + 1 for name in typed_line_columns()]
+    stays_text = F.col("column_no").isin(typed) & (F.col("inferred_type") == "string")
+    dirty = inferred_types(source_lines).where(stays_text)
+    valid = file_shapes(source_lines).where("is_valid").select("file_name")
+    return valid.join(dirty, "file_name", "left_anti")
+
+
+def shared_type(text: Column) -> Column:
+    """An aggregate: the name of the narrowest type that fits every value; text if there is none."""
+    return _narrowest(F.bit_and(_fitting_types(text)))
+
+
+def _narrowest(bits: Column) -> Column:
+    fits = ((kind, bits.bitwiseAND(bit) > 0) for kind, bit in _TYPE_BITS.items())
+    return first_label(fits, default="string")
+
+
 def _fitting_types(value: Column) -> Column:
     """The bits of all types that the untrimmed value fits; null for a missing value."""
 

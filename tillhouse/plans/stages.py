@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.customers.rfm import customer_rfm
 from tillhouse.customers.silver import silver_customer
+from tillhouse.ingest.bronze import with_declared_types
 from tillhouse.plans.rules import Rules
 from tillhouse.products.gold import gold_product_tables
 from tillhouse.products.silver import silver_product
@@ -40,16 +41,19 @@ class Stage(NamedTuple):
 def _one_table(
     source: Dataset, output: Dataset, build: Callable[..., DataFrame], **settings: object
 ) -> Stage:
-    described = repr(settings) if settings else ""
-    return Stage(source, (output,), lambda rows: {output: build(rows, **settings)}, described)
+    def build_output(rows: DataFrame) -> dict[Dataset, DataFrame]:
+        return {output: build(with_declared_types(rows) if source == BRONZE else rows, **settings)}
+
+    return Stage(source, (output,), build_output, repr(settings) if settings else "")
 
 
 def stages(rules: Rules = Rules()) -> dict[str, Stage]:
     """Every stage by name, under the given rules."""
     from_bronze = partial(_one_table, BRONZE)
+    fee_codes = tuple(sorted(set(rules.fee_codes)))
     product_tables = TOP_PRODUCTS, CANCELLATION_RATE
     return {
-        "silver_product": from_bronze(SILVER_PRODUCT, silver_product, fee_codes=rules.fee_codes),
+        "silver_product": from_bronze(SILVER_PRODUCT, silver_product, fee_codes=fee_codes),
         "silver_sales": from_bronze(SILVER_SALES, silver_sales),
         "silver_customer": from_bronze(SILVER_CUSTOMER, silver_customer),
         "gold_product": Stage(SILVER_PRODUCT, product_tables, gold_product_tables),
