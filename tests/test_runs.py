@@ -9,11 +9,14 @@ import pytest
 from tests import odd_data
 from tests.support import assert_same, frame, line, rows_of, run_sql
 from tillhouse.customers.exports import export_customer_rfm
+from tillhouse.customers.segments import SegmentRule, rules_of_set
+from tillhouse.ingest.bronze import load_bronze_inferred
 from tillhouse.plans import progress, runs
 from tillhouse.plans.dashboards import publish_dashboards
 from tillhouse.plans.rules import Rules
 from tillhouse.plans.stages import stages
 from tillhouse.products.exports import export_cancellation_rates, export_top_products
+from tillhouse.schemas import SEGMENT_RULES
 from tillhouse.sources import inputs, lakehouse
 from tillhouse.sources.files import SourceMissingError
 from tillhouse.sources.lakehouse import Lakehouse
@@ -157,3 +160,41 @@ def test_changed_rules_rebuild_only_what_they_affect_and_reach_the_extracts(spar
     assert rows_of(extracts["top_products"].select("stock_code")) == [("A",)]
     assert extracts["product_cancellation_rate"].count() == 2
     assert extracts["customer_rfm"].first().segment == "Fresh"
+
+
+def test_an_update_rebuilds_what_a_rule_a_damaged_extract_or_the_source_has_made_stale(
+    spark, lake, source
+):
+    def rebuilt(**rules):
+        report = runs.update_run(spark, source, lake.root, rules=Rules(**rules))
+        return set(rows_of(report.where("rebuilt").select("layer", "dataset")))
+
+    assert len(rebuilt()) == 16
+    # The stray file is made up for the test.
+    Path(lake.extract_path(lakehouse.MONTHLY_SALES), "part-stray.csv").write_text("year\n1999\n")
+    assert rebuilt(rank_limit=1, fee_codes=Rules().fee_codes[::-1]) == {
+        ("export", "top_products"),
+        ("export", "monthly_sales"),
+    }
+    Path(source, "clean.csv").touch()
+    assert len(rebuilt(rank_limit=1)) == 16
+
+
+def test_tables_are_built_from_a_bronze_with_inferred_types(lake, source, odd_dir):
+    load_bronze_inferred(lake, source)
+    runs.build_tables(lake)
+    assert_tables_follow_definitions(lake, odd_dir, FROM_SOURCE)
+
+
+def test_a_rule_set_becomes_the_rules_that_decide_something_in_their_order(spark):
+    open_bounds = [None] * 4
+    table = [
+        (1, "kept", 2, "Active", 2, None, *open_bounds),
+        (2, "kept", 1, "Recent", 5, 5, *open_bounds),
+        (3, "kept", 2, "Hidden", 3, 4, *open_bounds),
+        (4, "other", 0, "Elsewhere", None, None, *open_bounds),
+    ]
+    assert rules_of_set(frame(spark, table, SEGMENT_RULES), "kept") == (
+        SegmentRule("Recent", r=(5, 5)),
+        SegmentRule("Active", r=(2, 5)),
+    )

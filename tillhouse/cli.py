@@ -88,7 +88,7 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the source into Bronze."""
     if args.infer_types:
-        load_bronze_inferred(_lake(spark, args), args.source, args.date_format)
+        load_bronze_inferred(_lake(spark, args), args.source)
     else:
         load_bronze(_lake(spark, args), args.source, args.date_format)
 
@@ -99,6 +99,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(runs.full_run(spark, args.source, args.root, *options), args)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild only the tables and extracts that a changed source or rule has made stale."""
+    options = args.format, args.date_format, args.rules
+    _show(runs.update_run(spark, args.source, args.root, *options), args)
+
+
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one stage from the stored layer before it."""
     lake = _lake(spark, args)
@@ -190,13 +196,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(preflight, "source")
     add(quarantine, "source", "root")
-    load_options, run_options = add(load, "source", "root"), add(run, "source", "root")
+    load_options = add(load, "source", "root").add_mutually_exclusive_group()
     load_options.add_argument("--infer-types", action="store_true", help="guess the column types")
-    for options in (load_options, run_options):
+    whole_runs = add(run, "source", "root"), add(update, "source", "root")
+    for options in (load_options, *whole_runs):
         options.add_argument(
             "--date-format", help="a second date pattern besides ISO, such as 'M/d/yyyy H:mm'"
         )
-    ruled = run_options, add(stage, "root", **sources), add(resume, "root"), add(export, "root")
+    ruled = *whole_runs, add(stage, "root", **sources), add(resume, "root"), add(export, "root")
     for options in ruled:
         options.add_argument(
             "--rules",

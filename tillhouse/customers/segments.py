@@ -58,6 +58,29 @@ def segments_by_rule_table(scored: DataFrame, rules: DataFrame) -> DataFrame:
     The lowest priority wins, then the lowest rule id. The rules are first resolved into one row
     per set and score triple, which turns matching ranges into an equi-join.
     """
+    customers = scored.select("customer_id", *SCORES)
+    segmented = join_lookup(customers, Lookup.store(_winners(rules), "segment-lookup"), SCORES)
+    return segmented.select("rule_set", "customer_id", *SCORES, "rule_id", "segment")
+
+
+def rules_of_set(rules: DataFrame, rule_set: str) -> tuple[SegmentRule, ...]:
+    """One set of a rule table as rules for a run, in the order in which they are tried.
+
+    Only rules that win one of the 125 score triples are fetched; the others decide nothing.
+    """
+
+    def bounds(score: str) -> Column:
+        lowest, highest = F.lit(1), F.lit(TOP_SCORE)
+        return F.array(F.coalesce(f"{score}_min", lowest), F.coalesce(f"{score}_max", highest))
+
+    of_set = rules.where(F.col("rule_set") == rule_set)
+    deciding = of_set.join(_winners(of_set), "rule_id", "left_semi").orderBy("priority", "rule_id")
+    rows = deciding.select("segment", *map(bounds, "rfm")).collect()
+    return tuple(SegmentRule(segment, *map(tuple, scores)) for segment, *scores in rows)
+
+
+def _winners(rules: DataFrame) -> DataFrame:
+    """The ``rule_id`` and ``segment`` that each set gives to each score triple."""
     catch_alls = rules.select("rule_set", F.lit(DEFAULT_SEGMENT).alias("segment")).distinct()
     covered = rules.unionByName(catch_alls, allowMissingColumns=True)
     for score in SCORES:
@@ -67,11 +90,8 @@ def segments_by_rule_table(scored: DataFrame, rules: DataFrame) -> DataFrame:
             F.col(score).between(F.coalesce(lowest, score), F.coalesce(highest, score))
         )
     precedence = F.struct(F.col("rule_id").isNull(), "priority", "rule_id", "segment")
-    lookup = (
+    return (
         covered.groupBy("rule_set", *SCORES)
         .agg(F.min(precedence).alias("winner"))
         .select("rule_set", *SCORES, "winner.rule_id", "winner.segment")
     )
-    customers = scored.select("customer_id", *SCORES)
-    segmented = join_lookup(customers, Lookup.store(lookup, "segment-lookup"), SCORES)
-    return segmented.select("rule_set", "customer_id", *SCORES, "rule_id", "segment")

@@ -1,7 +1,8 @@
-"""The durable record of which tables are complete, kept in the lakehouse itself.
+"""The durable record of which tables and extracts are complete, kept in the lakehouse itself.
 
-A table's record is written only after its write has committed. It holds fingerprints of the table
-and of its source, so it stops counting once either is rewritten, half-written or damaged.
+An output's record is written only after its write has committed. It holds fingerprints of the
+output and of its source, and the rules that were followed. So it stops counting once a rule
+changes, or either of the two is rewritten, half-written or damaged.
 """
 
 import json
@@ -40,4 +41,5 @@ def completed_in_run(lake: Lakehouse, dataset: Dataset, source_version: str | No
 
 
 def _record_path(lake: Lakehouse, dataset: Dataset) -> str:
-    return lake.path("_progress", f"{dataset.name}.json")
+    suffix = ".extract" if dataset == dataset.extract else ""
+    return lake.path("_progress", f"{dataset.name}{suffix}.json")

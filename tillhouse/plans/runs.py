@@ -1,6 +1,7 @@
 """Entry points that build many tables in dependency order."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from tillhouse.session import run_together
 from tillhouse.sources import csv_source, lakehouse
 from tillhouse.sources.extracts import Extract
 from tillhouse.sources.lakehouse import Dataset, Lakehouse
+from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +60,13 @@ def run_stage(lake: Lakehouse, stage: Stage, run: int, resume: bool = False) ->
 
 
 def build_tables(
-    lake: Lakehouse, resume: bool = False, rules: Rules = Rules()
+    lake: Lakehouse, resume: bool = False, rules: Rules = Rules(), run: int | None = None
 ) -> dict[Dataset, int]:
-    """Build Silver from stored Bronze, then Gold from stored Silver; see :func:`run_stage`."""
-    run = progress.start_run(lake)
+    """Build Silver from stored Bronze, then Gold from stored Silver; see :func:`run_stage`.
+
+    This is a new run, unless ``run`` numbers one that has already been started.
+    """
+    run = run or progress.start_run(lake)
     built_in = {}
     for layer in ("bronze", "silver"):
         readers = (stage for stage in stages(rules).values() if stage.source.layer == layer)
@@ -84,16 +89,72 @@ def finish_tables(lake: Lakehouse, rules: Rules = Rules()) -> DataFrame:
     return stack(summaries)
 
 
+def _exports(rules: Rules) -> dict[Dataset, partial[Extract]]:
+    """Per Gold table, the function that exports it from a lakehouse, with its rules as keywords."""
+    volume = {"min_sold": rules.min_sold, "min_related": rules.min_related}
+    return {
+        lakehouse.TOP_PRODUCTS: partial(export_top_products, rank_limit=rules.rank_limit),
+        lakehouse.CANCELLATION_RATE: partial(export_cancellation_rates, **volume),
+        **{dataset: partial(export_sales, dataset=dataset) for dataset in GOLD_GRAINS},
+        lakehouse.CUSTOMER_RFM: partial(export_customer_rfm),
+    }
+
+
 def write_extracts(lake: Lakehouse, rules: Rules = Rules()) -> dict[Dataset, Extract]:
     """Write the CSV extract of every stored Gold table."""
-    volume = rules.min_sold, rules.min_related
-    exports = {
-        lakehouse.TOP_PRODUCTS: partial(export_top_products, lake, rules.rank_limit),
-        lakehouse.CANCELLATION_RATE: partial(export_cancellation_rates, lake, *volume),
-        **{dataset: partial(export_sales, lake, dataset) for dataset in GOLD_GRAINS},
-        lakehouse.CUSTOMER_RFM: partial(export_customer_rfm, lake),
-    }
-    return dict(zip(exports, run_together(lake.spark, exports.values()), strict=True))
+    exports = _exports(rules)
+    jobs = (partial(export, lake) for export in exports.values())
+    return dict(zip(exports, run_together(lake.spark, jobs), strict=True))
+
+
+def build_outputs(
+    lake: Lakehouse, source: str, extra_date_format: str | None, rules: Rules, resume: bool
+) -> dict[Dataset, bool]:
+    """Build Bronze, Silver, Gold and the extracts in order, and tell which of them were written.
+
+    With ``resume``, an output is kept if its record shows the present input and the same rules.
+    """
+    loaded_from = f"{csv_source.source_version(lake.spark, source)}{extra_date_format!r}"
+    run = progress.start_run(lake)
+
+    def build(output: Dataset, made_from: str, write: Callable[[Lakehouse], object]) -> int:
+        if resume and (earlier_run := progress.completed_in_run(lake, output, made_from)):
+            return earlier_run
+        write(lake)
+        progress.mark_complete(lake, output, made_from, run)
+        return run
+
+    def build_extract(table: Dataset, export: partial[Extract]) -> tuple[Dataset, int]:
+        made_from = f"{progress.version_of(lake, table)}{export.keywords}"
+        return table.extract, build(table.extract, made_from, export)
+
+    load = partial(load_bronze, source=source, extra_date_format=extra_date_format)
+    built_in = {lakehouse.BRONZE: build(lakehouse.BRONZE, loaded_from, load)}
+    built_in.update(build_tables(lake, resume, rules, run))
+    exports = (partial(build_extract, *export) for export in _exports(rules).items())
+    built_in.update(run_together(lake.spark, exports))
+    return {output: built == run for output, built in built_in.items()}
+
+
+def _control_totals(
+    lake: Lakehouse, rebuilt: dict[Dataset, bool], by_segment: bool = False
+) -> DataFrame:
+    """The row count and control total of every table and extract, as read back from storage."""
+
+    def measured(output: Dataset, table: Dataset) -> DataFrame:
+        rows = lake.read(table) if output == table else lake.read_extract(table)
+        groups = ["segment"] if by_segment and table == lakehouse.CUSTOMER_RFM else []
+        return rows.groupBy(*groups).agg(
+            F.lit(output.layer).alias("layer"),
+            F.lit(output.name).alias("dataset"),
+            F.lit(rebuilt[output]).alias("rebuilt"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(CONTROL_COLUMNS[table]).alias("control_total"),
+        )
+
+    outputs = ((output, table) for table in CONTROL_COLUMNS for output in (table, table.extract))
+    jobs = (partial(measured, output, table) for output, table in outputs if output in rebuilt)
+    return stack(run_together(lake.spark, jobs))
 
 
 def full_run(
@@ -110,23 +171,29 @@ def full_run(
     total, as read back from storage.
     """
     lake = Lakehouse(spark, root, table_format)
-    load_bronze(lake, source, extra_date_format)
-    build_tables(lake, rules=rules)
-    extracts = write_extracts(lake, rules)
-    outputs = [
-        *((dataset.layer, dataset, lake.read(dataset)) for dataset in CONTROL_COLUMNS),
-        *(("export", dataset, extract.read()) for dataset, extract in extracts.items()),
-    ]
-    summaries = (
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(dataset.name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            sum_or_zero(CONTROL_COLUMNS[dataset]).alias("control_total"),
-        )
-        for layer, dataset, rows in outputs
-    )
-    return stack(summaries)
+    rebuilt = build_outputs(lake, source, extra_date_format, rules, resume=False)
+    return _control_totals(lake, rebuilt).drop("rebuilt")
+
+
+def update_run(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    table_format: str = "parquet",
+    extra_date_format: str | None = None,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Leave the outputs of :func:`full_run`, but write only those that are missing or stale.
+
+    An output is stale once its input, or a rule that it follows, has changed. The report tells
+    which were ``rebuilt``, and measures the customer outputs per segment, so that the effect of a
+    rule can be seen. It is stored, and so stays true when a later run changes the outputs.
+    """
+    lake = Lakehouse(spark, root, table_format)
+    rebuilt = build_outputs(lake, source, extra_date_format, rules, resume=True)
+    totals = _control_totals(lake, rebuilt, by_segment=True)
+    columns = "layer", "dataset", "segment", "rebuilt", "row_count", "control_total"
+    return materialize(totals.select(*columns), "run-report")
 
 
 def run_customer_branch(

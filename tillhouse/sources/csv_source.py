@@ -30,6 +30,14 @@ def read_records(spark: SparkSession, source: str, encoding: str = ENCODING) ->
     return _records(spark.read.text(source, recursiveFileLookup=True), encoding)
 
 
+def source_version(spark: SparkSession, source: str) -> str:
+    """A short text that changes when a file is added, removed or rewritten. No file is opened."""
+    files.require_source(spark, source)
+    listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.concat_ws(":", F.count("*"), digest)).first()[0]
+
+
 def split_records(records: DataFrame, *keep: str, schema: StructType = INVOICE_TEXT) -> DataFrame:
     """The columns ``keep``, then each record's fields by position. Empty fields are null."""
     parsed = records.select(*keep, F.from_csv("record", schema.toDDL(), DIALECT).alias("fields"))
