@@ -53,11 +53,15 @@ class Lookup:
     def store(cls, rows: DataFrame, label: str) -> "Lookup":
         """Write ``rows`` to the shared folder, counting them and their uncompressed bytes."""
         size = Observation()
-        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-        observed = rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-        stored = materialize(observed, label)
+        stored = materialize(rows.observe(size, *_size_of(rows)), label)
         return cls(stored, size.get["rows"], size.get["bytes"] or 0)
 
+    @classmethod
+    def measure(cls, stored: DataFrame) -> "Lookup":
+        """A table that is stored already, measured in one pass over it."""
+        size = stored.agg(*_size_of(stored)).first()
+        return cls(stored, size["rows"], size["bytes"] or 0)
+
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, perhaps renamed. The measured size still bounds them."""
         return replace(self, rows=self.rows.select(*columns))
@@ -72,6 +76,11 @@ class Lookup:
         return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
 
 
+def _size_of(rows: DataFrame) -> list[Column]:
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return [F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")]
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum(_bytes(value[field.name], field.dataType) for field in kind)

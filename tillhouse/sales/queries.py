@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_as_double
 from tillhouse.operators.stacking import stack
-from tillhouse.sales import dashboard, estimates, gold, silver, trends
+from tillhouse.sales import dashboard, estimates, gold, silver, star, trends
 from tillhouse.sales.exports import export_sales
 from tillhouse.session import run_together
 from tillhouse.sources import inputs, lakehouse
@@ -118,3 +118,10 @@ def approx_sales_distincts(
 def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the very large invoice values of each country."""
     return estimates.invoice_value_quantiles(_silver(spark, data_dir))
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store facts with product, customer, country and day dimensions, and read them joined."""
+    lake = Lakehouse.at(spark, root)
+    star.publish_star(lake, inputs.invoice_lines(spark, data_dir))
+    return star.read_star(lake)
