@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.customers.rfm import CUSTOMER_TOTALS, rfm_from_totals
 from tillhouse.customers.silver import silver_customer
+from tillhouse.incremental.product_history import ProductHistory
 from tillhouse.incremental.stored_totals import StoredTotals
 from tillhouse.products.gold import PRODUCT_TOTALS, rank_products
-from tillhouse.products.silver import silver_product
+from tillhouse.products.silver import goods_lines, silver_product
 from tillhouse.sales.gold import BY_MONTH_AND_COUNTRY, publish_sales, sales_totals
 from tillhouse.sales.silver import silver_sales
 from tillhouse.sources import inputs, lakehouse
 from tillhouse.sources.lakehouse import Lakehouse
 
 
-def _up_to_date(stored: StoredTotals, data_dir: str, silver: Callable[..., DataFrame]) -> DataFrame:
+def _up_to_date(
+    stored: StoredTotals | ProductHistory, data_dir: str, silver: Callable[..., DataFrame]
+) -> DataFrame:
     spark = stored.table.spark
     if stored.table.next_batch() == 0:
         stored.load(silver(inputs.invoice_lines(spark, data_dir)))
@@ -55,3 +58,11 @@ def customer_rfm_incremental(
     stored = StoredTotals(lake, "customer_totals", CUSTOMER_TOTALS)
     scored = rfm_from_totals(_up_to_date(stored, data_dir, silver_customer))
     return lake.write(lakehouse.CUSTOMER_RFM, scored).read()
+
+
+def product_version_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Each stock code's usual price and name from when to when, corrected by the feed."""
+    history = ProductHistory(Lakehouse.at(spark, root))
+    return _up_to_date(history, data_dir, goods_lines).drop("batch")

@@ -38,13 +38,16 @@ def silver_product(
     )
 
 
-def goods_lines(lines: DataFrame, fee_codes: Sequence[str] = FEE_CODES) -> DataFrame:
+def goods_lines(
+    lines: DataFrame, fee_codes: Sequence[str] = FEE_CODES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The Silver rows of physical goods, with their date, customer and country.
 
-    ``written_name`` is the cleaned description before a missing one is filled in.
+    ``written_name`` is the cleaned description before a missing one is filled in. ``keep`` names
+    further columns to carry along.
     """
     written_name = clean_description(F.col("description")).alias("written_name")
-    context = ["invoice_date", "customer_id", "country", written_name]
+    context = [*keep, "invoice_date", "customer_id", "country", written_name]
     return silver_product(lines, fee_codes, context).where("is_product_code")
 
 
