@@ -6,7 +6,7 @@ import textwrap
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from tillhouse.llm.chat_threads import format_threads, link_quotations
 from tillhouse.llm.corpus import CONVERSATIONS
 from tillhouse.llm.quotations import parse_message
@@ -60,18 +60,21 @@ def test_a_reply_tree_is_recovered_across_blocks_of_a_huge_conversation(spark, a
             threads[number], parents[number] = threads[parent] if continues else number, parent
             rows.append((conv_id, number, "user", text))
             place = conv_id, threads[number], number, number
-            expected.append((*place, parent, quoted, "user", said[number]))
-    messages = link_quotations(frame(spark, rows, CONVERSATIONS).repartition(5), block_size=8)
+            expected.append((*place, parent, quoted, "user", said[number], (number - 1) // 10))
+    conversations = frame(spark, rows, CONVERSATIONS).repartition(5)
+    messages = link_quotations(conversations, max_messages=10, block_size=8)
     assert rows_of(messages) == sorted(expected)
-    parts = format_threads(messages, max_messages=10).collect()
+    parts = format_threads(messages).collect()
     assert sum(len(part.turns) for part in parts) == len(rows)
     assert max(len(part.turns) for part in parts) == 10
 
 
-def test_odd_rows_have_a_defined_place(spark):
+@pytest.mark.parametrize("max_messages", [2, 1024])
+def test_odd_rows_have_a_defined_place(spark, max_messages):
     rows = [(1, None, "a", "last"), (1, 0, None, None), (None, 0, "a", "lost")]
     rows += [(1, 1, "a", LONG_TEXT)] * 2 + [(1, 2, "a", "tie"), (1, 2, "b", "tie")]
-    messages = link_quotations(with_clashing_columns(frame(spark, rows, CONVERSATIONS)))
+    conversations = with_clashing_columns(frame(spark, rows, CONVERSATIONS))
+    messages = link_quotations(conversations, max_messages)
     assert rows_of(messages.selectExpr("number", "turn", "role = 'unknown'", "text")) == [
         (1, 0, True, ""),
         (2, 1, False, LONG_TEXT),
@@ -83,3 +86,10 @@ def test_odd_rows_have_a_defined_place(spark):
 
 def test_an_empty_table_has_no_threads(spark):
     assert format_threads(link_quotations(frame(spark, [], CONVERSATIONS))).isEmpty()
+
+
+def test_formatting_shuffles_no_text_again(spark, as_on_a_cluster):
+    rows = [(1, 0, "ann", "Tea?"), (1, 1, "bo", "> Tea?\nYes.")]
+    messages = link_quotations(frame(spark, rows, CONVERSATIONS))
+    linked, formatted = (plan_of(result) for result in (messages, format_threads(messages)))
+    assert formatted.count("Exchange") == linked.count("Exchange")

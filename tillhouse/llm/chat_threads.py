@@ -4,13 +4,17 @@ A message replies to the one that it quotes, or else to the one before it. It co
 message's thread if it is the first reply, and otherwise starts a branch. So within a thread every
 message answers its predecessor, which is what a chat model should be trained on. No step needs a
 whole conversation in one task.
+
+Links and threads are worked out on hashes and numbers. Texts are shuffled once, to the part of
+their conversation, where they meet their places and can be formatted. Only those of a conversation
+with several parts move once before that, to learn their part.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import columns_of, map_slices, to_numpy
@@ -18,6 +22,7 @@ from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.quotations import parse_message, passage_hashes
 from tillhouse.operators.joins import Lookup, join_lookup, join_salted
 from tillhouse.operators.running import with_running
+from tillhouse.operators.stacking import stack
 from tillhouse.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -27,16 +32,20 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _IDENTITY = ["conv_id", "digest"]
 _MESSAGE = ["conv_id", "number"]
+_PART = ["conv_id", "part"]
 
 
-def link_quotations(conversations: DataFrame, block_size: int = 4096) -> DataFrame:
+def link_quotations(
+    conversations: DataFrame, max_messages: int = 1024, block_size: int = 4096
+) -> DataFrame:
     """Arrange rows of ``conv_id``, ``turn``, ``role`` and ``text`` into threads.
 
     Returns each message with its ``text`` free of quotes, and numbers that count the messages of
     its conversation from 1: its own ``number``, the one that it ``replies_to``, all that it has
     ``quoted``, and the first of its ``thread``. A quote is from the earlier message that first
     said most of it, on a tie the later; the outermost quote with a source gives the reply link.
-    Quotes without a source are removed too.
+    Quotes without a source are removed too. Every ``max_messages`` messages of a conversation start
+    a new ``part``.
 
     Repeated rows count once. Different messages of one turn are ordered by a hash, and those
     without a turn come last. A null text is empty and a null role is ``unknown``; a row without
@@ -49,37 +58,42 @@ def link_quotations(conversations: DataFrame, block_size: int = 4096) -> DataFra
         .select(*ids, role, or_empty("text"))
         .withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("turn", "role", "text")))))
     )
-    order = [F.col("turn").isNull(), "turn", "digest"]
-    identities = materialize(messages.select(*_IDENTITY, "turn").distinct(), "identities")
-    numbered = with_running(identities, ["conv_id"], order, sums={"number": F.lit(1)})
-    numbered = materialize(numbered, "message-numbers")
-    links = Lookup.store(_quote_links(messages, numbered), "quote-links")
-    previous = F.nullif(F.col("number") - 1, F.lit(0))
-    replies = numbered.join(links.hinted(), _MESSAGE, "left")
-    replies = replies.withColumn("replies_to", F.coalesce("source", previous))
-    placed = replies.join(_threads(replies, block_size), _MESSAGE)
-    quoted = F.coalesce("quoted", F.array().cast("array<bigint>")).alias("quoted")
-    return _without_quotes(
-        messages.dropDuplicates(_IDENTITY)
-        .join(placed.drop("turn"), _IDENTITY)
-        .select("conv_id", "thread", "number", "turn", "replies_to", quoted, "role", "text")
+    has_marks, is_long = F.bool_or(F.col("text").contains(">")), F.count("*") > max_messages
+    shapes = messages.groupBy("conv_id").agg(has_marks.alias("has_marks"), is_long.alias("is_long"))
+    shapes = materialize(shapes.where("has_marks OR is_long"), "conversation-shapes")
+    places = _places(messages, shapes, block_size)
+    places = places.withColumn("part", F.floor((F.col("number") - 1) / max_messages))
+    texts = _without_quotes(_with_parts(messages, shapes, places))
+
+    # A join would shuffle by message. Merging the rows within parts keeps them ready to format.
+    described = ["thread", "number", "turn", "replies_to", "quoted", "role", "text"]
+    merged = (
+        stack([texts, places])
+        .repartition(*_PART)
+        .groupBy(*_PART, "digest")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in described))
     )
-
-
-def format_threads(
-    messages: DataFrame, template: str = CHAT_TEMPLATE, max_messages: int = 1024
-) -> DataFrame:
+    # A short conversation without quote marks has been given no places: it is a single thread.
+    in_turn = F.row_number().over(Window.partitionBy(_PART).orderBy(*_turn_order()))
+    single_thread = {
+        "thread": F.coalesce("thread", F.lit(1)),
+        "replies_to": F.coalesce("replies_to", _previous()),
+        "quoted": F.coalesce("quoted", F.array().cast("array<bigint>")),
+    }
+    numbered = merged.withColumn("number", F.coalesce("number", in_turn))
+    return numbered.withColumns(single_thread).select("conv_id", *described, "part")
+
+
+def format_threads(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
     """The ``text`` of every thread of :func:`link_quotations`, with its messages in reply order.
 
-    Each row also has ``conv_id``, ``thread``, the message that its first one ``replies_to``, the
-    ``turns`` in it, and ``n_quoted``, the number of quote links that they make. Every
-    ``max_messages`` messages of a conversation start a new ``part`` of its threads.
+    There is one row per ``conv_id``, ``thread`` and ``part``, with the message that its first one
+    ``replies_to``, the ``turns`` in it, and ``n_quoted``, the number of their quote links.
     """
-    part = F.floor((F.col("number") - 1) / max_messages).alias("part")
     text = F.format_string(template, "role", "text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("number", "turn", "replies_to", text)))
     return (
-        messages.groupBy("conv_id", "thread", part)
+        messages.groupBy(*_PART, "thread")
         .agg(in_order.alias("messages"), F.sum(F.size("quoted")).alias("n_quoted"))
         .select(
             "conv_id",
@@ -93,11 +107,44 @@ def format_threads(
     )
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.col("turn").isNull(), "turn", "digest"]
+
+
+def _previous() -> Column:
+    return F.nullif(F.col("number") - 1, F.lit(0))
+
+
+def _of_conversations(messages: DataFrame, chosen: DataFrame) -> DataFrame:
+    return join_lookup(messages, Lookup.measure(chosen.select("conv_id")), ["conv_id"], "left_semi")
+
+
+def _places(messages: DataFrame, shapes: DataFrame, block_size: int) -> DataFrame:
+    """The number, links and thread of each message of the conversations in ``shapes``."""
+    identities = _of_conversations(messages.select(*_IDENTITY, "turn"), shapes)
+    identities = materialize(identities.distinct(), "identities")
+    numbered = with_running(identities, ["conv_id"], _turn_order(), sums={"number": F.lit(1)})
+    numbered = materialize(numbered.drop("turn"), "message-numbers")
+    quoting = _of_conversations(messages, shapes.where("has_marks"))
+    links = Lookup.store(_quote_links(quoting, numbered), "quote-links")
+    replies = numbered.join(links.hinted(), _MESSAGE, "left")
+    replies = replies.withColumn("replies_to", F.coalesce("source", _previous())).drop("source")
+    return replies.join(_threads(replies, block_size), _MESSAGE)
+
+
+def _with_parts(messages: DataFrame, shapes: DataFrame, places: DataFrame) -> DataFrame:
+    """The messages with their ``part``. Masses of repeated rows are folded before they move."""
+    long_ones = Lookup.measure(shapes.where("is_long").select("conv_id", "is_long"))
+    marked = join_lookup(messages, long_ones, ["conv_id"], "left")
+    whole = marked.where(F.isnull("is_long")).withColumn("part", F.lit(0))
+    divided = marked.where("is_long").dropDuplicates(_IDENTITY)
+    divided = divided.join(places.select(*_IDENTITY, "part"), _IDENTITY)
+    return whole.unionByName(divided).drop("is_long")
+
+
 def _quote_links(messages: DataFrame, numbered: DataFrame) -> DataFrame:
     """The ``source`` that each quoting message answers, and all messages that it has ``quoted``."""
-    quoting = messages.where(F.col("text").contains(">")).select("conv_id").distinct()
-    relevant = join_lookup(messages, Lookup.store(quoting, "quoting"), ["conv_id"], "left_semi")
-    hashed = materialize(_hashed(relevant).join(numbered, _IDENTITY), "passages")
+    hashed = materialize(_hashed(messages).join(numbered, _IDENTITY), "passages")
     originals = (
         hashed.select(*_MESSAGE, F.explode("own").alias("hash"))
         .groupBy("conv_id", "hash")
