@@ -43,3 +43,14 @@ def test_an_unfinished_batch_is_invisible(spark, table):
     upsert(table, 0, {"a": 1})
     spark.range(1).write.parquet(f"{table.path}/0000000001-changes")
     assert (table.next_batch(), rows_of(table.read())) == (1, [("a", 1, 0)])
+    upsert(table, 1, {"a": 2})
+    assert rows_of(table.read()) == [("a", 2, 1)]
+
+
+def test_a_repeat_that_fails_leaves_the_stored_batch(spark, table):
+    for batch, total in enumerate([1, 2]):
+        upsert(table, batch, {"a": total})
+    failing = spark.range(1).selectExpr("'a' AS name", "int(raise_error('disk full')) AS total")
+    with pytest.raises(Exception, match="disk full"):
+        table.upsert(failing, 1)
+    assert (table.next_batch(), rows_of(table.read())) == (2, [("a", 2, 1)])

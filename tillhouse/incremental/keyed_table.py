@@ -67,9 +67,9 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in names if name < oldest_live]
 
     def _write_folder(self, rows: DataFrame, batch: int, kind: str) -> None:
-        folder = f"{self.path}/{batch:010d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
-        files.write_note(self.spark, f"{folder}/{_COMPLETE}")
+        with files.attempting(f"{self.path}/{batch:010d}-{kind}", rows) as folder:
+            rows.write.parquet(folder)
+            files.write_note(self.spark, f"{folder}/{_COMPLETE}")
 
     def _live_folders(self) -> list[str]:
         """The complete folders back to the latest snapshot, newest first."""

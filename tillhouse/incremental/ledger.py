@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources import files
+
 
 class Ledger(NamedTuple):
     """Entries of numbered batches from ``first_batch`` on, in files sorted by the column ``key``.
@@ -54,7 +56,8 @@ class Ledger(NamedTuple):
         return f"{self.path}/{span[0]}" + (f"-{span[-1]}" if len(span) > 1 else "")
 
     def _write(self, entries: DataFrame, span: range) -> None:
-        entries.write.mode("overwrite").parquet(self._folder(span))
+        with files.attempting(self._folder(span), entries) as folder:
+            entries.write.parquet(folder)
 
     def _read(self, spans: list[range], like: DataFrame) -> DataFrame:
         if not spans:

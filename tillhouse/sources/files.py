@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -98,6 +98,14 @@ def replacing(path: str, rows: DataFrame) -> Iterator[str]:
         raise
 
 
+def attempting(path: str, rows: DataFrame) -> AbstractContextManager[str]:
+    """As :func:`replacing`, for a folder that no reader uses before its writer says so.
+
+    A first attempt writes in place, which spares the rename. Only a repeated one is staged.
+    """
+    return replacing(path, rows) if exists(rows.sparkSession, path) else nullcontext(path)
+
+
 def earlier_versions(spark: SparkSession, path: str) -> list[str]:
     """What overwrites have replaced at ``path``, oldest first. A retention job may remove these."""
     folder = _versions_folder(spark, path)
