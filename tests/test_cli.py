@@ -17,6 +17,14 @@ def test_preflight_fails_for_invalid_or_missing_files(spark, tmp_path, capsys):
     assert "quoted.csv" in shown.out and "does not exist" in shown.err
 
 
+def test_an_unfamiliar_source_is_shown_under_its_own_header(spark, tmp_path, capsys):
+    source = tmp_path / "stock.csv"
+    source.write_text("Item,On hand\nCafé mug,12\nTray,3\n", encoding="utf-8")
+    assert main(["peek", str(source), "--encoding", "UTF-8"], spark) == 0
+    shown = capsys.readouterr().out
+    assert "On hand: integer" in shown and "Café mug" in shown
+
+
 def test_stages_queries_and_streams_agree(spark, lake, tmp_path):
     source = odd_data.write_source(tmp_path / "source", odd_data.odd_files())
     report, streamed = str(tmp_path / "report"), str(tmp_path / "streamed")

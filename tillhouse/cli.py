@@ -80,6 +80,13 @@ def preflight(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if shapes.where("NOT is_valid").isEmpty() else 1
 
 
+def peek(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show an unfamiliar source: its header's names, guessed types and first records."""
+    records = csv_source.read_inferred(spark, args.source, args.encoding)
+    records.printSchema()
+    _show(records, args)
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the source's good and bad records apart."""
     quarantine_records(_lake(spark, args), csv_source.read_physical_lines(spark, args.source))
@@ -195,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = {name: _purpose(read) for name, (_, read) in STREAMS.items()}
 
     add(preflight, "source")
+    add(peek, "source").add_argument("--encoding", default=csv_source.ENCODING)
     add(quarantine, "source", "root")
     load_options = add(load, "source", "root").add_mutually_exclusive_group()
     load_options.add_argument("--infer-types", action="store_true", help="guess the column types")
