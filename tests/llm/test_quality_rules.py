@@ -18,6 +18,7 @@ from tests.llm.corpora import (
 )
 from tests.support import rows_of
 from tillhouse.llm.chain_crf import ChainCRF
+from tillhouse.llm.quality_rules import spread_runs
 from tillhouse.llm.queries import trained_rules
 
 GRADED = graded_rows(500)
@@ -73,6 +74,16 @@ def test_training_recovers_the_field_that_drew_the_labels():
     assert np.vstack(fitted) == pytest.approx(np.vstack(truth), abs=0.15)
 
 
+@pytest.mark.parametrize("max_lines", [6, 7, 40])
+def test_training_lines_are_bounded_and_reach_both_ends_of_a_text(max_lines):
+    owner = np.repeat(np.arange(300), np.arange(300))
+    chosen = spread_runs(owner, max_lines)
+    for n_lines in range(1, 300):
+        places = np.flatnonzero(chosen[owner == n_lines])
+        assert (places[0], places[-1]) == (0, n_lines - 1)
+        assert min(n_lines, max_lines - 4) <= len(places) <= max_lines
+
+
 def test_counts_equal_brute_force(spark, rules):
     draw, parts = random.Random(0), [*"    \n\n\t\r\x0b\x0c\x1c\xa0aab#|é😀"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 400))) for _ in range(300)]

@@ -34,14 +34,14 @@ def train_line_labeller(
 ) -> ChainCRF:
     """Fit the labeller to ``labels`` (``doc_id``, ``quality`` of 0 or 1; nulls are ignored).
 
-    The sample is bounded by ``max_lines`` lines of each of ``max_documents`` documents. Without
-    any labelled document, the labeller calls every line content.
+    The sample is bounded by ``max_lines`` lines, spread over the whole text, of each of
+    ``max_documents`` documents. Without any labelled document, every line is called content.
     """
 
     def examples(part: pa.RecordBatch) -> dict:
         lines = describe_lines(part["text"])
         is_bad = to_numpy(part["quality"])[lines.owner] == 0
-        used = places_within(lines.owner) < max_lines
+        used = spread_runs(lines.owner, max_lines)
         return {
             "doc_id": to_numpy(part["doc_id"])[lines.owner[used]],
             "number": lines.number[used],
@@ -59,6 +59,17 @@ def train_line_labeller(
     return ChainCRF.fit(features[order], to_numpy(rows["state"])[order], chain, 2, _PENALTY)
 
 
+def spread_runs(owner: np.ndarray, max_lines: int) -> np.ndarray:
+    """Choose at most ``max_lines`` lines per ``owner``, in short runs from its first to its last.
+
+    Boilerplate gathers at both ends of a page, so the opening lines alone would miss half of it.
+    """
+    run_lines = min(_RUN_LINES, max_lines)
+    n_lines, run = np.bincount(owner)[owner], places_within(owner) // run_lines
+    last_run, strides = np.maximum((n_lines - 1) // run_lines, 1), max_lines // run_lines - 1
+    return (n_lines <= max_lines) | (run == 0) | (run * strides % last_run < strides)
+
+
 def _spliced(n_lines: int) -> np.ndarray:
     """An order of the lines that keeps short runs together and shuffles the runs.
 
