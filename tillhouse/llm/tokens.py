@@ -20,6 +20,7 @@ TOKEN_ID = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 * 2**20
 
 _REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 128
 
 # The UTF-8 bytes that a white-space character can begin with.
@@ -62,10 +63,9 @@ class Encoder:
 
 
 def _new_memory(tokenizer: Tokenizer) -> SimpleNamespace:
-    """The tokenizer, the ``sizes`` of its tokens in bytes, and no ``words`` or ``ids`` yet."""
+    """The tokenizer, the ``sizes`` of its tokens in bytes, and no ``batches`` of words yet."""
     token_bytes = [len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())]
-    none = pa.array([], pa.binary())
-    return SimpleNamespace(tokenizer=tokenizer, sizes=np.array(token_bytes), words=none, ids=none)
+    return SimpleNamespace(tokenizer=tokenizer, sizes=np.array(token_bytes), batches=[])
 
 
 def _encode(tokenizer: Tokenizer, inputs: list, as_words: bool = False) -> list[np.ndarray]:
@@ -77,9 +77,10 @@ def _encode(tokenizer: Tokenizer, inputs: list, as_words: bool = False) -> list[
 
 def _recall(memory: SimpleNamespace, words: pa.Array) -> pa.Array:
     """The ids of each of some distinct words, as bytes. New words are encoded and remembered."""
-    if memory.words.nbytes + memory.ids.nbytes > _REMEMBERED_BYTES:
-        memory.words = memory.ids = pa.array([], pa.binary())
-    places = pc.index_in(memory.words, words)
+    if sum(batch.nbytes for batch in memory.batches) > _REMEMBERED_BYTES:
+        memory.batches.clear()
+    remembered = pa.Table.from_batches(memory.batches, _REMEMBERED)
+    places = pc.index_in(remembered["word"], words)
     known = to_numpy(places.drop_null())
     new = np.delete(np.arange(len(words)), known)
     new_words = words.take(new)
@@ -88,9 +89,9 @@ def _recall(memory: SimpleNamespace, words: pa.Array) -> pa.Array:
     flat = np.concatenate([np.zeros(0, TOKEN_ID), *_encode(memory.tokenizer, calls, as_words=True)])
     bounds = np.searchsorted(memory.sizes[flat].cumsum(), bytes_of(new_words)[1], side="right")
     new_ids = cut_bytes(flat, bounds * TOKEN_ID.itemsize)
-    ids = pa.concat_arrays([memory.ids.filter(places.is_valid()), new_ids])
-    memory.words = pa.concat_arrays([memory.words, new_words])
-    memory.ids = pa.concat_arrays([memory.ids, new_ids])
+    ids = pa.concat_arrays([*remembered["ids"].filter(places.is_valid()).chunks, new_ids])
+    if len(new):
+        memory.batches.append(pa.record_batch([new_words, new_ids], _REMEMBERED))
     return ids.take(np.argsort(np.append(known, new)))
 
 
