@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,6 +110,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that any one task of the result's last stage puts out."""
+    tasks = result.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(Counter(tasks.to_pylist()).values(), default=0)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}

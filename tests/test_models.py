@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_data
-from tests.support import assert_same, frame, line, rows_of, run_sql
-from tillhouse.models import queries
+from tests.support import assert_same, frame, largest_task, line, rows_of, run_sql
+from tillhouse.models import queries, recommendations
 from tillhouse.models.forecasts import seasonal_forecast
 from tillhouse.models.recommendations import product_recommendations
+from tillhouse.operators import joins, sizing
 from tillhouse.products.silver import goods_lines
 
 CUSTOMER_OUTCOMES = """
@@ -260,3 +261,31 @@ def test_a_customer_who_has_bought_nearly_everything_is_offered_the_rest(spark):
     goods = goods_lines(frame(spark, [*reseller, line(stock_code="99999", customer_id=2)]))
     offers = product_recommendations(goods, date(2024, 1, 1), k=2)
     assert rows_of(offers) == [(1, 1, "99999"), (2, 1, "10000"), (2, 2, "10001")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_votes_are_summed_in_small_tasks_even_for_a_reseller(spark, monkeypatch, broadcast_bytes):
+    def basket(customer, family, members):
+        shared = {"invoice": f"{customer}/{family}", "customer_id": customer}
+        return [line(stock_code=f"1{family:02}{member}", **shared) for member in members]
+
+    # Sixty families of ten codes. Each regular lacks one code of a family; the reseller lacks 539.
+    lines, expected = basket(0, 59, [1]), [(0, 1, "1592")]
+    for family in range(60):
+        lines += basket(0, family, [0])
+        for lacking in range(10):
+            customer = 1 + 10 * family + lacking
+            lines += basket(customer, family, set(range(10)) - {lacking})
+            expected.append((customer, 1, f"1{family:02}{lacking}"))
+    loads, top_per_group = [], recommendations.top_per_group
+
+    def recording(candidates, *options):
+        loads.append(largest_task(candidates))
+        return top_per_group(candidates, *options)
+
+    monkeypatch.setattr(recommendations, "top_per_group", recording)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    offers = product_recommendations(goods_lines(frame(spark, lines)), date(2024, 1, 1), k=1)
+    assert rows_of(offers) == expected
+    assert 0 < max(loads) <= 150

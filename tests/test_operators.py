@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, largest_task, rows_of, settings
+from tillhouse.operators import joins, pairs, sizing
 from tillhouse.operators.baskets import pack_baskets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.histogram import histograms
@@ -156,6 +157,30 @@ def test_pair_counts_stay_exact_when_large_baskets_are_skipped_and_tiled(spark,
     assert pairs_in(packed) == brute_force_sets(baskets, [2], min_count) != []
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_more_pairs_make_more_tasks_instead_of_larger_ones(spark, monkeypatch, threshold):
+    loads, hopeful = [], pairs._hopeful
+
+    def recording(baskets, proposed, *options):
+        loads.append(largest_task(proposed))
+        return hopeful(baskets, proposed, *options)
+
+    monkeypatch.setattr(pairs, "_hopeful", recording)
+    monkeypatch.setattr(pairs, "_POPULAR_ITEMS", 8)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    baskets = [
+        [40 * shop + label for label in labels]
+        for shop in range(4)
+        for labels in random_baskets(shop, [2, 4, 6, 7] * 12 + [12, 17, 30] * 2)
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        packed = pack_baskets(lines_of(spark, baskets), 3, slice_size=8)
+        found = frequent_pairs(packed).select(F.array("a", "b"), "count")
+        assert labelled(found, packed) == brute_force_sets(baskets, [2], 3) != []
+        assert 0 < max(loads) <= 100
+        assert largest_task(found) <= 100
+
+
 def test_baskets_with_the_whole_catalogue_are_not_paired_up(spark):
     own_and_shared = F.array(F.col("id").cast("string"), F.lit("all"), F.lit("all again"))
     catalogue = spark.range(100_000).select(F.explode(own_and_shared), "id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.periods import wall_clock
 from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.running import with_running
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.operators.top import top_per_group
 from tillhouse.products.baskets import product_pairs
 from tillhouse.products.returns import HOLDING
@@ -29,37 +30,72 @@ _PRIOR_BASKETS = 10
 # How many popularity ranks one row is expanded into at a time.
 _RANKS_PER_ROW = 1000
 
+# A customer is heavy whose purchases and votes fill more than this share of a task.
+_HEAVY_SHARE = 0.1
+
 
 def product_recommendations(goods: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """Per customer with a sale before the cutoff: ``k`` codes not bought yet, best first."""
     history = goods.where(
         is_sale() & F.isnotnull("customer_id") & (F.col("invoice_date") < wall_clock(cutoff))
     )
-    # Stored in customer order, so that most of a customer's votes combine before their shuffle.
-    habits = history.groupBy(*HOLDING).agg(F.count("*").alias("times")).repartitionByRange(*HOLDING)
+    spark, habits = goods.sparkSession, history.groupBy(*HOLDING).agg(F.count("*").alias("times"))
     bought, rules = run_together(
-        goods.sparkSession,
-        [lambda: materialize(habits, "bought"), lambda: Lookup.store(_rules(history), "rules")],
+        spark,
+        [lambda: Lookup.store(habits, "bought"), lambda: Lookup.store(_rules(history), "rules")],
     )
-
-    def best_unbought(offers: DataFrame, score: Column) -> DataFrame:
+    codes, customers = _workloads(bought.rows, rules.rows)
+    n_rows = customers.rows.agg(F.sum("count")).first()[0] or 0
+    vote_tasks = tasks_for(spark, n_rows)
+    is_heavy = F.col("count") > _HEAVY_SHARE * n_rows / vote_tasks
+    heavy = Lookup.measure(customers.rows.where(is_heavy))
+
+    def best_unbought(offers: DataFrame, score: Column, tasks: int) -> DataFrame:
+        # A customer's rows meet in one task, which passes on only the best. A heavy customer's are
+        # dealt out by code.
+        rows = offers.unionByName(bought.rows, allowMissingColumns=True)
         unbought = (
-            offers.unionByName(bought, allowMissingColumns=True)
-            .groupBy(*HOLDING)
+            join_lookup(rows, heavy, ["customer_id"], "left", key_counts=heavy.rows)
+            .withColumn("portion", F.when(F.isnotnull("count"), F.hash("stock_code")))
+            .repartition(tasks, "customer_id", "portion")
+            .groupBy(*HOLDING, "portion")
             .agg(score.alias("score"), F.count("times").alias("times"))
             .where(F.col("times") == 0)
-            .drop("times")
+            .drop("times", "portion")
         )
         return top_per_group(unbought, ["customer_id"], k, [F.desc("score"), "stock_code"])
 
-    votes = join_lookup(bought, rules, ["stock_code"]).select(
+    votes = join_lookup(bought.rows, rules, ["stock_code"], key_counts=codes.rows, tasks=vote_tasks)
+    votes = votes.select(
         "customer_id",
         F.col("suggests").alias("stock_code"),
         (F.col("times") * F.col("strength")).alias("score"),
     )
-    chosen = materialize(best_unbought(votes, F.sum("score")).drop("place"), "chosen-codes")
-    offers = chosen.unionByName(_best_sellers(bought, chosen, k))
-    return best_unbought(offers, F.max("score")).drop("score")
+    chosen = best_unbought(votes, F.sum("score"), vote_tasks)
+    chosen = materialize(chosen.drop("place"), "chosen-codes")
+    offers = chosen.unionByName(_best_sellers(bought.rows, chosen, k))
+    most_offers = bought.n_rows + 2 * k * customers.n_rows
+    offer_tasks = tasks_for(spark, bought.n_rows + most_offers)
+    return best_unbought(offers, F.max("score"), offer_tasks).drop("score")
+
+
+def _workloads(bought: DataFrame, rules: DataFrame) -> tuple[Lookup, Lookup]:
+    """Per code and per customer, the ``count`` of purchases plus the votes they will cast."""
+    weight = F.coalesce("n_rules", F.lit(0)) + 1
+    codes = Lookup.store(
+        bought.groupBy("stock_code")
+        .count()
+        .join(rules.groupBy("stock_code").agg(F.count("*").alias("n_rules")), "stock_code", "left")
+        .select("stock_code", weight.alias("weight"), (F.col("count") * weight).alias("count")),
+        "code-workloads",
+    )
+    weights = codes.select("stock_code", "weight")
+    customers = (
+        join_lookup(bought, weights, ["stock_code"], key_counts=codes.rows)
+        .groupBy("customer_id")
+        .agg(F.sum("weight").alias("count"))
+    )
+    return codes, Lookup.store(customers, "customer-workloads")
 
 
 def _rules(history: DataFrame) -> DataFrame:
